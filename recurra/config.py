@@ -17,6 +17,11 @@ from pyspark.sql import SparkSession
 DEFAULT_AS_OF = dt.date(2026, 12, 15)
 DEFAULT_RUN_TS = dt.datetime(2026, 12, 15, 0, 15)
 
+# Reporting date and run time of the previous metrics cycle, which an incremental
+# refresh merges into.
+PREVIOUS_AS_OF = dt.date(2026, 11, 30)
+PREVIOUS_RUN_TS = dt.datetime(2026, 11, 30, 0, 15)
+
 # Tombstones younger than this survive a purge.
 DEFAULT_GRACE = dt.timedelta(minutes=90)
 

@@ -151,3 +151,8 @@ def first_match(rules: Iterable[tuple[Column, ColumnOrName]], default: ColumnOrN
         out = F.when(cond, v) if out is None else out.when(cond, v)
     d = F.lit(None) if default is None else (F.lit(default) if isinstance(default, str) else default)
     return d if out is None else out.otherwise(d)
+
+
+def ts_ntz(value) -> Column:
+    """A timestamp literal without zone, independent of the session time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

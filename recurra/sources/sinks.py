@@ -38,15 +38,19 @@ def write_job_table(spark: SparkSession, df: DataFrame, name: str,
     return rebuild_table(df, path, partition_by=partition_by)
 
 
-def write_clustered(df: DataFrame, path: str, by: str, files: int | None = None) -> DataFrame:
+def write_clustered(df: DataFrame, path: str, by: str | list[str], files: int | None = None
+                    ) -> DataFrame:
     """Lay the table out by ``by`` so that range filters on it skip whole files.
 
     Rows are range-partitioned on ``by`` and sorted inside each file, so every
     file covers a narrow, disjoint range and Parquet min/max statistics let a
-    reader filtering on ``by`` skip the rest.
+    reader filtering on the first column skip the rest.  Extra columns in ``by``
+    break ties, so a value shared by most rows (one load stamp, say) still
+    spreads over many files instead of landing in one.
     """
+    cols = [by] if isinstance(by, str) else list(by)
     n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, by).sortWithinPartitions(by)
+    (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
      .write.mode("overwrite").parquet(path))
     return df.sparkSession.read.parquet(path)
 
