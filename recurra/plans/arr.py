@@ -10,10 +10,14 @@ periods cost one extra row per aggregate row instead of a dense scaffold.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.functions.columns import (annualize, from_units, month_end_from_index, to_units)
+from recurra.config import DEFAULT_AS_OF
+from recurra.functions.columns import (annualize, from_units, month_end_from_index, quarter_index,
+                                       to_units)
 from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
 from recurra.operators.timeseries import (calendar, expand_active_months, is_quarter_end_month,
@@ -183,6 +187,96 @@ def parent_cohorts(spark: SparkSession, root: str) -> DataFrame:
     return out.select("parent_clean", "quarter_end", "first_sale", age.alias("age_quarters"), "arr")
 
 
+RETENTION_KEYS = ["parent_clean", "product"]
+# Retention sections: name, months back to the prior value, quarter-ends only.
+RETENTION_SECTIONS = (("Month", 1, False), ("Month YoY", 12, False), ("Quarter", 3, True),
+                      ("Quarter YoY", 12, True))
+RETENTION_COLUMNS = ["section", "parent_clean", "product", "period_end", "cur_arr", "prior_arr",
+                     "first_sale", "age_quarters"]
+
+
+def first_sale_quarters(monthly: DataFrame, parent: str = "parent_clean") -> DataFrame:
+    """Per parent: quarter-end of its first month with non-zero ARR over all products."""
+    per_parent = monthly.groupBy(parent, "m").agg(F.sum("units").alias("u"))
+    first = per_parent.where(F.col("u") != 0).groupBy(parent).agg(F.min("m").alias("_fm"))
+    return first.select(F.col(parent).alias("_fp"),
+                        F.last_day(F.add_months(F.trunc(month_end_from_index("_fm"), "quarter"),
+                                                2)).alias("first_sale"))
+
+
+def retention_frame(spark: SparkSession, root: str) -> DataFrame:
+    """All four retention sections from one aggregate and one sparse lag.
+
+    The waterfall is summed once to (parent, product, month); one sparse lag
+    carries the values 1, 3 and 12 months back, and each section is a filter of
+    that single result, so the job shuffles the line-months once.
+    """
+    keys = RETENTION_KEYS
+    g = month_series(waterfall_frame(spark, root).where(F.col("month_end").isNotNull()),
+                     keys).cache()
+    last = g.select(F.max("m")).scalar()
+    s = sparse_lag(g, keys, "m", "units", {"p1": 1, "p3": 3, "p12": 12}, last)
+    qe = is_quarter_end_month("m")
+    parts = [F.struct(F.lit(name).alias("section"), F.col(f"p{step}").alias("prior"),
+                      (qe if quarter_only else F.lit(True)).alias("_in"))
+             for name, step, quarter_only in RETENTION_SECTIONS]
+    rows = s.select(*keys, "m", "cur", F.inline(F.array(*parts)))
+    rows = rows.where(F.col("_in") & ((F.col("cur") != 0) | (F.col("prior") != 0)))
+    first = first_sale_quarters(g)
+    j = rows.join(first, F.col("parent_clean").eqNullSafe(F.col("_fp")), "left")
+    period_end = month_end_from_index("m")
+    age = F.when(period_end >= F.col("first_sale"),
+                 (quarter_index(period_end) - quarter_index("first_sale") + 1).cast("int"))
+    return j.select("section", *keys, period_end.alias("period_end"),
+                    from_units("cur").alias("cur_arr"), from_units("prior").alias("prior_arr"),
+                    "first_sale", age.alias("age_quarters"))
+
+
+def arr_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Current and prior ARR per customer and product in four sections, written as a table."""
+    return write_job_table(spark, retention_frame(spark, root), "arr_retention")
+
+
+def retention_conservation(retention: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
+    """Per section and period: total prior against the total current one step back."""
+    totals = retention.groupBy("section", "period_end").agg(
+        F.sum("prior_arr").alias("prior_total"), F.sum("cur_arr").alias("cur_total"))
+    steps = F.create_map(*[x for name, step, _ in RETENTION_SECTIONS
+                           for x in (F.lit(name), F.lit(step))])
+    t = totals.withColumn("_earlier", F.last_day(F.add_months(
+        "period_end", -F.element_at(steps, F.col("section")))))
+    e = totals.select(F.col("section").alias("_s"), F.col("period_end").alias("_p"),
+                      F.col("cur_total").alias("earlier_cur_total"))
+    j = t.join(e, (F.col("section") == F.col("_s")) & (F.col("_earlier") == F.col("_p")), "left")
+    earlier = F.coalesce("earlier_cur_total", F.lit(0.0))
+    holds = (F.abs(F.col("prior_total") - earlier)
+             <= rel_tol * F.greatest(F.abs("prior_total"), F.abs(earlier)))
+    return j.select("section", "period_end", "prior_total", earlier.alias("earlier_cur_total"),
+                    holds.alias("holds"))
+
+
+def retention_prior_conservation(spark: SparkSession, root: str) -> DataFrame:
+    """Check that each section's prior totals equal its current totals one step back."""
+    return retention_conservation(arr_retention(spark, root))
+
+
+def arr_metrics_from(retention: DataFrame, as_of: dt.date) -> DataFrame:
+    """Quarter-over-year rows from January three years back through ``as_of``'s quarter."""
+    a = F.lit(as_of)
+    start = F.add_months(F.trunc(a, "year"), -36)
+    end = F.last_day(F.add_months(F.trunc(a, "quarter"), 2))
+    q = retention.where((F.col("section") == "Quarter YoY")
+                        & F.col("period_end").between(start, end))
+    return q.groupBy("period_end", "parent_clean", "product").agg(
+        F.sum("cur_arr").alias("acv"), F.sum("prior_arr").alias("acv_prior"))
+
+
+def arr_metrics_feed(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
+                     ) -> DataFrame:
+    """Quarter-over-year ARR of the last three years for the metrics table."""
+    return arr_metrics_from(retention_frame(spark, root), as_of)
+
+
 # -- reference SQL: dense forms (range join to a calendar, scaffold and lag) ----------------
 
 _UNITS = "((case when acv < 0 then -1 else 1 end) * floor(abs(acv) * 1000000 + 0.5))::bigint"
@@ -318,3 +412,54 @@ select q.parent_clean, q.month_end quarter_end, f.first_sale,
 from q join f on q.parent_clean is not distinct from f.parent_clean
 where q.month_end >= f.first_sale
 """
+
+_RETENTION_SQL = f"""
+{ARR_LINES_SQL}, {_dense(['parent_clean', 'product'])},
+x as (select parent_clean, product, month_end, u cur,
+        coalesce(lag(u, 1) over w, 0) p1, coalesce(lag(u, 12) over w, 0) p12
+      from d window w as (partition by parent_clean, product order by month_end)),
+xq as (select parent_clean, product, month_end, u cur,
+         coalesce(lag(u, 1) over w, 0) p3, coalesce(lag(u, 4) over w, 0) p12
+       from d where month(month_end) in (3, 6, 9, 12)
+       window w as (partition by parent_clean, product order by month_end)),
+r as (select 'Month' section, parent_clean, product, month_end, cur, p1 prior from x
+      union all select 'Month YoY', parent_clean, product, month_end, cur, p12 from x
+      union all select 'Quarter', parent_clean, product, month_end, cur, p3 from xq
+      union all select 'Quarter YoY', parent_clean, product, month_end, cur, p12 from xq),
+pm as (select parent_clean, month_end, sum(u) u from d group by all),
+f as (select parent_clean,
+        last_day(date_trunc('quarter', min(month_end)) + interval 2 month)::date first_sale
+      from pm where u <> 0 group by parent_clean),
+ret as (
+  select section, r.parent_clean, product, month_end period_end, cur / 1e6 cur_arr,
+    prior / 1e6 prior_arr, f.first_sale,
+    case when month_end >= f.first_sale then ((year(month_end) * 4 + quarter(month_end))
+      - (year(f.first_sale) * 4 + quarter(f.first_sale)) + 1)::int end age_quarters
+  from r left join f on r.parent_clean is not distinct from f.parent_clean
+  where cur <> 0 or prior <> 0)
+"""
+
+ARR_RETENTION_SQL = f"with {_RETENTION_SQL} select * from ret"
+
+RETENTION_PRIOR_CONSERVATION_SQL = f"""
+with {_RETENTION_SQL},
+t as (select section, period_end, sum(prior_arr) prior_total, sum(cur_arr) cur_total
+      from ret group by all),
+stp as (select * from (values ('Month', 1), ('Month YoY', 12), ('Quarter', 3), ('Quarter YoY', 12))
+        v(section, step))
+select t.section, t.period_end, t.prior_total, coalesce(e.cur_total, 0.0) earlier_cur_total,
+  abs(t.prior_total - coalesce(e.cur_total, 0.0))
+    <= 1e-6 * greatest(abs(t.prior_total), abs(coalesce(e.cur_total, 0.0))) holds
+from t join stp on stp.section = t.section
+left join t e on e.section = t.section
+  and e.period_end = last_day(t.period_end - to_months(stp.step))
+"""
+
+ARR_METRICS_FEED_SQL = f"""
+with {_RETENTION_SQL}
+select period_end, parent_clean, product, sum(cur_arr) acv, sum(prior_arr) acv_prior
+from ret where section = 'Quarter YoY'
+  and period_end between date_trunc('year', DATE '{DEFAULT_AS_OF.isoformat()}') - interval 36 month
+  and last_day(date_trunc('quarter', DATE '{DEFAULT_AS_OF.isoformat()}') + interval 2 month)
+group by all
+"""
