@@ -15,16 +15,40 @@ from pyspark.sql import functions as F
 from recurra.config import BROADCAST_ROW_LIMIT
 
 
+_SIZE_CHECKS: dict[tuple, bool] = {}
+
+
+def _plan_key(dim: DataFrame, max_rows: int) -> tuple:
+    """Identity of a dimension's data: its analyzed plan and the files it reads."""
+    plan = dim._jdf.queryExecution().analyzed().semanticHash()
+    return plan, tuple(sorted(dim.inputFiles())), max_rows
+
+
 def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
     dimension turned out large; in that case the plain DataFrame is returned and
-    Spark plans a shuffle join.
+    Spark plans a shuffle join.  The answer is remembered for the same plan over
+    the same files, so a dimension used by several jobs is counted once.
+    """
+    key = _plan_key(dim, max_rows)
+    small = _SIZE_CHECKS.get(key)
+    if small is None:
+        small = dim.limit(max_rows + 1).count() <= max_rows
+        _SIZE_CHECKS[key] = small
+    return F.broadcast(dim) if small else dim
+
+
+def spread_key(key: Column, usable: Column, *tie: str) -> Column:
+    """Join key that is ``key`` where ``usable``, else a value unique to the row.
+
+    Rows that cannot match (blank invoice numbers, say) would otherwise share one
+    key and pile into a single shuffle partition; a private key spreads them
+    evenly and still matches nothing on the other side.
     """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
+    private = F.concat(F.lit("\u0000"), F.xxhash64(*tie).cast("string"))
+    return F.when(usable, key).otherwise(private)
 
 
 def canonical_parent_map(aliases: DataFrame) -> DataFrame:

@@ -16,8 +16,8 @@ from recurra.config import DEFAULT_AS_OF
 from recurra.functions.columns import (annualize, blank_to_null, is_blank, quarter_end,
                                       quarter_label)
 from recurra.operators import contracts as C
-from recurra.operators.enrich import sized_broadcast
-from recurra.plans.lines import typed_lines, with_lines
+from recurra.operators.enrich import sized_broadcast, spread_key
+from recurra.plans.lines import LINE_IDENTITY, typed_lines, with_lines
 from recurra.sources.tables import load_table
 
 MEASURE_COLUMNS = ["contract_length", "acv", "my", "annualized", "year1", "year2", "beyond2",
@@ -60,13 +60,15 @@ def invoice_tiers(spark: SparkSession, root: str) -> DataFrame:
 def attach_invoice_tiers(lines: DataFrame) -> DataFrame:
     """Give every line its invoice's band; lines without an invoice number get none.
 
-    Lines with a blank number skip the join entirely, so the many cash sales and
-    journals that share a blank key never pile into one shuffle partition.
+    Lines with a blank number join on a private key (see ``spread_key``), so the
+    many cash sales and journals that share a blank key never pile into one
+    shuffle partition, and the lines are read once.
     """
-    keyed = lines.where(~is_blank("invoiceno"))
-    rest = lines.where(is_blank("invoiceno")).withColumns({
-        "invoice_total": F.lit(None).cast("decimal(38,2)"), "tier": F.lit(None).cast("string")})
-    return keyed.join(invoice_totals(lines), "invoiceno", "left").unionByName(rest)
+    usable = ~is_blank("invoiceno")
+    keyed = lines.withColumn("_inv_key", spread_key(F.col("invoiceno"), usable, *LINE_IDENTITY))
+    totals = invoice_totals(lines).withColumnRenamed("invoiceno", "_inv")
+    return (keyed.join(totals, keyed["_inv_key"] == totals["_inv"], "left")
+            .drop("_inv_key", "_inv"))
 
 
 def deal_counts_by_quarter(spark: SparkSession, root: str) -> DataFrame:

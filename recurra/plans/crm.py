@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from recurra.functions.columns import blank_to_null, contains_any, is_blank
 from recurra.operators.contracts import effective_close_date
-from recurra.plans.lines import typed_lines, with_lines
+from recurra.operators.enrich import spread_key
+from recurra.plans.lines import LINE_IDENTITY, typed_lines, with_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
@@ -123,17 +124,15 @@ def join_crm(lines: DataFrame, crm: DataFrame) -> DataFrame:
     """Left-join CRM attributes on the exact invoice number.
 
     Lines whose invoice number cannot be a CRM token (null or shorter than a
-    token) bypass the join, so blank-invoice cash sales and journals, which may
-    be a large share of all lines, never meet in one shuffle partition.
+    token) join on a private key instead (see ``spread_key``), so blank-invoice
+    cash sales and journals, which may be a large share of all lines, never meet
+    in one shuffle partition.
     """
     matchable = F.coalesce(F.length("invoiceno") >= MIN_TOKEN_CHARS, F.lit(False))
-    keyed = lines.where(matchable)
-    rest = lines.where(~matchable)
-    cols = [c for c in crm.columns if c != "invoice_no"]
-    joined = keyed.join(crm, keyed["invoiceno"] == crm["invoice_no"], "left").drop("invoice_no")
-    for c in cols:
-        rest = rest.withColumn(c, F.lit(None).cast(crm.schema[c].dataType))
-    return joined.unionByName(rest)
+    keyed = lines.withColumn("_crm_key", spread_key(F.col("invoiceno"), matchable,
+                                                    *LINE_IDENTITY))
+    return (keyed.join(crm, keyed["_crm_key"] == crm["invoice_no"], "left")
+            .drop("invoice_no", "_crm_key"))
 
 
 def is_direct_line(customercategory="customercategory", type_="type"):

@@ -25,6 +25,9 @@ from recurra.sources.tables import load_table
 
 MONEY = "decimal(20,2)"
 
+# Columns that tell ledger lines apart (exact repeats aside), used to spread rows.
+LINE_IDENTITY = ("feed", "transaction_id", "lineid", "date", "amount_usd")
+
 TRANSACTION_LINE_COLUMNS = [
     "feed", "transaction_id", "lineid", "invoiceno", "type", "date", "quantity", "amount_usd",
     "discount_pct", "contract_start", "contract_end", "product", "parent_clean",
