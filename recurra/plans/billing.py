@@ -18,6 +18,7 @@ from recurra.functions.columns import (annualize, blank_to_null, is_blank, quart
 from recurra.operators import contracts as C
 from recurra.operators.enrich import sized_broadcast, spread_key
 from recurra.plans.lines import LINE_IDENTITY, typed_lines, with_lines
+from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
 MEASURE_COLUMNS = ["contract_length", "acv", "my", "annualized", "year1", "year2", "beyond2",
@@ -119,33 +120,36 @@ def synthetic_invoice_keys(spark: SparkSession, root: str) -> DataFrame:
 ROW_ID_ORDER = ["date", "invoiceno", "transaction_id", "lineid", "feed", "amount_usd"]
 
 
-def assign_row_ids(df: DataFrame, order: list[str], bucket: str) -> DataFrame:
-    """Gap-free ids 1..n over a total order, without a single-partition sort.
+def assign_row_ids(df: DataFrame, order: list[str]) -> DataFrame:
+    """Gap-free ids 1..n over a total order, without sorting into one task.
 
-    ``bucket`` must be a function of the leading sort key (for example its day),
-    so buckets are ordered like the rows.  Rows are numbered inside each bucket by
-    a window partitioned on the bucket, and each bucket's offset is the running
-    count of the buckets before it, computed over the small per-bucket count table.
-    Ids only depend on the data, never on how Spark happened to split it.
+    Rows are range-partitioned on the whole sort key, so even a date holding a
+    large share of the rows is split across tasks, and sorted inside each
+    partition.  Each row is tagged with its partition and its position there;
+    the tagged rows are written once (cutting the lineage, so every later step
+    sees the same partitioning), each partition's offset is the running count of
+    the partitions before it, taken over the small per-partition count table,
+    and the id is offset plus position.
     """
-    keyed = df.withColumn("_bucket", F.col(bucket))
+    spark = df.sparkSession
     sort = [F.col(c).asc_nulls_last() for c in order]
-    numbered = keyed.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_bucket").orderBy(*sort)))
-    counts = keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_c"))
-    offsets = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("_c").over(Window.orderBy(F.col("_bucket").asc_nulls_last())
-                                    .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    offsets = sized_broadcast(offsets.select(F.col("_bucket").alias("_ob"), "_offset"))
-    return (numbered.join(offsets, F.col("_bucket").eqNullSafe(F.col("_ob")))
-            .withColumn("row_id", (F.col("_offset") + F.col("_n")).cast("long"))
-            .drop("_bucket", "_ob", "_n", "_offset"))
+    tagged = (df.repartitionByRange(*sort).sortWithinPartitions(*sort)
+              .withColumn("_pid", F.spark_partition_id())
+              .withColumn("_pos", F.monotonically_increasing_id()
+                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    tagged = write_job_table(spark, tagged, "row_ids")
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_c"))
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_c").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    offsets = sized_broadcast(offsets.select(F.col("_pid").alias("_op"), "_offset"))
+    return (tagged.join(offsets, F.col("_pid") == F.col("_op"))
+            .withColumn("row_id", (F.col("_offset") + F.col("_pos") + 1).cast("long"))
+            .drop("_pid", "_op", "_pos", "_offset"))
 
 
 def billing_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free row ids from 1 over a total order of the billing lines."""
-    ids = assign_row_ids(typed_lines(spark, root), ROW_ID_ORDER, bucket="date")
+    ids = assign_row_ids(typed_lines(spark, root), ROW_ID_ORDER)
     return ids.select("row_id", "transaction_id", "lineid", "date", "invoiceno")
 
 

@@ -27,8 +27,8 @@ from recurra.functions.columns import (blank_to_null, ilike_any, is_blank, quart
 from recurra.operators import classify as K
 from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
-from recurra.plans.billing import (ROW_ID_ORDER, append_months, assign_row_ids,
-                                   attach_invoice_tiers, future_months)
+from recurra.plans.billing import (append_months, assign_row_ids, attach_invoice_tiers,
+                                   future_months)
 from recurra.plans.crm import crm_invoice_lookup, is_direct_line, join_crm
 from recurra.plans.lines import typed_lines
 from recurra.sources.sinks import write_job_table
@@ -218,7 +218,7 @@ def report_from(fact: DataFrame, as_of: dt.date) -> DataFrame:
         "quarter_end": quarter_end("date"), "quarter_label": quarter_label("date")})
     out = real.unionByName(scaffold, allowMissingColumns=True)
     return assign_row_ids(out, ["date", "invoiceno", "transaction_id", "source", "product",
-                                "parent_clean", "amount_usd"], bucket="date")
+                                "parent_clean", "amount_usd"])
 
 
 def billing_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
