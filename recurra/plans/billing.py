@@ -16,8 +16,8 @@ from recurra.config import DEFAULT_AS_OF
 from recurra.functions.columns import (annualize, blank_to_null, is_blank, quarter_end,
                                       quarter_label)
 from recurra.operators import contracts as C
-from recurra.operators.enrich import sized_broadcast, spread_key
-from recurra.plans.lines import LINE_IDENTITY, typed_lines, with_lines
+from recurra.operators.enrich import sized_broadcast
+from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key, with_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
@@ -58,18 +58,21 @@ def invoice_tiers(spark: SparkSession, root: str) -> DataFrame:
     return invoice_totals(typed_lines(spark, root))
 
 
-def attach_invoice_tiers(lines: DataFrame) -> DataFrame:
+def attach_invoice_tiers(lines: DataFrame, totals_of: DataFrame | None = None) -> DataFrame:
     """Give every line its invoice's band; lines without an invoice number get none.
 
-    Lines with a blank number join on a private key (see ``spread_key``), so the
-    many cash sales and journals that share a blank key never pile into one
-    shuffle partition, and the lines are read once.
+    Totals are taken over ``totals_of`` (by default ``lines`` itself); pass the
+    lines before other joins so the totals read only what they need.  The join
+    runs on the shared invoice key (``with_invoice_key``); a key column already
+    on ``lines`` is kept, and lines already partitioned on it are not shuffled
+    again.
     """
-    usable = ~is_blank("invoiceno")
-    keyed = lines.withColumn("_inv_key", spread_key(F.col("invoiceno"), usable, *LINE_IDENTITY))
-    totals = invoice_totals(lines).withColumnRenamed("invoiceno", "_inv")
-    return (keyed.join(totals, keyed["_inv_key"] == totals["_inv"], "left")
-            .drop("_inv_key", "_inv"))
+    had_key = INVOICE_KEY in lines.columns
+    keyed = with_invoice_key(lines)
+    totals = invoice_totals(totals_of if totals_of is not None else lines)
+    totals = totals.withColumnRenamed("invoiceno", "_inv")
+    out = keyed.join(totals, keyed[INVOICE_KEY] == totals["_inv"], "left").drop("_inv")
+    return out if had_key else out.drop(INVOICE_KEY)
 
 
 def deal_counts_by_quarter(spark: SparkSession, root: str) -> DataFrame:

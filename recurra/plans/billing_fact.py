@@ -30,7 +30,7 @@ from recurra.operators.enrich import canonicalize_parent
 from recurra.plans.billing import (append_months, assign_row_ids, attach_invoice_tiers,
                                    future_months)
 from recurra.plans.crm import crm_invoice_lookup, is_direct_line, join_crm
-from recurra.plans.lines import typed_lines
+from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
@@ -112,8 +112,10 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
     """Typed ledger lines with every billing label and measure, one row per line."""
     lines = K.with_channel(typed_lines(spark, root))
     lines = K.product_taxonomy(lines, load_table(spark, root, "product_lookup"))
-    lines = C.billing_measures(lines, as_of=as_of)
-    lines = attach_invoice_tiers(join_crm(lines, crm_invoice_lookup(spark, root)))
+    lines = with_invoice_key(C.billing_measures(lines, as_of=as_of))
+    # Both per-invoice joins run on the same key: the lines are shuffled once.
+    with_crm = join_crm(lines, crm_invoice_lookup(spark, root))
+    lines = attach_invoice_tiers(with_crm, totals_of=lines).drop(INVOICE_KEY)
     final = order_type_final(F.col("ordertype1"), F.col("crm_type"))
     direct = F.col("direct_ecomm_flag") == "Direct"
     lines = lines.withColumns({

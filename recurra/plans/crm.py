@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from recurra.functions.columns import blank_to_null, contains_any, is_blank
 from recurra.operators.contracts import effective_close_date
-from recurra.operators.enrich import spread_key
-from recurra.plans.lines import LINE_IDENTITY, typed_lines, with_lines
+from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key, with_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
@@ -123,16 +122,14 @@ def crm_junk_references(spark: SparkSession, root: str) -> DataFrame:
 def join_crm(lines: DataFrame, crm: DataFrame) -> DataFrame:
     """Left-join CRM attributes on the exact invoice number.
 
-    Lines whose invoice number cannot be a CRM token (null or shorter than a
-    token) join on a private key instead (see ``spread_key``), so blank-invoice
-    cash sales and journals, which may be a large share of all lines, never meet
-    in one shuffle partition.
+    The join runs on the shared invoice key (``with_invoice_key``): blank invoice
+    numbers get a private key, and a short number simply finds no CRM token.  A
+    key column already on ``lines`` is kept for the next per-invoice join.
     """
-    matchable = F.coalesce(F.length("invoiceno") >= MIN_TOKEN_CHARS, F.lit(False))
-    keyed = lines.withColumn("_crm_key", spread_key(F.col("invoiceno"), matchable,
-                                                    *LINE_IDENTITY))
-    return (keyed.join(crm, keyed["_crm_key"] == crm["invoice_no"], "left")
-            .drop("invoice_no", "_crm_key"))
+    had_key = INVOICE_KEY in lines.columns
+    keyed = with_invoice_key(lines)
+    out = keyed.join(crm, keyed[INVOICE_KEY] == crm["invoice_no"], "left").drop("invoice_no")
+    return out if had_key else out.drop(INVOICE_KEY)
 
 
 def is_direct_line(customercategory="customercategory", type_="type"):

@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.functions.columns import blank_to_null, lenient_date
+from recurra.functions.columns import blank_to_null, is_blank, lenient_date
 from recurra.operators.enrich import (canonical_parent_map, canonicalize_parent,
-                                      enrich_dimension, sized_broadcast)
+                                      enrich_dimension, sized_broadcast, spread_key)
 from recurra.plans.industry import INDUSTRY_SECTORS_SQL, industry_sectors_from
 from recurra.sources.sinks import publish_view, write_job_table
 from recurra.sources.snapshots import current_feeds, latest_snapshot, newest_stamp, second_newest_stamp
@@ -28,6 +28,9 @@ MONEY = "decimal(20,2)"
 # Columns that tell ledger lines apart (exact repeats aside), used to spread rows.
 LINE_IDENTITY = ("feed", "transaction_id", "lineid", "date", "amount_usd")
 
+# Join key of the per-invoice lookups (CRM attributes, invoice totals).
+INVOICE_KEY = "_invoice_key"
+
 TRANSACTION_LINE_COLUMNS = [
     "feed", "transaction_id", "lineid", "invoiceno", "type", "date", "quantity", "amount_usd",
     "discount_pct", "contract_start", "contract_end", "product", "parent_clean",
@@ -87,6 +90,22 @@ def typed_lines(spark: SparkSession, root: str) -> DataFrame:
             .drop("_sector"))
 
 
+def with_invoice_key(lines: DataFrame) -> DataFrame:
+    """Add the join key of per-invoice lookups, unless the lines carry it already.
+
+    The key is the invoice number, or a value private to the line when the
+    number is blank (see ``spread_key``), so the many cash sales and journals
+    without one never meet in one shuffle partition.  Every per-invoice join
+    uses this one column, so after the first of them has hash-partitioned the
+    lines on it the later joins reuse that partitioning instead of shuffling
+    the lines again.
+    """
+    if INVOICE_KEY in lines.columns:
+        return lines
+    usable = ~is_blank("invoiceno")
+    return lines.withColumn(INVOICE_KEY, spread_key(F.col("invoiceno"), usable, *LINE_IDENTITY))
+
+
 def transaction_lines(spark: SparkSession, root: str) -> DataFrame:
     """Current typed ledger lines, published as the ``transaction_lines`` view."""
     return publish_view(typed_lines(spark, root).select(*TRANSACTION_LINE_COLUMNS),
