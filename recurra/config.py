@@ -25,8 +25,10 @@ PREVIOUS_RUN_TS = dt.datetime(2026, 11, 30, 0, 15)
 # Tombstones younger than this survive a purge.
 DEFAULT_GRACE = dt.timedelta(minutes=90)
 
-# Largest dimension, in rows, that a join may broadcast.
+# Largest dimension a join may broadcast: at most this many rows, holding at most
+# this many bytes of column data (text measured by its UTF-8 length).
 BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_BYTE_LIMIT = 128 * 1024 * 1024
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -1,8 +1,9 @@
 """Enrichment joins against lookup dimensions.
 
-Dimensions are broadcast only after a bounded row count proves them small
-(``sized_broadcast``); a dimension that has grown past the bound is joined with
-an ordinary shuffle join instead, and AQE's skew handling splits hot keys.
+Dimensions are broadcast only after a bounded probe proves them small in rows
+and in bytes (``sized_broadcast``); a dimension that has grown past either bound
+is joined with an ordinary shuffle join instead, and AQE's skew handling splits
+hot keys.
 """
 
 from __future__ import annotations
@@ -11,31 +12,58 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from recurra.config import BROADCAST_ROW_LIMIT
+from recurra.config import BROADCAST_BYTE_LIMIT, BROADCAST_ROW_LIMIT
 
 
 _SIZE_CHECKS: dict[tuple, bool] = {}
 
 
-def _plan_key(dim: DataFrame, max_rows: int) -> tuple:
+def _plan_key(dim: DataFrame, max_rows: int, max_bytes: int) -> tuple:
     """Identity of a dimension's data: its analyzed plan and the files it reads."""
     plan = dim._jdf.queryExecution().analyzed().semanticHash()
-    return plan, tuple(sorted(dim.inputFiles())), max_rows
-
-
-def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when the
-    dimension turned out large; in that case the plain DataFrame is returned and
-    Spark plans a shuffle join.  The answer is remembered for the same plan over
-    the same files, so a dimension used by several jobs is counted once.
+    return plan, tuple(sorted(dim.inputFiles())), max_rows, max_bytes
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    """Bytes of column data in a row: text and binary by length, nested values by
+    the length of their JSON text, fixed-width values by their width."""
+    total = F.lit(0).cast("long")
+    for f in schema.fields:
+        c, t = F.col(f"`{f.name}`"), f.dataType
+        if isinstance(t, (T.StringType, T.BinaryType)):
+            size = F.octet_length(c)
+        elif isinstance(t, (T.StructType, T.ArrayType, T.MapType)):
+            size = F.octet_length(F.to_json(c))
+        elif isinstance(t, T.DecimalType):
+            size = F.lit(16)
+        elif isinstance(t, (T.BooleanType, T.ByteType)):
+            size = F.lit(1)
+        else:
+            size = F.lit(8)
+        total = total + F.coalesce(size, F.lit(0))
+    return total
+
+
+def sized_broadcast(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                    max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """Mark ``dim`` for broadcast when it holds at most ``max_rows`` rows and
+    ``max_bytes`` bytes of column data.
+
+    One aggregate over at most ``max_rows + 1`` rows measures both, so the probe
+    stays cheap even when the dimension turned out large; in that case the plain
+    DataFrame is returned and Spark plans a shuffle join.  The answer is
+    remembered for the same plan over the same files, so a dimension used by
+    several jobs is measured once.
     """
-    key = _plan_key(dim, max_rows)
+    key = _plan_key(dim, max_rows, max_bytes)
     small = _SIZE_CHECKS.get(key)
     if small is None:
-        small = dim.limit(max_rows + 1).count() <= max_rows
+        probe = dim.limit(max_rows + 1).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.coalesce(F.sum(_row_bytes(dim.schema)), F.lit(0)).alias("bytes")).first()
+        small = probe["rows"] <= max_rows and probe["bytes"] <= max_bytes
         _SIZE_CHECKS[key] = small
     return F.broadcast(dim) if small else dim
 
