@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from recurra.functions.columns import blank_to_null, contains_any, is_blank
 from recurra.operators.contracts import effective_close_date
-from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key, with_lines
+from recurra.plans.lines import (INVOICE_KEY, LINE_IDENTITY, typed_lines, with_invoice_key,
+                                 with_lines)
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
@@ -119,7 +120,8 @@ def crm_junk_references(spark: SparkSession, root: str) -> DataFrame:
     return write_job_table(spark, q, "crm_junk_references")
 
 
-def join_crm(lines: DataFrame, crm: DataFrame) -> DataFrame:
+def join_crm(lines: DataFrame, crm: DataFrame, tie: tuple[str, ...] = LINE_IDENTITY
+             ) -> DataFrame:
     """Left-join CRM attributes on the exact invoice number.
 
     The join runs on the shared invoice key (``with_invoice_key``): blank invoice
@@ -127,7 +129,7 @@ def join_crm(lines: DataFrame, crm: DataFrame) -> DataFrame:
     key column already on ``lines`` is kept for the next per-invoice join.
     """
     had_key = INVOICE_KEY in lines.columns
-    keyed = with_invoice_key(lines)
+    keyed = with_invoice_key(lines, tie)
     out = keyed.join(crm, keyed[INVOICE_KEY] == crm["invoice_no"], "left").drop("invoice_no")
     return out if had_key else out.drop(INVOICE_KEY)
 

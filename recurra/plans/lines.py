@@ -90,20 +90,20 @@ def typed_lines(spark: SparkSession, root: str) -> DataFrame:
             .drop("_sector"))
 
 
-def with_invoice_key(lines: DataFrame) -> DataFrame:
+def with_invoice_key(lines: DataFrame, tie: tuple[str, ...] = LINE_IDENTITY) -> DataFrame:
     """Add the join key of per-invoice lookups, unless the lines carry it already.
 
     The key is the invoice number, or a value private to the line when the
     number is blank (see ``spread_key``), so the many cash sales and journals
-    without one never meet in one shuffle partition.  Every per-invoice join
-    uses this one column, so after the first of them has hash-partitioned the
-    lines on it the later joins reuse that partitioning instead of shuffling
-    the lines again.
+    without one never meet in one shuffle partition; ``tie`` names the columns
+    that tell rows apart.  Every per-invoice join uses this one column, so after
+    the first of them has hash-partitioned the lines on it the later joins
+    reuse that partitioning instead of shuffling the lines again.
     """
     if INVOICE_KEY in lines.columns:
         return lines
     usable = ~is_blank("invoiceno")
-    return lines.withColumn(INVOICE_KEY, spread_key(F.col("invoiceno"), usable, *LINE_IDENTITY))
+    return lines.withColumn(INVOICE_KEY, spread_key(F.col("invoiceno"), usable, *tie))
 
 
 def transaction_lines(spark: SparkSession, root: str) -> DataFrame:
