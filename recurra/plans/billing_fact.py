@@ -35,8 +35,8 @@ from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
 # Summed at the billing grain.
-FACT_MEASURES = ["amount_usd", "acv", "my", "annualized", "year1", "year2", "beyond2",
-                 "deal_count"]
+FACT_MEASURES = ["amount_usd", "acv", "my", "annualized", "monthly_arr", "year1", "year2",
+                 "beyond2", "overage_value", "acv_local", "deal_count"]
 # Carried with max so that they do not split the grain.
 FACT_CARRIED = ["transaction_id"]
 # The billing grain.
@@ -47,7 +47,7 @@ FACT_DIMENSIONS = [
     "order_type_final", "new_expansion", "billing_category", "region", "naics_sector",
     "salesperson_location", "segment", "crm_account_name", "close_date", "contract_start",
     "contract_end", "contract_length", "term", "multi_year", "billing_period", "pull_status",
-    "pull_band",
+    "pull_band", "hosting",
 ]
 # Reporting products (patterns) reported as the Ecomm channel.
 ECOMM_REPORTING_PATTERNS = ("%Ecomm%", "Vellum%", "Kelp%")
@@ -130,6 +130,11 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
         "segment": F.when(F.col("direct_ecomm_flag") == "Ecomm", ECOMM_SEGMENT)
         .otherwise(F.coalesce("crm_segment", F.lit(DEFAULT_SEGMENT))),
         "invoice_tier": F.col("tier"),
+        "hosting": C.marketplace_hosting("customercategory", "itemcategory1"),
+        "acv_local": C.billing_acv((-F.col("amountforeigncurrency")).cast("double"),
+                                   "contract_length", F.coalesce(
+                                       F.upper("itemcategory1") == "PERPETUAL LICENSE",
+                                       F.lit(False))),
     })
     lines = lines.withColumns({
         "new_expansion": new_expansion(F.col("order_type_final"), F.col("crm_type"),
@@ -170,6 +175,8 @@ def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Da
         .otherwise(F.lit(DEFAULT_SEGMENT)),
         "crm_account_name": F.lit(None).cast("string"),
         "close_date": F.col("date"),
+        "hosting": F.lit(""),
+        "acv_local": F.lit(None).cast("double"),
     })
     return _labels(pf)
 
@@ -189,7 +196,13 @@ def billing_fact_frame(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     cols = FACT_DIMENSIONS + FACT_MEASURES + FACT_CARRIED
     both = (ledger_billing_lines(spark, root, as_of).select(*cols)
             .unionByName(proforma_billing_lines(spark, root, as_of).select(*cols)))
-    return collapse_lines(both).withColumn("ver_date", ts_ntz(run_ts))
+    fact = collapse_lines(both)
+    # Labels that follow from the grain or from the summed measures.
+    fact = fact.withColumns({
+        "year_split": C.year_split_label("year2"),
+        "pull_in_flag": C.pull_in_flag("date", "contract_start"),
+    })
+    return fact.withColumn("ver_date", ts_ntz(run_ts))
 
 
 def billing_fact(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

@@ -46,3 +46,45 @@ def test_null_profile_splits_real_and_scaffold(spark):
             for r in B.null_profile(df).collect()}
     assert prof == {("a", "real"): (2, 1), ("b", "real"): (2, 1), ("a", "scaffold"): (1, 1),
                     ("b", "scaffold"): (1, 1)}
+
+
+def test_contract_labels_and_values(spark):
+    from recurra.operators import contracts as C
+    rows = [
+        ("1", 300.0, 30, dt.date(2026, 2, 10), dt.date(2026, 4, 2), "Marketplace", "SaaS"),
+        ("2", 1200.0, 1200, dt.date(2026, 2, 10), dt.date(2026, 4, 1), "Marketplace",
+         "Term License"),
+        ("3", 100.0, 0, dt.date(2026, 2, 10), None, "Marketplace", None),
+        ("4", 365.0, 365, dt.date(2026, 5, 10), dt.date(2026, 5, 1), "End User", "SaaS"),
+        ("5", 365.0, 32, None, None, None, "support renewal"),
+    ]
+    df = spark.createDataFrame(rows, "id string, amount double, n int, d date, start date, "
+                               "route string, cat string")
+    got = {r.id: r for r in df.select(
+        "id", C.monthly_arr("amount", "n").alias("monthly"),
+        C.term_overage("amount", "n").alias("overage"),
+        C.pull_in_flag("d", "start").alias("pull_in"),
+        C.marketplace_hosting("route", "cat").alias("hosting"),
+        C.delivery_class("cat").alias("delivery")).collect()}
+    assert abs(got["1"].monthly - 300.0 / 30 * 365 / 3) < 1e-9
+    assert abs(got["5"].monthly - 365.0 / 32 * 365) < 1e-9 and got["3"].monthly == 0.0
+    assert abs(got["2"].overage - 1200.0 / 1200 * (1200 - 1095)) < 1e-9
+    assert got["4"].overage < 0 and got["3"].overage == 0.0
+    # Quarter ends 2026-03-31: a start on 04-02 is pulled in, 04-01 is not.
+    assert [got[i].pull_in for i in "12345"] == ["Yes", "No", "No", "No", "No"]
+    assert [got[i].hosting for i in "12345"] == ["Cloud", "Data Center", "Server", "", ""]
+    assert [got[i].delivery for i in "12345"] == ["SaaS", "License - Term", "License - Term",
+                                                  "SaaS", "Support"]
+    labels = spark.createDataFrame([(0.0,), (5.0,), (-1.0,)], "y2 double").select(
+        C.year_split_label("y2").alias("l")).collect()
+    assert [r.l for r in labels] == ["1 Year or Less", "1 Year or More", "1 Year or More"]
+
+
+def test_fact_monthly_and_local_values_add_up(spark, small_root):
+    fact = B.billing_fact_frame(spark, small_root)
+    assert fact.where(F.col("year_split").isNull() | F.col("pull_in_flag").isNull()
+                      | F.col("hosting").isNull()).isEmpty()
+    # Without short terms the monthly-contract value equals the annualized one.
+    long_terms = fact.where(F.col("contract_length") >= 32)
+    assert long_terms.where(F.abs(F.col("monthly_arr") - F.col("annualized")) > 1e-6).isEmpty()
+    assert fact.where((F.col("source") == "Proforma") & F.col("acv_local").isNotNull()).isEmpty()
