@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.config import DEFAULT_AS_OF, DEFAULT_RUN_TS, PREVIOUS_AS_OF
-from recurra.functions.columns import (blank_to_null, ilike_any, is_blank, quarter_end,
-                                       quarter_label, ts_ntz)
+from recurra.functions.columns import (annualize, blank_to_null, ilike_any, is_blank,
+                                       quarter_end, quarter_label, ts_ntz)
 from recurra.operators import classify as K
 from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
@@ -36,7 +36,7 @@ from recurra.sources.tables import load_table
 
 # Summed at the billing grain.
 FACT_MEASURES = ["amount_usd", "acv", "my", "annualized", "monthly_arr", "year1", "year2",
-                 "beyond2", "overage_value", "acv_local", "deal_count"]
+                 "beyond2", "overage_value", "acv_local", "annualized_local", "deal_count"]
 # Carried with max so that they do not split the grain.
 FACT_CARRIED = ["transaction_id"]
 # The billing grain.
@@ -131,10 +131,11 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
         .otherwise(F.coalesce("crm_segment", F.lit(DEFAULT_SEGMENT))),
         "invoice_tier": F.col("tier"),
         "hosting": C.marketplace_hosting("customercategory", "itemcategory1"),
-        "acv_local": C.billing_acv((-F.col("amountforeigncurrency")).cast("double"),
-                                   "contract_length", F.coalesce(
-                                       F.upper("itemcategory1") == "PERPETUAL LICENSE",
-                                       F.lit(False))),
+        # The ledger stores the local-currency amount with the opposite sign.
+        "acv_local": C.billing_acv(-F.col("amountforeigncurrency"), "contract_length",
+                                   F.coalesce(F.upper("itemcategory1") == "PERPETUAL LICENSE",
+                                              F.lit(False))),
+        "annualized_local": annualize(-F.col("amountforeigncurrency"), "contract_length"),
     })
     lines = lines.withColumns({
         "new_expansion": new_expansion(F.col("order_type_final"), F.col("crm_type"),
@@ -177,6 +178,7 @@ def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Da
         "close_date": F.col("date"),
         "hosting": F.lit(""),
         "acv_local": F.lit(None).cast("double"),
+        "annualized_local": F.lit(None).cast("double"),
     })
     return _labels(pf)
 

@@ -87,4 +87,6 @@ def test_fact_monthly_and_local_values_add_up(spark, small_root):
     # Without short terms the monthly-contract value equals the annualized one.
     long_terms = fact.where(F.col("contract_length") >= 32)
     assert long_terms.where(F.abs(F.col("monthly_arr") - F.col("annualized")) > 1e-6).isEmpty()
-    assert fact.where((F.col("source") == "Proforma") & F.col("acv_local").isNotNull()).isEmpty()
+    proforma = fact.where(F.col("source") == "Proforma")
+    assert proforma.where(F.col("acv_local").isNotNull()
+                          | F.col("annualized_local").isNotNull()).isEmpty()
