@@ -142,15 +142,15 @@ def active_parents_by_month(spark: SparkSession, root: str) -> DataFrame:
     return out.select(month_end_from_index("m").alias("month_end"), "active", "started", "stopped")
 
 
-def arr_prior_acv(spark: SparkSession, root: str) -> DataFrame:
-    """Line-level prior-month ACV that adds up to each group's prior month, plus churn rows.
+def prior_acv_from(waterfall: DataFrame, keys: list[str]) -> DataFrame:
+    """Line-level prior-month ACV over any grouping ``keys`` of a waterfall with units.
 
-    Each line gets its share of the group's prior month: line / group current x
+    Each line gets its share of its group's prior month: line / group current x
     group prior (0 when the group's current total is 0).  A group that vanished
-    gets one churn row holding the whole prior month.
+    gets one churn row holding the whole prior month, so the prior values add up
+    to every group's prior month under any coarser regrouping.
     """
-    keys = ["parent_clean", "product"]
-    wf = waterfall_frame(spark, root).where(F.col("month_end").isNotNull())
+    wf = waterfall.where(F.col("month_end").isNotNull())
     g = month_series(wf, keys).cache()
     last = g.select(F.max("m")).scalar()
     s = sparse_lag(g, keys, "m", "units", {"prior": 1}, last)
@@ -170,6 +170,11 @@ def arr_prior_acv(spark: SparkSession, root: str) -> DataFrame:
     return detail.unionByName(churn)
 
 
+def arr_prior_acv(spark: SparkSession, root: str) -> DataFrame:
+    """Line-level prior-month ACV per customer and product, plus churn rows."""
+    return prior_acv_from(waterfall_frame(spark, root), ["parent_clean", "product"])
+
+
 def parent_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """First-sale quarter of each customer and its age at every later quarter-end with ARR."""
     g = _monthly(spark, root, ["parent_clean"])
@@ -204,16 +209,17 @@ def first_sale_quarters(monthly: DataFrame, parent: str = "parent_clean") -> Dat
                                                 2)).alias("first_sale"))
 
 
-def retention_frame(spark: SparkSession, root: str) -> DataFrame:
-    """All four retention sections from one aggregate and one sparse lag.
+def retention_from(waterfall: DataFrame, keys: list[str], parent: str = "parent_clean"
+                   ) -> DataFrame:
+    """All four retention sections over grouping ``keys`` from one aggregate and one
+    sparse lag.
 
-    The waterfall is summed once to (parent, product, month); one sparse lag
-    carries the values 1, 3 and 12 months back, and each section is a filter of
-    that single result, so the job shuffles the line-months once.
+    The waterfall (with ``units``) is summed once to (keys, month); one sparse
+    lag carries the values 1, 3 and 12 months back, and each section is a filter
+    of that single result, so the job shuffles the line-months once.  Cohorts
+    are per ``parent``, over all of its keys.
     """
-    keys = RETENTION_KEYS
-    g = month_series(waterfall_frame(spark, root).where(F.col("month_end").isNotNull()),
-                     keys).cache()
+    g = month_series(waterfall.where(F.col("month_end").isNotNull()), keys).cache()
     last = g.select(F.max("m")).scalar()
     s = sparse_lag(g, keys, "m", "units", {"p1": 1, "p3": 3, "p12": 12}, last)
     qe = is_quarter_end_month("m")
@@ -222,8 +228,8 @@ def retention_frame(spark: SparkSession, root: str) -> DataFrame:
              for name, step, quarter_only in RETENTION_SECTIONS]
     rows = s.select(*keys, "m", "cur", F.inline(F.array(*parts)))
     rows = rows.where(F.col("_in") & ((F.col("cur") != 0) | (F.col("prior") != 0)))
-    first = first_sale_quarters(g)
-    j = rows.join(first, F.col("parent_clean").eqNullSafe(F.col("_fp")), "left")
+    first = first_sale_quarters(g, parent)
+    j = rows.join(first, F.col(parent).eqNullSafe(F.col("_fp")), "left")
     period_end = month_end_from_index("m")
     age = F.when(period_end >= F.col("first_sale"),
                  (quarter_index(period_end) - quarter_index("first_sale") + 1).cast("int"))
@@ -232,6 +238,11 @@ def retention_frame(spark: SparkSession, root: str) -> DataFrame:
                     "first_sale", age.alias("age_quarters"))
 
 
+def retention_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Retention per customer and product (see ``retention_from``)."""
+    return retention_from(waterfall_frame(spark, root), RETENTION_KEYS)
+
+
 def arr_retention(spark: SparkSession, root: str) -> DataFrame:
     """Current and prior ARR per customer and product in four sections, written as a table."""
     return write_job_table(spark, retention_frame(spark, root), "arr_retention")
