@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.config import DEFAULT_AS_OF
@@ -200,24 +200,37 @@ RETENTION_COLUMNS = ["section", "parent_clean", "product", "period_end", "cur_ar
                      "first_sale", "age_quarters"]
 
 
-def first_sale_quarters(monthly: DataFrame, parent: str = "parent_clean") -> DataFrame:
-    """Per parent: quarter-end of its first month with non-zero ARR over all products."""
-    per_parent = monthly.groupBy(parent, "m").agg(F.sum("units").alias("u"))
-    first = per_parent.where(F.col("u") != 0).groupBy(parent).agg(F.min("m").alias("_fm"))
-    return first.select(F.col(parent).alias("_fp"),
+def first_sale_quarters(monthly: DataFrame, parent: str | list[str] = "parent_clean"
+                        ) -> DataFrame:
+    """Per cohort key (a parent, or a list of columns): quarter-end of its first month
+    with non-zero ARR over everything else.  Key columns come back prefixed ``_f``
+    (``_fp`` for a single parent column)."""
+    grain = [parent] if isinstance(parent, str) else list(parent)
+    per_key = monthly.groupBy(*grain, "m").agg(F.sum("units").alias("u"))
+    first = per_key.where(F.col("u") != 0).groupBy(*grain).agg(F.min("m").alias("_fm"))
+    names = ["_fp"] if isinstance(parent, str) else [f"_f{k}" for k in grain]
+    return first.select(*[F.col(k).alias(n) for k, n in zip(grain, names)],
                         F.last_day(F.add_months(F.trunc(month_end_from_index("_fm"), "quarter"),
                                                 2)).alias("first_sale"))
 
 
-def retention_from(waterfall: DataFrame, keys: list[str], parent: str = "parent_clean"
-                   ) -> DataFrame:
+def cohort_age(period_end: Column, first_sale: Column) -> Column:
+    """Calendar quarters since the first sale, counting the first quarter as 1."""
+    return F.when(period_end >= first_sale,
+                  (quarter_index(period_end) - quarter_index(first_sale) + 1).cast("int"))
+
+
+def retention_from(waterfall: DataFrame, keys: list[str], parent: str = "parent_clean",
+                   cohorts: dict[str, list[str]] | None = None) -> DataFrame:
     """All four retention sections over grouping ``keys`` from one aggregate and one
     sparse lag.
 
     The waterfall (with ``units``) is summed once to (keys, month); one sparse
     lag carries the values 1, 3 and 12 months back, and each section is a filter
     of that single result, so the job shuffles the line-months once.  Cohorts
-    are per ``parent``, over all of its keys.
+    are per ``parent`` over all of its keys (``first_sale``, ``age_quarters``);
+    each entry of ``cohorts`` adds ``first_sale_<name>`` and ``age_quarters_<name>``
+    for a finer cohort grain (a subset of ``keys``).
     """
     g = month_series(waterfall.where(F.col("month_end").isNotNull()), keys).cache()
     last = g.select(F.max("m")).scalar()
@@ -228,14 +241,22 @@ def retention_from(waterfall: DataFrame, keys: list[str], parent: str = "parent_
              for name, step, quarter_only in RETENTION_SECTIONS]
     rows = s.select(*keys, "m", "cur", F.inline(F.array(*parts)))
     rows = rows.where(F.col("_in") & ((F.col("cur") != 0) | (F.col("prior") != 0)))
+    rows = rows.withColumn("period_end", month_end_from_index("m"))
     first = first_sale_quarters(g, parent)
-    j = rows.join(first, F.col(parent).eqNullSafe(F.col("_fp")), "left")
-    period_end = month_end_from_index("m")
-    age = F.when(period_end >= F.col("first_sale"),
-                 (quarter_index(period_end) - quarter_index("first_sale") + 1).cast("int"))
-    return j.select("section", *keys, period_end.alias("period_end"),
+    j = rows.join(first, F.col(parent).eqNullSafe(F.col("_fp")), "left").drop("_fp")
+    extra = []
+    for name, grain in (cohorts or {}).items():
+        f = first_sale_quarters(g, grain).withColumnRenamed("first_sale", f"first_sale_{name}")
+        on = [F.col(k).eqNullSafe(F.col(f"_f{k}")) for k in grain]
+        j = j.join(f, on, "left").drop(*[f"_f{k}" for k in grain])
+        extra += [F.col(f"first_sale_{name}"),
+                  cohort_age(F.col("period_end"), F.col(f"first_sale_{name}"))
+                  .alias(f"age_quarters_{name}")]
+    return j.select("section", *keys, "period_end",
                     from_units("cur").alias("cur_arr"), from_units("prior").alias("prior_arr"),
-                    "first_sale", age.alias("age_quarters"))
+                    "first_sale",
+                    cohort_age(F.col("period_end"), F.col("first_sale")).alias("age_quarters"),
+                    *extra)
 
 
 def retention_frame(spark: SparkSession, root: str) -> DataFrame:
