@@ -106,6 +106,44 @@ def enrich_dimension(df: DataFrame, dim: DataFrame, left_key: Column | str, dim_
     return df.join(d, lk == d["_dim_key"], "left").drop("_dim_key")
 
 
+def join_any_key(df: DataFrame, dim: DataFrame, dim_key: str, keys: Sequence[Column]
+                 ) -> DataFrame:
+    """Left join matching ``dim_key`` against any of ``keys``.
+
+    Every (row, dimension row) pair that matches through some key is kept, so a
+    row matching two dimension rows through different keys appears twice (use
+    ``any_key_fanout`` to find such rows); a row matching nothing appears once
+    with nulls.  The keys must differ from each other on every row.  Instead of
+    a nested-loop join on an OR condition, each key is its own equi-join against
+    the size-checked dimension, and the rows matching no key come from
+    anti-joins, so the work stays linear in the rows.
+    """
+    d = sized_broadcast(dim)
+    dim_cols = [c for c in dim.columns]
+    matched = None
+    rest = df
+    for k in keys:
+        m = df.join(d, k == d[dim_key], "inner").select(*df.columns, *[d[c] for c in dim_cols])
+        matched = m if matched is None else matched.unionByName(m)
+        rest = rest.join(d, k == d[dim_key], "left_anti")
+    unmatched = rest.select(*rest.columns, *[F.lit(None).cast(t).alias(c)
+                                             for c, t in dim.dtypes])
+    return matched.unionByName(unmatched)
+
+
+def any_key_fanout(df: DataFrame, dim: DataFrame, dim_key: str, keys: Sequence[Column],
+                   row_id: str) -> DataFrame:
+    """Rows (by ``row_id``) that match more than one dimension row through ``keys``."""
+    d = sized_broadcast(dim.select(F.col(dim_key).alias("_dk")))
+    parts = [df.join(d, k == d["_dk"], "inner").select(row_id, "_dk") for k in keys]
+    hits = parts[0]
+    for p in parts[1:]:
+        hits = hits.unionByName(p)
+    return (hits.groupBy(row_id).agg(F.count(F.lit(1)).alias("matches"),
+                                     F.array_sort(F.collect_set("_dk")).alias("matched_keys"))
+            .where(F.col("matches") > 1))
+
+
 def missing_keys(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``a`` whose key has no match in ``b`` (left anti-join)."""
     return a.join(b.select(*on).distinct(), list(on), "left_anti")

@@ -16,7 +16,7 @@ from recurra.config import DEFAULT_AS_OF
 from recurra.functions.columns import (annualize, blank_to_null, is_blank, quarter_end,
                                       quarter_label)
 from recurra.operators import contracts as C
-from recurra.operators.enrich import sized_broadcast
+from recurra.operators.enrich import any_key_fanout, join_any_key, sized_broadcast
 from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key, with_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
@@ -235,6 +235,32 @@ def proforma_conformed(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     return conform_proforma(load_table(spark, root, "proforma_lines"), as_of)
 
 
+def proforma_product_keys() -> list:
+    """Product-dimension keys of an acquired-company row: the upper-cased product, and
+    the upper-cased product with its channel suffix."""
+    return [F.upper("product"),
+            F.upper(F.concat(F.col("product"), F.lit("_"), F.col("direct_ecomm_flag")))]
+
+
+def proforma_products(spark: SparkSession, root: str) -> DataFrame:
+    """Acquired-company rows with the product-dimension row(s) they match by either key."""
+    pf = load_table(spark, root, "proforma_lines").select(
+        "row_id", "product", "direct_ecomm_flag", "amount_usd")
+    dim = load_table(spark, root, "product_lookup").select(
+        "lookup_map_upper", F.col("productgroup").alias("dim_product_group"),
+        F.col("product_name").alias("dim_product_name"),
+        F.col("direct_indirect").alias("dim_route"))
+    return join_any_key(pf, dim, "lookup_map_upper", proforma_product_keys())
+
+
+def proforma_lookup_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Acquired-company rows that match more than one product-dimension row through the
+    plain and the channel-suffixed key, and would be counted more than once."""
+    pf = load_table(spark, root, "proforma_lines")
+    dim = load_table(spark, root, "product_lookup")
+    return any_key_fanout(pf, dim, "lookup_map_upper", proforma_product_keys(), "row_id")
+
+
 # -- reference SQL ---------------------------------------------------------------------------
 
 _AS_OF = f"DATE '{DEFAULT_AS_OF.isoformat()}'"
@@ -369,3 +395,26 @@ select row_id, 'Proforma' source, date, amount_usd, contract_start_date contract
   case when trim(invoiceno) = '' then null else invoiceno end invoiceno
 from p
 """
+
+PROFORMA_LOOKUP_FANOUT_SQL = """
+with hits as (
+  select p.row_id, d.lookup_map_upper as k
+  from proforma_lines p join product_lookup d on upper(p.product) = d.lookup_map_upper
+  union all
+  select p.row_id, d.lookup_map_upper
+  from proforma_lines p
+  join product_lookup d on upper(p.product || '_' || p.direct_ecomm_flag) = d.lookup_map_upper
+)
+select row_id, count(*) as matches, list_sort(list_distinct(list(k))) as matched_keys
+from hits group by row_id having count(*) > 1
+"""
+
+PROFORMA_PRODUCTS_SQL = """
+select p.row_id, p.product, p.direct_ecomm_flag, p.amount_usd, d.lookup_map_upper,
+       d.productgroup as dim_product_group, d.product_name as dim_product_name,
+       d.direct_indirect as dim_route
+from proforma_lines p
+left join product_lookup d
+  on upper(p.product) = d.lookup_map_upper
+  or upper(p.product || '_' || p.direct_ecomm_flag) = d.lookup_map_upper
+"""
