@@ -39,7 +39,8 @@ FACT_MEASURES = ["amount_usd", "acv", "my", "annualized", "monthly_arr", "year1"
                  "beyond2", "overage_value", "acv_local", "annualized_local", "deal_count"]
 # Carried with max so that they do not split the grain.
 FACT_CARRIED = ["transaction_id"]
-# The billing grain.
+# The billing grain.  Currency is part of it, so local-currency values are summed
+# per currency only.
 FACT_DIMENSIONS = [
     "source", "date", "year", "quarter_end", "quarter_label", "invoiceno", "invoice_tier",
     "parent_clean", "product", "product_rollup_calc", "direct_ecomm_flag", "reporting_channel",
@@ -47,7 +48,7 @@ FACT_DIMENSIONS = [
     "order_type_final", "new_expansion", "billing_category", "region", "naics_sector",
     "salesperson_location", "segment", "crm_account_name", "close_date", "contract_start",
     "contract_end", "contract_length", "term", "multi_year", "billing_period", "pull_status",
-    "pull_band", "hosting",
+    "pull_band", "hosting", "entity", "currency",
 ]
 # Reporting products (patterns) reported as the Ecomm channel.
 ECOMM_REPORTING_PATTERNS = ("%Ecomm%", "Vellum%", "Kelp%")
@@ -131,6 +132,7 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
         .otherwise(F.coalesce("crm_segment", F.lit(DEFAULT_SEGMENT))),
         "invoice_tier": F.col("tier"),
         "hosting": C.marketplace_hosting("customercategory", "itemcategory1"),
+        "entity": F.col("entitynohierarchy"),
         # The ledger stores the local-currency amount with the opposite sign.
         "acv_local": C.billing_acv(-F.col("amountforeigncurrency"), "contract_length",
                                    F.coalesce(F.upper("itemcategory1") == "PERPETUAL LICENSE",
@@ -177,6 +179,8 @@ def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Da
         "crm_account_name": F.lit(None).cast("string"),
         "close_date": F.col("date"),
         "hosting": F.lit(""),
+        "entity": F.lit(None).cast("string"),
+        "currency": F.lit(None).cast("string"),
         "acv_local": F.lit(None).cast("double"),
         "annualized_local": F.lit(None).cast("double"),
     })
