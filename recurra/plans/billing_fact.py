@@ -223,8 +223,8 @@ SCAFFOLD_DIMENSIONS = ["source", "parent_clean", "product", "direct_ecomm_flag",
                        "segment", "stream_reporting", "recurring_status"]
 
 
-def report_from(fact: DataFrame, as_of: dt.date) -> DataFrame:
-    """Fact rows plus scaffold rows, with synthetic invoice numbers and fresh row ids."""
+def report_rows(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Fact rows plus scaffold rows, with synthetic invoice numbers, without row ids."""
     synthetic = F.concat_ws("-", F.lit(SYNTHETIC_PREFIX), F.col("date").cast("string"),
                             F.coalesce("product", F.lit("")),
                             F.col("amount_usd").cast("decimal(20,2)").cast("string"))
@@ -237,9 +237,14 @@ def report_from(fact: DataFrame, as_of: dt.date) -> DataFrame:
     scaffold = append_months(tuples, future_months(as_of), "date").withColumns({
         "is_scaffold": F.lit(True), "year": F.year("date").cast("string"),
         "quarter_end": quarter_end("date"), "quarter_label": quarter_label("date")})
-    out = real.unionByName(scaffold, allowMissingColumns=True)
-    return assign_row_ids(out, ["date", "invoiceno", "transaction_id", "source", "product",
-                                "parent_clean", "amount_usd"])
+    return real.unionByName(scaffold, allowMissingColumns=True)
+
+
+def report_from(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Fact rows plus scaffold rows, with synthetic invoice numbers and fresh row ids."""
+    return assign_row_ids(report_rows(fact, as_of),
+                          ["date", "invoiceno", "transaction_id", "source", "product",
+                           "parent_clean", "amount_usd"])
 
 
 def billing_report(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -277,7 +282,11 @@ def compare_null_profiles(a: DataFrame, b: DataFrame) -> DataFrame:
 def billing_report_null_profile(spark: SparkSession, root: str,
                                 as_of_a: dt.date = PREVIOUS_AS_OF,
                                 as_of_b: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Null counts per report column, real against scaffold rows, for two report dates."""
-    a = report_from(billing_fact_frame(spark, root, as_of_a), as_of_a)
-    b = report_from(billing_fact_frame(spark, root, as_of_b), as_of_b)
+    """Null counts per report column, real against scaffold rows, for two report dates.
+
+    Row ids are never null and are not profiled, so the reports are built without
+    them (no sort and no write).
+    """
+    a = report_rows(billing_fact_frame(spark, root, as_of_a), as_of_a)
+    b = report_rows(billing_fact_frame(spark, root, as_of_b), as_of_b)
     return compare_null_profiles(null_profile(a), null_profile(b))
