@@ -54,6 +54,27 @@ def blank_to_null(c: ColumnOrName) -> Column:
     return F.when(F.trim(x) == "", F.lit(None).cast("string")).otherwise(x)
 
 
+def fill_blanks(c: ColumnOrName, policy: str = "na", blank_label: str = "N/A",
+                null_label: str = "N/A") -> Column:
+    """Sentinels for missing text, by policy.
+
+    ``na``: blank or null become ``blank_label``; ``sentinels``: blank becomes
+    ``blank_label`` and null ``null_label``; ``empty``: null becomes ''; ``null``:
+    blank becomes null.  Blank means empty or whitespace only.
+    """
+    x = col(c)
+    blank = F.trim(x) == ""
+    if policy == "na":
+        return F.when(x.isNull() | blank, F.lit(blank_label)).otherwise(x)
+    if policy == "sentinels":
+        return F.when(x.isNull(), F.lit(null_label)).when(blank, F.lit(blank_label)).otherwise(x)
+    if policy == "empty":
+        return F.coalesce(x, F.lit(""))
+    if policy == "null":
+        return blank_to_null(x)
+    raise ValueError(f"unknown blank policy {policy!r}")
+
+
 def quarter_start(d: ColumnOrName) -> Column:
     return F.trunc(col(d), "quarter")
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +34,18 @@ CARD_NET_PRODUCTS = ("Vellum Docs",)
 CARD_ZERO_FEE_PRODUCTS = ("Kelp Perf",)
 
 
+def snapshot_stamps(as_of: dt.date, run_ts: dt.datetime, zone: str = "UTC"
+                    ) -> dict[str, Column]:
+    """Run stamps of a metrics snapshot: data valid through the day before ``as_of``,
+    the snapshot time, and the UTC offset in hours of ``zone`` at that time."""
+    offset = ZoneInfo(zone).utcoffset(run_ts.replace(tzinfo=None))
+    return {
+        "data_valid_thru": F.date_sub(F.lit(as_of), 1),
+        "snapshot_at": F.lit(run_ts).cast("timestamp_ntz"),
+        "snapshot_utc_offset_hours": F.lit(offset.total_seconds() / 3600.0),
+    }
+
+
 def period_flags(date: ColumnOrName, anchor: dt.date) -> dict[str, Column]:
     """Same month, quarter, year and previous quarter as ``anchor``; false for null dates."""
     d = col(date)

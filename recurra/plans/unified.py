@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.config import DEFAULT_AS_OF
+from recurra.config import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from recurra.functions.columns import ilike_any, is_blank
 from recurra.operators import feeds as FD
 from recurra.operators import merge as M
@@ -121,8 +121,10 @@ def unified_from(rows: DataFrame, dim: DataFrame, anchor: dt.date) -> DataFrame:
     return j.select(*UNIFIED_COLUMNS)
 
 
-def unified_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF
-                    ) -> DataFrame:
-    """Every metric feed on one schema with product attributes, flags and record keys."""
-    return unified_from(feed_rows(spark, root, as_of), load_table(spark, root, "product_lookup"),
-                        as_of)
+def unified_metrics(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
+                    run_ts: dt.datetime = DEFAULT_RUN_TS, zone: str = "UTC") -> DataFrame:
+    """Every metric feed on one schema with product attributes, flags, record keys and
+    the snapshot's run stamps (outside the hashes, so they never move a record)."""
+    u = unified_from(feed_rows(spark, root, as_of), load_table(spark, root, "product_lookup"),
+                     as_of)
+    return u.withColumns(FD.snapshot_stamps(as_of, run_ts, zone))
