@@ -113,7 +113,8 @@ def join_any_key(df: DataFrame, dim: DataFrame, dim_key: str, keys: Sequence[Col
     Every (row, dimension row) pair that matches through some key is kept, so a
     row matching two dimension rows through different keys appears twice (use
     ``any_key_fanout`` to find such rows); a row matching nothing appears once
-    with nulls.  The keys must differ from each other on every row.  Instead of
+    with nulls.  The keys must differ from each other on every row, and ``df``
+    and ``dim`` must not share column names (alias them first).  Instead of
     a nested-loop join on an OR condition, each key is its own equi-join against
     the size-checked dimension, and the rows matching no key come from
     anti-joins, so the work stays linear in the rows.
