@@ -19,7 +19,7 @@ from recurra.config import (DEFAULT_AS_OF, DEFAULT_GRACE, DEFAULT_RUN_TS, PREVIO
                             PREVIOUS_RUN_TS, new_run_dir)
 from recurra.operators import merge as M
 from recurra.operators.feeds import crm_feed, period_flags
-from recurra.sources.sinks import rebuild_table, write_clustered
+from recurra.sources.sinks import write_clustered
 from recurra.sources.tables import load_table
 
 # Dimensions of a booking record, in digest order.
