@@ -47,11 +47,15 @@ def write_clustered(df: DataFrame, path: str, by: str | list[str], files: int |
     reader filtering on the first column skip the rest.  Extra columns in ``by``
     break ties, so a value shared by most rows (one load stamp, say) still
     spreads over many files instead of landing in one.
+
+    Without ``files`` the number of ranges is left to adaptive execution, which
+    merges small ranges up to the advisory partition size, so a small table is
+    not cut into one tiny file per core of a large cluster.
     """
     cols = [by] if isinstance(by, str) else list(by)
-    n = files or max(1, df.sparkSession.sparkContext.defaultParallelism)
-    (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
-     .write.mode("overwrite").parquet(path))
+    ranged = (df.repartitionByRange(files, *cols) if files
+              else df.repartitionByRange(*cols))
+    ranged.sortWithinPartitions(*cols).write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
