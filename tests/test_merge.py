@@ -73,3 +73,14 @@ def test_null_and_empty_hash_alike(spark):
     df = spark.createDataFrame([(None, "x"), ("", "x")], "a string, b string")
     ids = {r[0] for r in df.select(M.record_digest(["a", "b"])).collect()}
     assert len(ids) == 1
+
+
+def test_revived_rows_keep_their_stamp_unless_asked(spark):
+    from decimal import Decimal as D
+    target = _fact(spark, [("k", "h", D("1.00"), "old", True, T0, "deleted")])
+    source = spark.createDataFrame([("k", "h", D("1.00"), "new")], SCHEMA)
+    kept = M.merge_snapshot(target, source, T1).first()
+    assert kept.last_action == "revived" and not kept.is_deleted
+    assert kept.last_updated_at == T0
+    stamped = M.merge_snapshot(target, source, T1, stamp_revived=True).first()
+    assert stamped.last_action == "revived" and stamped.last_updated_at == T1
