@@ -8,6 +8,13 @@ complete mode: its size is bounded by periods x products x 2, not by events.
 Each micro-batch writes the whole aggregate as a new version folder, so a
 replayed batch rewrites the same version and readers never see a half-written
 one.
+
+The deduplication state holds one entry per event id, hash-partitioned over the
+shuffle partitions.  No watermark bounds it: a watermark would drop events that
+arrive late and forget ids before a late redelivery.  On a cluster, run these
+streams with the RocksDB state store
+(``spark.sql.streaming.stateStore.providerClass``) so the state lives on local
+disk and in the checkpoint rather than on the executor heap.
 """
 
 from __future__ import annotations
