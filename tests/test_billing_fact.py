@@ -90,3 +90,17 @@ def test_fact_monthly_and_local_values_add_up(spark, small_root):
     proforma = fact.where(F.col("source") == "Proforma")
     assert proforma.where(F.col("acv_local").isNotNull()
                           | F.col("annualized_local").isNotNull()).isEmpty()
+
+
+def test_billing_period_variants(spark):
+    from recurra.operators import contracts as C
+    df = spark.createDataFrame([(33,), (34,), (35,), (36,), (None,)], "n int")
+
+    def run(*args, **kw):
+        return [r[0] for r in df.select(C.billing_period("n", *args, **kw)).collect()]
+
+    assert run() == ["Monthly", "Annual", "Annual", "Annual", "Annual"]
+    assert run(C.MONTHLY_MAX_R_RETENTION_QUARTER) == ["Monthly", "Monthly", "Annual", "Annual",
+                                                      "Annual"]
+    assert run(C.MONTHLY_MAX_R_CARD, null_is_monthly=True) == [
+        "Monthly", "Monthly", "Monthly", "Annual", "Monthly"]
