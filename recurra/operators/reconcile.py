@@ -96,3 +96,12 @@ def check_dependency(df: DataFrame, key: Sequence[str], attr: str) -> DataFrame:
                  (F.count_distinct(a) + F.max(F.when(a.isNull(), 1).otherwise(0)))
                  .cast("long").alias("distinct_values"))
             .where(F.col("distinct_values") > 1))
+
+
+def rank_discrepancies(diff: DataFrame, measure: str, tie: Sequence[str] = ()) -> DataFrame:
+    """Differences ordered by absolute size, largest first (ties by ``tie``).
+
+    A global sort: meant for the already-small output of a comparison, read top
+    down when chasing a gap.
+    """
+    return diff.orderBy(F.abs(F.col(measure)).desc_nulls_last(), *tie)

@@ -71,3 +71,10 @@ def test_join_any_key_matches_a_brute_force_or_join(spark):
     fan = {r.row_id: (r.matches, r.matched_keys)
            for r in any_key_fanout(rows, dim, "lk", keys, "row_id").collect()}
     assert fan == {1: (2, ["QUILL", "QUILL_DIRECT"]), 2: (3, ["QUILL", "QUILL_ECOMM"])}
+
+
+def test_rank_discrepancies(spark):
+    d = R.compare_dimensions(_a(spark), _b(spark), ["d"], "v", only_mismatches=True)
+    got = [r.d for r in R.rank_discrepancies(d, "total_diff", tie=["d"]).collect()]
+    # |-2| for null and z, |2| for y: ties ordered by d, nulls first.
+    assert got == [None, "y", "z"]
