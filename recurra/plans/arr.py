@@ -221,7 +221,8 @@ def cohort_age(period_end: Column, first_sale: Column) -> Column:
 
 
 def retention_from(waterfall: DataFrame, keys: list[str], parent: str = "parent_clean",
-                   cohorts: dict[str, list[str]] | None = None) -> DataFrame:
+                   cohorts: dict[str, list[str]] | None = None,
+                   sections: tuple[str, ...] | None = None) -> DataFrame:
     """All four retention sections over grouping ``keys`` from one aggregate and one
     sparse lag.
 
@@ -230,15 +231,17 @@ def retention_from(waterfall: DataFrame, keys: list[str], parent: str = "parent_
     of that single result, so the job shuffles the line-months once.  Cohorts
     are per ``parent`` over all of its keys (``first_sale``, ``age_quarters``);
     each entry of ``cohorts`` adds ``first_sale_<name>`` and ``age_quarters_<name>``
-    for a finer cohort grain (a subset of ``keys``).
+    for a finer cohort grain (a subset of ``keys``).  ``sections`` limits the
+    output to the named sections (all four by default).
     """
     g = month_series(waterfall.where(F.col("month_end").isNotNull()), keys).cache()
     last = g.select(F.max("m")).scalar()
-    s = sparse_lag(g, keys, "m", "units", {"p1": 1, "p3": 3, "p12": 12}, last)
+    chosen = [x for x in RETENTION_SECTIONS if sections is None or x[0] in sections]
+    s = sparse_lag(g, keys, "m", "units", {f"p{step}": step for _, step, _ in chosen}, last)
     qe = is_quarter_end_month("m")
     parts = [F.struct(F.lit(name).alias("section"), F.col(f"p{step}").alias("prior"),
                       (qe if quarter_only else F.lit(True)).alias("_in"))
-             for name, step, quarter_only in RETENTION_SECTIONS]
+             for name, step, quarter_only in chosen]
     rows = s.select(*keys, "m", "cur", F.inline(F.array(*parts)))
     rows = rows.where(F.col("_in") & ((F.col("cur") != 0) | (F.col("prior") != 0)))
     rows = rows.withColumn("period_end", month_end_from_index("m"))
