@@ -104,3 +104,17 @@ def test_billing_period_variants(spark):
                                                       "Annual"]
     assert run(C.MONTHLY_MAX_R_CARD, null_is_monthly=True) == [
         "Monthly", "Monthly", "Monthly", "Annual", "Monthly"]
+
+
+def test_fact_labels_on_odd_rows_match_a_direct_computation(spark, odd_root):
+    fact = B.billing_fact_frame(spark, odd_root).select(
+        "date", "contract_start", "quarter_end", "pull_in_flag", "hosting", "billing_category",
+        "year2", "year_split").collect()
+    for r in fact:
+        late = (r.contract_start is not None
+                and r.contract_start - dt.timedelta(days=1) > r.quarter_end)
+        assert r.pull_in_flag == ("Yes" if late else "No")
+        assert (r.hosting != "") == (r.billing_category == "Marketplace")
+        if r.hosting:
+            assert r.hosting in ("Cloud", "Data Center", "Server")
+        assert r.year_split == ("1 Year or Less" if r.year2 == 0 else "1 Year or More")
