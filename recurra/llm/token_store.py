@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,10 +29,6 @@ CACHED_PIECES = 600_000
 ROWS_PER_BATCH = 512
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# A blank or line feed that stands alone between other characters starts a new piece for
-# the tokenizer.  Texts with other white space, or with a special token's brackets, are
-# encoded whole.
-_WHOLE = re.compile(r"[^\S \n]|[\x01\x1c-\x1f\x85]|\s\s|^\s|\s$|<\|")
 _WORD = re.compile(rf"([ ]?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
@@ -51,26 +48,31 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
-    def _model_ids(self, piece: str) -> list[int]:
-        shown = piece.encode().decode("latin-1").translate(self.letters)
-        return [token.id for token in self.tokenizer.model.tokenize(shown)]
-
-    def _whole(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, dtype="<i4").tobytes()
+    def _model_ids(self, part: str) -> bytes:
+        """Ids of one word, or of the punctuation behind it, straight from the model."""
+        if part not in self.parts:
+            shown = part.encode().decode("latin-1").translate(self.letters)
+            ids = [token.id for token in self.tokenizer.model.tokenize(shown)]
+            self.parts[part] = array("i", ids).tobytes()
+        return self.parts[part]
 
     def _piece(self, piece: str) -> bytes:
-        """Ids of one piece: a word and the punctuation after it go straight to the model."""
         word = _WORD.fullmatch(piece)
         if word is None:
             return self._whole(piece)
-        ids = self._model_ids(word[1]) + (self._model_ids(word[2]) if word[2] else [])
-        return np.array(ids, dtype="<i4").tobytes()
+        return self._model_ids(word[1]) + self._model_ids(word[2]) if word[2] else self._model_ids(word[1])
+
+    def _whole(self, text: str) -> bytes:
+        return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
-        if _WHOLE.search(text):
+        # A single blank or line feed between other characters starts a new piece for the
+        # tokenizer.  Texts with other white space or special tokens are encoded whole.
+        if (len(text.split()) != text.count(" ") + text.count("\n") + 1
+                or "\x01" in text or "<|" in text):
             return self._whole(text)
         pieces = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").split("\x01")
         known = self.known
@@ -79,6 +81,7 @@ class PieceEncoder:
         except KeyError:
             if len(known) > CACHED_PIECES:
                 known.clear()
+                self.parts.clear()
             for piece in pieces:
                 if piece not in known:
                     known[piece] = self._piece(piece)
