@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.llm.text import table
+from recurra.sources.sinks import write_job_table
 
 GRAM = 4
 # Most labelled documents per language, about, that the filters are learned from.
@@ -100,7 +101,8 @@ def learn_filters(labelled: DataFrame) -> LanguageFilters:
     number of languages times GRAMS_PER_LANGUAGE.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("in_lang"))
+    sizes = write_job_table(labelled.sparkSession, labelled.groupBy("lang").agg(
+        F.count("*").alias("in_lang")), "language_sizes")
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) * F.col("in_lang")
     sample = (labelled.join(sizes, "lang")
               .where(drawn < F.lit(SAMPLE_PER_LANGUAGE * 1_000_000)).select("lang", "text"))
