@@ -143,7 +143,8 @@ def fit_groups(spark: SparkSession, measured: DataFrame) -> DataFrame:
         spark, _factored(rows.groupBy(*keys).agg(*quartiles).select(*keys, *start)), "estimates")
     for _ in range(STEPS):
         near = rows.join(estimates, keys).withColumn("_far", _distance()).select(*keys, *_NAMES, "_far")
-        core = near.groupBy(*keys).agg(F.percentile_approx("_far", CORE, 1000).alias("_reach"))
+        core = write_job_table(spark, near.groupBy(*keys).agg(
+            F.percentile_approx("_far", CORE, 1000).alias("_reach")), "reach")
         estimates = write_job_table(spark, _factored(
             near.join(core, keys).where("_far <= _reach").groupBy(*keys).agg(*_covariances(CORE_FACTOR))),
             "estimates")
