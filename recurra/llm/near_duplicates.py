@@ -20,18 +20,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.graph import connected_groups
-from recurra.llm.text import table, utf8_values, words
+from recurra.llm.text import blank_apart, table, utf8_values
 from recurra.sources.sinks import write_job_table
 
 SHINGLE = 5
 SIMILARITY = 0.8
 RECALL = 0.999
 DEPTH = 3
-# Buckets of more documents are split while paths last; what is left is compared in blocks
-# of this size, so that no task holds more than two blocks.
-BUCKET = 500
+# Buckets of more documents are split while paths last.
+SPLIT_ABOVE = 8
+# Large buckets of alike documents are compared in blocks of this size, so that no task
+# holds more than two blocks.
+BLOCK = 500
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_SEGMENT = 1 << 20
+_BYTE_VALUES = np.random.default_rng(5).integers(0, 2**64, 256, np.uint64)
+_POWERS: list[np.ndarray] = []
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -40,26 +45,40 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def _word_hashes(text: list[bytes], known: dict[bytes, int]) -> np.ndarray:
-    """A stable 64-bit hash per word; known keeps those of words seen before."""
-    try:
-        return np.fromiter(map(known.__getitem__, text), np.uint64, len(text))
-    except KeyError:
-        if len(known) > 500_000:
-            known.clear()
-        for word in text:
-            if word not in known:
-                known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return np.fromiter(map(known.__getitem__, text), np.uint64, len(text))
-
-
-def shingle_set(text: list[bytes], known: dict[bytes, int], size: int = SHINGLE) -> np.ndarray:
+def _powers(n: int) -> list[np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2**64."""
+    if not _POWERS or len(_POWERS[0]) < n:
+        base = 0x9E3779B97F4A7C15
+        _POWERS[:] = [np.cumprod(np.full(max(n, _SEGMENT), b, np.uint64))
+                      for b in (base, pow(base, -1, 2**64))]
+    return _POWERS
+
+
+def word_hashes(utf8: bytes | None) -> np.ndarray:
+    """A 64-bit hash of each lower-cased word, from differences of a running sum over bytes."""
+    out, at = [np.empty(0, np.uint64)], 0
+    blank = blank_apart(utf8 or b"")
+    while at < len(blank):
+        end = at + _SEGMENT
+        if end < len(blank):
+            end = blank.rfind(b" ", at, end) + 1 or blank.find(b" ", end) + 1 or len(blank)
+        part = np.frombuffer(b" " + blank[at:end] + b" ", np.uint8)
+        edges = np.flatnonzero(np.diff((part != 32).view(np.int8)))
+        power, inverse = _powers(len(part))
+        sums = np.cumsum(_BYTE_VALUES[part] * power[:len(part)])
+        starts, ends = edges[::2], edges[1::2]
+        out.append((sums[ends] - sums[starts]) * inverse[starts])
+        at = end
+    return np.concatenate(out)
+
+
+def shingle_set(utf8: bytes | None, size: int = SHINGLE) -> np.ndarray:
     """Sorted distinct hashes of a text's shingles; a shorter text is one shingle."""
-    if not text:
-        return np.empty(0, np.uint64)
-    hashes = _word_hashes(text, known)
-    size = min(size, len(text))
-    n = len(text) - size + 1
+    hashes = word_hashes(utf8)
+    if not len(hashes):
+        return hashes
+    size = min(size, len(hashes))
+    n = len(hashes) - size + 1
     out = hashes[:n].copy()
     for i in range(1, size):
         out = _mixed(out) + hashes[i:i + n]
@@ -78,78 +97,89 @@ def runs_needed(similarity: float, recall: float, depth: int = DEPTH) -> int:
     return math.ceil(math.log(1 - recall) / math.log(1 - shared))
 
 
-def chosen_paths(shingles: np.ndarray, similarity: float, runs: int) -> list[list[tuple[int, int]]]:
-    """For each level the paths of a document, as (path one level up, path)."""
-    levels: list[list[tuple[int, int]]] = []
+def chosen_paths(shingles: np.ndarray, similarity: float, runs: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each level a document's paths, and the place of each one's parent in the level above."""
+    levels = []
     limit = np.uint64(min(2**64 - 1, int(2**64 / (similarity * max(1, len(shingles))))))
     paths = _mixed(np.arange(1, runs + 1, dtype=np.uint64))
+    step = max(1, (1 << 18) // max(1, len(shingles)))
     for _ in range(DEPTH):
-        step = max(1, (1 << 18) // max(1, len(shingles)))
-        found = []
+        parents, found = [np.empty(0, np.int32)], [np.empty(0, np.uint64)]
         for at in range(0, len(paths), step):
-            part = paths[at:at + step, None]
-            drawn = _mixed(shingles[None, :] ^ part)
+            part = paths[at:at + step]
+            drawn = _mixed(shingles ^ part[:, None])
             row, column = np.nonzero(drawn <= limit)
-            found.append(np.stack([part[row, 0], _mixed(drawn[row, column] + part[row, 0])]))
-        pairs = np.concatenate(found, axis=1) if found else np.empty((2, 0), np.uint64)
-        levels.append(list(zip(*pairs.view(np.int64).tolist())))
-        paths = np.unique(pairs[1])
+            parents.append((row + at).astype(np.int32))
+            found.append(_mixed(drawn[row, column] + part[row]))
+        paths = np.concatenate(found)
+        levels.append((paths, np.concatenate(parents)))
     return levels
 
 
+def _print(shingles: np.ndarray) -> bytes | None:
+    return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest() if len(shingles) else None
+
+
+def _lists(parts: list[np.ndarray], kind: type) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, parts)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(parts).view(kind)))
+
+
 def _draw(similarity: float, runs: int):
     def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[bytes, int] = {}
-        path = pa.list_(pa.struct([("up", pa.int64()), ("path", pa.int64())]))
         for batch in batches:
-            prints, levels = [], [[] for _ in range(DEPTH)]
-            for text in utf8_values(batch, "text"):
-                shingles = shingle_set(words(text), known)
-                prints.append(hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
-                              if len(shingles) else None)
-                for level, found in zip(levels, chosen_paths(shingles, similarity, runs)):
-                    level.append([{"up": up, "path": p} for up, p in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(prints, pa.binary()), *(pa.array(x, path) for x in levels)],
-                names=["doc_id", "print", *(f"level{i}" for i in range(DEPTH))])
+            if not batch.num_rows:
+                continue
+            sets = [shingle_set(text) for text in utf8_values(batch, "text")]
+            levels = list(zip(*(chosen_paths(s, similarity, runs) for s in sets)))
+            columns = {"doc_id": batch.column("doc_id"), "print": pa.array(map(_print, sets), pa.binary()),
+                       "size": pa.array(map(len, sets), pa.int64())}
+            for i, level in enumerate(levels):
+                columns[f"path{i}"] = _lists([paths for paths, _ in level], np.int64)
+                columns[f"up{i}"] = _lists([parents for _, parents in level], np.int32)
+            yield pa.RecordBatch.from_pydict(columns)
 
     return draw
 
 
 def _sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    known: dict[bytes, int] = {}
+    """Shingle sets in place of the texts, each hash cut to its upper half."""
     for batch in batches:
-        found = [shingle_set(words(text), known) for text in utf8_values(batch, "text")]
+        found = [shingle_set(text) for text in utf8_values(batch, "text")]
+        right = pa.array([_print(s) == p for s, p in zip(found, batch.column("print").to_pylist())], pa.bool_())
+        cut = [(s >> np.uint64(32)).astype(np.uint32).tobytes() for s in found]
         yield pa.RecordBatch.from_arrays(
-            [pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in found], pa.binary()),
-             pa.array([s.tobytes() for s in found], pa.binary())], names=["print", "shingles"])
+            [batch.column("key"), batch.column("copies"), batch.column("buckets"), pa.array(cut, pa.binary())],
+            names=["key", "copies", "buckets", "shingles"]).filter(right)
 
 
-def _buckets(drawn: DataFrame) -> DataFrame:
-    """Columns path and print: the members of every bucket that is compared.
+def _buckets(distinct: DataFrame, similarity: float) -> DataFrame:
+    """Columns path, blocks and key: the members of every bucket that is compared.
 
-    Of buckets with the same members one is kept.
+    Of buckets with the same members one is kept, and of those with two members only if
+    their sizes allow the similarity.
     """
-    spark = drawn.sparkSession
-    large, parts = None, []
+    spark, large, parts = distinct.sparkSession, None, []
     for level in range(DEPTH):
-        members = drawn.select("print", F.explode(f"level{level}").alias("p")).select(
-            "print", F.col("p.up").alias("up"), F.col("p.path").alias("path")).distinct()
+        paths = F.arrays_zip(F.col(f"path{level}").alias("path"), F.col(f"up{level}").alias("up"))
+        members = distinct.select("key", "size", *([f"path{level - 1}"] if level else []), F.explode(paths).alias("p"))
         if large is not None:
-            members = members.join(large.withColumnRenamed("path", "up"), "up", "left_semi")
-        seeded = F.xxhash64("print", F.lit("members"))
-        sizes = members.groupBy("path").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("print")).alias("a"),
-                                            F.bit_xor(seeded).alias("b")).where("n > 1")
-        sizes = write_job_table(spark, sizes, "bucket_sizes")
-        small = sizes if level == DEPTH - 1 else sizes.where(F.col("n") <= BUCKET)
-        kept = write_job_table(spark, small.groupBy("n", "a", "b").agg(F.min("path").alias("path")).select(
-            "path", F.ceil(F.col("n") / BUCKET).cast("int").alias("blocks")), "buckets")
-        parts.append(members.join(kept, "path").select("path", "blocks", "print"))
-        large = sizes.where(F.col("n") > BUCKET).select("path")
-    whole = parts[0]
-    for part in parts[1:]:
-        whole = whole.union(part)
-    return write_job_table(spark, whole, "bucket_members")
+            up = F.get(f"path{level - 1}", F.col("p.up")).alias("up")
+            members = members.select("key", "size", up, "p").join(large, "up", "left_semi")
+        members = members.select("key", "size", F.col("p.path").alias("path"))
+        shared = write_job_table(spark, members.groupBy("path").agg(
+            F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
+            .where((F.col("n") > 2) | (F.col("n") == 2) & (F.col("low") >= similarity * F.col("high")))
+            .select("path", "n"), "shared_paths")
+        large = shared.where(F.col("n") > SPLIT_ABOVE).select(F.col("path").alias("up"))
+        small = shared if level == DEPTH - 1 else shared.where(F.col("n") <= SPLIT_ABOVE)
+        parts.append(members.join(small, "path").select("path", "n", "key"))
+    found = write_job_table(spark, parts[0].union(parts[1]).union(parts[2]), "bucket_members")
+    kept = (found.groupBy("path", "n").agg(F.bit_xor(F.xxhash64("key")).alias("a"),
+                                           F.bit_xor(F.xxhash64("key", F.lit(1))).alias("b"))
+            .groupBy("n", "a", "b").agg(F.min("path").alias("path")))
+    return write_job_table(spark, found.join(kept.select("path"), "path").select(
+        "path", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), "key"), "buckets")
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -171,45 +201,38 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _compare(similarity: float):
-    """Links within one block pair of a bucket, counted where two documents first meet."""
+    """Links within one pair of blocks, each counted in the first bucket where its documents meet."""
     def compare(group: pa.Table) -> pa.Table:
-        rows = group.to_pydict()
-        sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+        keys, rows = np.unique(group.column("key").to_numpy(), return_index=True)
+        rows = group.take(pa.array(rows)).to_pydict()
+        sets = [np.frombuffer(s, np.uint32) for s in rows["shingles"]]
         sizes = np.array([len(s) for s in sets], np.float32)
         common = _common(sets)
         linked = common >= similarity * (sizes[:, None] + sizes[None, :] - common) - 1e-3
         np.fill_diagonal(linked, False)
-        block, pair = np.array(rows["block"]), (rows["i"][0], rows["j"][0])
-        if pair[0] != pair[1]:
+        if rows["i"][0] != rows["j"][0]:
+            block = np.array(rows["block"])
             linked &= block[:, None] != block[None, :]
-        # The smallest linked neighbour of each document joins its group.
-        names = rows["print"]
-        order = np.argsort(np.array([int.from_bytes(p, "big") >> 64 for p in names], np.uint64))
-        first = order[np.argmax(linked[:, order], axis=1)]
+        joined = _spanning(linked)
         here, met = rows["path"][0], {}
         for row, paths in enumerate(rows["paths"]):
             for path in paths:
                 if path < here:
                     met.setdefault(path, []).append(row)
-        counted = linked.copy()
         for members in met.values():
-            counted[np.ix_(members, members)] = False
-        links = counted @ np.array(rows["copies"], np.int64)
-        found = np.flatnonzero(linked.any(axis=1))
-        # All links count for the groups, so that none depends on where it was counted.
-        keep = [(names[a], names[b]) for a, b in _spanning(linked, found, first)]
-        n = len(found)
+            linked[np.ix_(members, members)] = False
+        links = linked @ np.array(rows["copies"], np.int64)
         return pa.table({
-            "print": pa.array([names[i] for i in found] + [a for a, _ in keep], pa.binary()),
-            "other": pa.array([None] * n + [b for _, b in keep], pa.binary()),
-            "links": pa.array([int(links[i]) for i in found] + [0] * len(keep), pa.int64())})
+            "key": pa.array([*keys.tolist(), *(int(keys[a]) for a, _ in joined)], pa.int64()),
+            "other": pa.array([None] * len(keys) + [int(keys[b]) for _, b in joined], pa.int64()),
+            "links": pa.array([*links.tolist(), *[0] * len(joined)], pa.int64())})
 
     return compare
 
 
-def _spanning(linked: np.ndarray, found: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
+def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     """Pairs that connect what the links connect, at most one for each document."""
-    waiting, out = set(found.tolist()), []
+    waiting, out = set(np.flatnonzero(linked.any(axis=1)).tolist()), []
     while waiting:
         start = waiting.pop()
         reached = [start]
@@ -233,37 +256,42 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long"), "text")
-    path = "array<struct<up:long,path:long>>"
+    levels = [f"{kind}{i}" for i in range(DEPTH) for kind in ("path", "up")]
+    types = ", ".join(f"path{i} array<long>, up{i} array<int>" for i in range(DEPTH))
     drawn = write_job_table(spark, texts.mapInArrow(
         _draw(similarity, runs_needed(similarity, recall)),
-        "doc_id long, print binary, " + ", ".join(f"level{i} {path}" for i in range(DEPTH))), "drawn")
-    levels = [f"level{i}" for i in range(DEPTH)]
-    distinct = write_job_table(spark, drawn.where("print is not null").groupBy("print").agg(
+        f"doc_id long, print binary, size long, {types}"), "drawn")
+    distinct = write_job_table(spark, drawn.where("print is not null").groupBy("print", "size").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
-        *(F.first(c).alias(c) for c in levels)), "distinct_sets")
-
-    members = _buckets(distinct)
-    per_set = members.groupBy("print").agg(F.collect_set("path").alias("paths"))
-    wanted = write_job_table(spark, per_set.join(distinct.select("print", "first_id", "copies"), "print"), "wanted")
-    sets = texts.join(wanted.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").mapInArrow(
-        _sets, "print binary, shingles binary").dropDuplicates(["print"])
-    held = sets.join(wanted.select("print", "copies", "paths"), "print")
-    blocks = (members.withColumn("block", F.expr("cast(pmod(xxhash64(print), blocks) as int)"))
-              .withColumn("against", F.explode(F.expr("sequence(0, blocks - 1)")))
-              .select("path", "print", "block", F.least("block", "against").alias("i"),
-                      F.greatest("block", "against").alias("j")))
-    found = write_job_table(spark, held.join(blocks, "print").groupBy("path", "i", "j").applyInArrow(
-        _compare(similarity), "print binary, other binary, links long"), "found_links")
-
-    roots = connected_groups(found.where("other is not null").select(F.col("print").alias("key"), "other"))
-    links = found.groupBy("print").agg(F.sum("links").alias("links"))
-    named = (distinct.select("print", "first_id", "copies").join(links, "print", "left")
-             .join(roots.withColumnRenamed("key", "print"), "print", "left")
-             .withColumn("root", F.coalesce("root", "print")))
+        *(F.first(c).alias(c) for c in levels))
+        .withColumn("key", F.monotonically_increasing_id()), "distinct_sets")
+
+    # Each member of a bucket meets every block of it, its own among them.
+    met = (_buckets(distinct, similarity)
+           .withColumn("block", F.expr("cast(pmod(xxhash64(key), blocks) as int)"))
+           .withColumn("against", F.explode(F.expr("sequence(0, blocks - 1)")))
+           .select("key", F.struct("path", "block", F.least("block", "against").alias("i"),
+                                   F.greatest("block", "against").alias("j")).alias("bucket")))
+    wanted = (met.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
+              .join(distinct.select("key", "print", "copies", F.col("first_id").alias("doc_id")), "key"))
+    bucket = "array<struct<path:long,block:int,i:int,j:int>>"
+    sets = texts.join(wanted, "doc_id").select("key", "copies", "print", "buckets", "text").mapInArrow(
+        _sets, f"key long, copies long, buckets {bucket}, shingles binary")
+    compared = (sets.withColumn("paths", F.array_distinct("buckets.path"))
+                .select("key", "copies", "shingles", "paths", F.inline("buckets"))
+                .groupBy("path", "i", "j").applyInArrow(_compare(similarity), "key long, other long, links long"))
+    found = write_job_table(spark, compared.where("links > 0 or other is not null"), "found_links")
+
+    roots = connected_groups(found.where("other is not null").select("key", "other"))
+    links = found.groupBy("key").agg(F.sum("links").alias("links"))
+    named = (distinct.select("key", "print", "first_id", "copies").join(links, "key", "left")
+             .join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
     classes = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    found_classes = named.join(classes, "root").select("print", "class_id", "copies", "links")
+    # Only sets with copies or links differ from what a document alone would get.
+    told = named.join(classes, "root").where("copies > 1 or links is not null").select(
+        "print", "class_id", "copies", "links")
     alone = F.coalesce("copies", F.lit(1)) - 1
-    return drawn.select("doc_id", "print").join(found_classes, "print", "left").select(
+    return drawn.select("doc_id", "print").join(told, "print", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + alone).alias("n_links"), alone.alias("n_copies"))
 

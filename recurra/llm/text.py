@@ -17,9 +17,14 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def blank_apart(utf8: bytes) -> bytes:
+    """The text in lower case with every byte that belongs to no word turned into a blank."""
+    return utf8.translate(_WORD_BYTES)
+
+
 def words(utf8: bytes | None) -> list[bytes]:
     """Lower-cased words (runs of digits, letters and non-ASCII characters); null has none."""
-    return utf8.translate(_WORD_BYTES).split() if utf8 else []
+    return blank_apart(utf8).split() if utf8 else []
 
 
 def utf8_values(batch: pa.RecordBatch, column: str) -> list[bytes | None]:
