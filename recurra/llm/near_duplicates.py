@@ -213,7 +213,6 @@ def _compare(similarity: float):
         if rows["i"][0] != rows["j"][0]:
             block = np.array(rows["block"])
             linked &= block[:, None] != block[None, :]
-        joined = _spanning(linked)
         here, met = rows["path"][0], {}
         for row, paths in enumerate(rows["paths"]):
             for path in paths:
@@ -222,16 +221,18 @@ def _compare(similarity: float):
         for members in met.values():
             linked[np.ix_(members, members)] = False
         links = linked @ np.array(rows["copies"], np.int64)
+        joined = dict(_spanning(linked))
+        found = np.flatnonzero(links)
         return pa.table({
-            "key": pa.array([*keys.tolist(), *(int(keys[a]) for a, _ in joined)], pa.int64()),
-            "other": pa.array([None] * len(keys) + [int(keys[b]) for _, b in joined], pa.int64()),
-            "links": pa.array([*links.tolist(), *[0] * len(joined)], pa.int64())})
+            "key": pa.array(keys[found], pa.int64()),
+            "other": pa.array([int(keys[joined[i]]) if i in joined else None for i in found.tolist()], pa.int64()),
+            "links": pa.array(links[found], pa.int64())})
 
     return compare
 
 
 def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
-    """Pairs that connect what the links connect, at most one for each document."""
+    """Pairs that connect what the links connect, each document first in one of them at most."""
     waiting, out = set(np.flatnonzero(linked.any(axis=1)).tolist()), []
     while waiting:
         start = waiting.pop()
@@ -240,7 +241,7 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
             new = waiting.intersection(np.flatnonzero(linked[reached.pop()]).tolist())
             waiting -= new
             reached += new
-            out += [(start, other) for other in new]
+            out += [(other, start) for other in new]
     return out
 
 
@@ -280,7 +281,7 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
     compared = (sets.withColumn("paths", F.array_distinct("buckets.path"))
                 .select("key", "copies", "shingles", "paths", F.inline("buckets"))
                 .groupBy("path", "i", "j").applyInArrow(_compare(similarity), "key long, other long, links long"))
-    found = write_job_table(spark, compared.where("links > 0 or other is not null"), "found_links")
+    found = write_job_table(spark, compared, "found_links")
 
     roots = connected_groups(found.where("other is not null").select("key", "other"))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
