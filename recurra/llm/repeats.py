@@ -2,7 +2,7 @@
 
 All positions of a corpus are too many to sort, so equal strings are found by ranks that
 double in length, and a position leaves as soon as its rank is settled.  The first rank of
-a position is that of the rarest-hashed 16-byte block inside its 50-byte string; equal
+a position is that of the rarest-hashed 24-byte block inside its 50-byte string; equal
 strings hold equal blocks, so positions whose block no other document has are unique and
 leave.  Neighbouring positions that share a block form a run, ranked next by the whole of
 its text: where an earlier document has the same run, the run is settled.  Only the edges
@@ -23,11 +23,13 @@ from recurra.llm.text import table, utf8_values
 from recurra.sources.sinks import write_job_table
 
 LENGTH = 50
-BLOCK = 16
+BLOCK = 24
 # Bytes of text hashed at once, and bytes of corpus for each bucket of ranks.
 PIECE = 1 << 20
 BYTES_PER_BUCKET = 64 << 20
 LEAST_BUCKETS = 256
+# Documents whose ranks are held at once.
+ROWS_AT_ONCE = 4096
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
@@ -90,6 +92,17 @@ def _unpacked(parts: list[bytes], kind: type) -> np.ndarray:
         np.frombuffer(np.frombuffer(p, np.uint8).reshape(size, -1).T.tobytes(), kind) for p in parts])
 
 
+def _earlier(whole: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each entry whether a smaller document has the same text."""
+    order = np.argsort(doc, kind="stable") if np.any(doc[1:] < doc[:-1]) else np.arange(len(doc))
+    order = order[np.argsort(whole[order], kind="stable")]
+    w, d = whole[order], doc[order]
+    first = np.maximum.accumulate(np.where(np.concatenate(([True], w[1:] != w[:-1])), np.arange(len(d)), 0))
+    seen = np.empty(len(d), bool)
+    seen[order] = d[first] < d
+    return seen
+
+
 def _seen_before(block: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each entry whether a smaller document has the same text, and whether its block needs more.
 
@@ -122,7 +135,7 @@ def _dealt(entries: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatc
     passes through.
     """
     block, whole, doc, place = map(np.concatenate, zip(*entries))
-    seen, _ = _seen_before(block, whole, doc)
+    seen = _earlier(whole ^ block, doc) if len(doc) else np.empty(0, bool)
     bucket = np.where(seen, doc.view(np.uint64) + place.astype(np.uint64), block) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[order])) + 1
@@ -132,7 +145,7 @@ def _dealt(entries: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatc
         new = part[~seen[part]]
         rows["bucket"].append(int(bucket[part[0]]))
         rows["block"].append(_packed((block[new] // np.uint64(buckets)).astype(np.uint32)))
-        rows["whole"].append(whole[new].tobytes())
+        rows["whole"].append(_packed(whole[new]))
         rows["doc"].append(_packed(doc[new]))
         rows["place"].append(_packed(place[new]))
         rows["done_doc"].append(_packed(doc[old]))
@@ -145,7 +158,7 @@ def _settle(group: pa.Table) -> pa.Table:
     """Places per document that an earlier one has (even numbers) or that need more (odd ones)."""
     column = lambda name: group.column(name).to_pylist()
     block, doc = _unpacked(column("block"), np.uint32), _unpacked(column("doc"), np.int64)
-    whole = np.frombuffer(b"".join(column("whole")), np.uint64)
+    whole = _unpacked(column("whole"), np.uint64)
     place = _unpacked(column("place"), np.uint32).astype(np.uint64) * np.uint64(2)
     seen, more = _seen_before(block, whole, doc)
     doc = np.concatenate([doc[seen], doc[more], _unpacked(column("done_doc"), np.int64)])
@@ -164,17 +177,24 @@ def _settled(entries: DataFrame) -> DataFrame:
             .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
 
 
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def _data(text: bytes | None) -> np.ndarray:
     return np.frombuffer(text or b"", np.uint8)
 
 
 def _rank_runs(buckets: int):
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             entries = []
             for doc, text in zip(batch.column("doc_id").to_pylist(), utf8_values(batch, "text")):
                 _, _, block, whole = runs(_data(text))
-                entries.append((block, whole, np.full(len(block), doc, np.int64),
+                # 40 bits tell apart the few texts around one block.
+                entries.append((block, whole >> np.uint64(24), np.full(len(block), doc, np.int64),
                                 np.arange(len(block), dtype=np.uint32)))
             if any(len(e[0]) for e in entries):
                 yield _dealt(entries, buckets)
@@ -184,63 +204,51 @@ def _rank_runs(buckets: int):
 
 def _rank_positions(buckets: int):
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _parts(batches):
             entries = []
             columns = (batch.column("doc_id").to_pylist(), utf8_values(batch, "text"),
-                       batch.column("open").to_pylist())
-            for doc, text, marks in zip(*columns):
-                marked = np.frombuffer(marks, np.uint32)
-                for at, piece in pieces(_data(text)):
-                    here = marked[(marked >= at) & (marked < at + PIECE)].astype(np.int64) - at
-                    whole = piece.hashes(here, here + LENGTH)
-                    entries.append((whole, whole, np.full(len(here), doc, np.int64), (here + at).astype(np.uint32)))
+                       batch.column("places").to_pylist())
+            for doc, text, places in zip(*columns):
+                data = _data(text)
+                marked = _marked(data, places, 1)
+                for at, piece in pieces(data):
+                    here = marked[(marked >= at) & (marked < at + PIECE)] - at
+                    rank50 = piece.hashes(here, here + LENGTH)
+                    # The bucket, the block's 32 bits and these 24 make up the whole hash.
+                    entries.append((rank50, rank50 >> np.uint64(40), np.full(len(here), doc, np.int64),
+                                    (here + at).astype(np.uint32)))
             if any(len(e[0]) for e in entries):
                 yield _dealt(entries, buckets)
 
     return rank
 
 
-def _positions(firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.empty(0, np.uint32), *(np.arange(a, b, dtype=np.uint32) for a, b in zip(firsts, ends))])
-
-
-def _mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Settled and open positions of each text; the text stays only where there are any."""
-    for batch in batches:
-        rows = []
-        for text, places in zip(utf8_values(batch, "text"), batch.column("places").to_pylist()):
-            if not places:
-                rows.append((len(text or b""), hashlib.sha256(text or b"").hexdigest(), None, None, None))
-                continue
-            firsts, ends, _, _ = runs(_data(text))
-            found = np.frombuffer(b"".join(places), np.uint64)
-            settled, more = (found[found % np.uint64(2) == odd] // np.uint64(2) for odd in (0, 1))
-            rows.append((len(text), None, text, _positions(firsts[settled], ends[settled]).tobytes(),
-                         _positions(firsts[more], ends[more]).tobytes()))
-        types = [pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.binary()]
-        columns = list(zip(*rows)) or [()] * len(types)
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns, types)],
-                                         names=["doc_id", "n_bytes", "kept_sha256", "text", "settled", "open"])
+def _marked(data: np.ndarray, places: list[bytes] | None, odd: int) -> np.ndarray:
+    """Positions in the runs that are settled (even places) or need more (odd ones)."""
+    found = np.frombuffer(b"".join(places or []), np.uint64)
+    found = found[found % np.uint64(2) == odd] // np.uint64(2)
+    if not len(found):
+        return np.empty(0, np.int64)
+    firsts, ends, _, _ = runs(data)
+    return np.concatenate([np.arange(a, b) for a, b in zip(firsts[found], ends[found])])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Remove every byte that a settled position covers."""
     for batch in batches:
         rows = []
-        columns = (batch.column(c).to_pylist() for c in ("n_bytes", "kept_sha256", "text", "settled", "places"))
-        for size, digest, text, settled, places in zip(*columns):
-            if text is None:
-                rows.append((size, 0, 0, digest))
-                continue
+        columns = (batch.column("runs").to_pylist(), batch.column("positions").to_pylist())
+        for text, in_runs, alone in zip(utf8_values(batch, "text"), *columns):
+            data = _data(text)
+            size = len(data)
+            found = np.frombuffer(b"".join(alone or []), np.uint64) // np.uint64(2)
+            positions = np.unique(np.concatenate([_marked(data, in_runs, 0), found.astype(np.int64)]))
             edges = np.zeros(size + 1, np.int32)
-            found = np.frombuffer(b"".join(places or []), np.uint64) // np.uint64(2)
-            positions = np.unique(np.concatenate([np.frombuffer(settled, np.uint32).astype(np.int64),
-                                                  found.astype(np.int64)]))
             edges[positions] += 1
             edges[positions + LENGTH] -= 1
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(np.count_nonzero(gone[1:] & ~gone[:-1]) + (size > 0 and gone[0]))
-            rows.append((size, int(gone.sum()), spans, hashlib.sha256(_data(text)[~gone].tobytes()).hexdigest()))
+            rows.append((size, int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()))
         types = [pa.int64(), pa.int64(), pa.int64(), pa.string()]
         yield pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), *map(pa.array, list(zip(*rows)) or [()] * 4, types)],
@@ -258,12 +266,13 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").cast("long"), "text")
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(LEAST_BUCKETS, size // BYTES_PER_BUCKET)
-    places = _settled(texts.where("doc_id is not null").mapInArrow(_rank_runs(buckets), _ENTRIES))
-    marked = write_job_table(spark, texts.join(places, "doc_id", "left").mapInArrow(
-        _mark, "doc_id long, n_bytes long, kept_sha256 string, text binary, settled binary, open binary"), "marked")
-    more = _settled(marked.where("octet_length(open) > 0").select("doc_id", "text", "open")
-                    .mapInArrow(_rank_positions(buckets), _ENTRIES))
-    return marked.drop("open").join(more, "doc_id", "left").mapInArrow(
+    in_runs = write_job_table(spark, _settled(
+        texts.where("doc_id is not null").mapInArrow(_rank_runs(buckets), _ENTRIES)), "settled_runs")
+    alone = write_job_table(spark, _settled(
+        texts.join(in_runs, "doc_id").mapInArrow(_rank_positions(buckets), _ENTRIES)), "settled_positions")
+    found = (in_runs.withColumnRenamed("places", "runs")
+             .join(alone.withColumnRenamed("places", "positions"), "doc_id", "left"))
+    return texts.join(found, "doc_id", "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
