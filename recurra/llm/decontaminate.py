@@ -154,6 +154,12 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
                     (F.col("n_hit") > 0).alias("contaminated")))
 
 
+def keep_clean_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """The documents without any test passage, with their columns as they were."""
+    hit = contamination(documents.where("doc_id is not null"), benchmark, window).where("contaminated")
+    return documents.join(hit.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contamination of all documents by all benchmark items."""
     return contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

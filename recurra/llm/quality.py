@@ -169,8 +169,11 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents that pass, with their columns as they were."""
-    columns = documents.columns
-    measured = measure(documents.select("lang", "source", "text")).drop("text")
-    limits = fit_groups(spark, write_job_table(spark, measured, "measured"))
-    return judge(measure(documents), limits).where("kept").select(*columns)
+    """The documents that pass, with their columns as they were.
+
+    Documents are rejected by id: one without an id stays, and equal ids share their fate.
+    """
+    measured = write_job_table(spark, measure(
+        documents.select("doc_id", "lang", "source", "text")).drop("text"), "measured")
+    rejected = judge(measured, fit_groups(spark, measured)).where("not kept").select("doc_id").distinct()
+    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
