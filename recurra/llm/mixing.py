@@ -101,7 +101,8 @@ def fit_rates(members: DataFrame, targets: dict[str, float], anchor: str = ANCHO
         if held is None:
             held = reached
             whole = held[domains.index(anchor)] / targets[anchor]
-            wanted = [whole * share for share in targets.values()]
+            # No more than its documents can give when each is read most often.
+            wanted = [min(whole * share, MOST * h) for share, h in zip(targets.values(), held)]
         if max(abs(r - w) for r, w in zip(reached, wanted)) <= TOLERANCE * max(whole, 1.0):
             break
         slope = reduce(Column.__add__, (p * float((r - w) / max(h, 1.0))
