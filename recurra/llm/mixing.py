@@ -31,6 +31,8 @@ SAMPLE = 4000
 FEATURES = 16384
 # Occurrences that a word needs before it sways the odds much.
 CAUTION = 10.0
+# Labelled documents without which a domain can't be told apart; it then gets no odds.
+LEAST_LABELLED = 20
 
 STEPS = 60
 STEPS_PER_TABLE = 5
@@ -67,8 +69,8 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str])
     total = max(1, sum(everywhere))
     weights = [[math.log((n + CAUTION) / (words[d] * every / total + CAUTION))
                 for n, every in zip(counts[d], everywhere)] for d in domains]
-    seen = sum(sizes.get(d, 0) for d in domains)
-    return [math.log((sizes.get(d, 0) + 1) / (seen + len(domains))) for d in domains], weights
+    told = {d: sizes.get(d, 0) for d in domains if sizes.get(d, 0) >= LEAST_LABELLED} or dict.fromkeys(domains, 1)
+    return [math.log(told[d] / sum(told.values())) if d in told else -1e9 for d in domains], weights
 
 
 def with_membership(documents: DataFrame, priors: list[float], weights: list[list[float]]) -> DataFrame:
