@@ -31,6 +31,8 @@ SAMPLE = 4000
 FEATURES = 16384
 # Occurrences that a word needs before it sways the odds much.
 CAUTION = 10.0
+# Standard deviations by which a word's count must differ to count at all.
+SURE = 4.0
 # Labelled documents without which a domain can't be told apart; it then gets no odds.
 LEAST_LABELLED = 20
 
@@ -63,12 +65,15 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str])
     for row in counted.collect():
         if row.domain in counts:
             counts[row.domain][row.place] = row["count"]
-    sizes = {row.domain: row["count"] for row in drawn.groupBy("domain").count().collect()}
+    sizes = {row.domain: row["count"] for row in sample.groupBy("domain").count().collect()}
     words = {d: sum(counts[d]) for d in domains}
     everywhere = [sum(found) for found in zip(*counts.values())]
     total = max(1, sum(everywhere))
-    weights = [[math.log((n + CAUTION) / (words[d] * every / total + CAUTION))
-                for n, every in zip(counts[d], everywhere)] for d in domains]
+    weights = []
+    for d in domains:
+        expected = [words[d] * every / total for every in everywhere]
+        weights.append([math.log((n + CAUTION) / (e + CAUTION)) if abs(n - e) > SURE * math.sqrt(e + 1) else 0.0
+                        for n, e in zip(counts[d], expected)])
     told = {d: sizes.get(d, 0) for d in domains if sizes.get(d, 0) >= LEAST_LABELLED} or dict.fromkeys(domains, 1)
     return [math.log(told[d] / sum(told.values())) if d in told else -1e9 for d in domains], weights
 
