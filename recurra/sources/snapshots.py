@@ -33,8 +33,12 @@ def latest_snapshot(df: DataFrame, version: str = "ver_date", grain: str = "time
     ``grain='timestamp'`` keeps the single newest load; ``grain='date'`` keeps all
     loads stamped on the newest day (daily feeds re-deliver in several parts).
     """
-    v = F.col(version) if grain == "timestamp" else F.to_date(F.col(version))
-    return df.where(v == newest_stamp(df, version, grain))
+    if grain == "timestamp":
+        return df.where(F.col(version) == newest_stamp(df, version, grain))
+    # The bare column is compared with the start of the newest day, so that the condition
+    # reaches the Parquet scan and older loads are skipped.
+    kind = df.schema[version].dataType.simpleString()
+    return df.where(F.col(version) >= df.select(F.max(F.to_date(version)).cast(kind)).scalar())
 
 
 def union_snapshots(*parts: DataFrame) -> DataFrame:
