@@ -23,6 +23,8 @@ def rebuild_table(df: DataFrame, path: str, schema: T.StructType | None = None,
     With ``schema`` the output is conformed by name (``DataFrame.to``): columns
     are reordered and cast, and a missing or extra column fails the job.
     """
+    if schema is not None and sorted(df.columns) != sorted(schema.names):
+        raise ValueError(f"columns {df.columns} do not match the table's {schema.names}")
     out = df.to(schema) if schema is not None else df
     w = out.write.mode("overwrite")
     if partition_by:

@@ -7,9 +7,10 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from recurra.sources.sinks import write_clustered
+from recurra.sources.sinks import rebuild_table, write_clustered
 
 
 def test_clustered_files_cover_disjoint_sorted_ranges(spark):
@@ -28,3 +29,13 @@ def test_clustered_files_cover_disjoint_sorted_ranges(spark):
     ranges.sort()
     assert len(ranges) == 4
     assert all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_declared_schema_refuses_missing_and_extra_columns(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="recurra-sinks-"), "t")
+    df = spark.range(3).withColumn("x", F.lit(1))
+    declared = df.select("x", "id").schema
+    assert rebuild_table(df, path, declared).columns == ["x", "id"]
+    for wrong in (df.drop("x"), df.withColumn("y", F.lit(2))):
+        with pytest.raises(ValueError):
+            rebuild_table(wrong, path, declared)
