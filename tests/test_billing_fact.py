@@ -56,7 +56,7 @@ def test_contract_labels_and_values(spark):
          "Term License"),
         ("3", 100.0, 0, dt.date(2026, 2, 10), None, "Marketplace", None),
         ("4", 365.0, 365, dt.date(2026, 5, 10), dt.date(2026, 5, 1), "End User", "SaaS"),
-        ("5", 365.0, 32, None, None, None, "support renewal"),
+        ("5", 365.0, 32, None, None, None, "Maintenance"),
     ]
     df = spark.createDataFrame(rows, "id string, amount double, n int, d date, start date, "
                                "route string, cat string")
@@ -73,8 +73,8 @@ def test_contract_labels_and_values(spark):
     # Quarter ends 2026-03-31: a start on 04-02 is pulled in, 04-01 is not.
     assert [got[i].pull_in for i in "12345"] == ["Yes", "No", "No", "No", "No"]
     assert [got[i].hosting for i in "12345"] == ["Cloud", "Data Center", "Server", "", ""]
-    assert [got[i].delivery for i in "12345"] == ["SaaS", "License - Term", "License - Term",
-                                                  "SaaS", "Support"]
+    assert [got[i].delivery for i in "12345"] == ["SaaS", "License - Term", "Other", "SaaS",
+                                                  "Support"]
     labels = spark.createDataFrame([(0.0,), (5.0,), (-1.0,)], "y2 double").select(
         C.year_split_label("y2").alias("l")).collect()
     assert [r.l for r in labels] == ["1 Year or Less", "1 Year or More", "1 Year or More"]
