@@ -36,7 +36,7 @@ from recurra.sources.tables import load_table
 
 # Summed at the billing grain.
 FACT_MEASURES = ["amount_usd", "acv", "my", "annualized", "monthly_arr", "year1", "year2",
-                 "beyond2", "overage_value", "acv_local", "annualized_local", "deal_count"]
+                 "beyond2", "overage_value", "acv_local", "annualized_local"]
 # Carried with max so that they do not split the grain.
 FACT_CARRIED = ["transaction_id"]
 # The billing grain.  Currency is part of it, so local-currency values are summed
@@ -105,10 +105,26 @@ def _labels(df: DataFrame) -> DataFrame:
         "stream_reporting": K.reporting_stream(stream),
         "pull_status": F.when(renewal, status),
         "pull_band": F.when(renewal, band),
-        "deal_count": C.deal_count("amount_usd"),
     })
 
 
+def with_order_labels(df: DataFrame, order_type: str, crm_type: Column, category: Column
+                      ) -> DataFrame:
+    """Final order type, new or expansion, and billing category of ledger lines and
+    acquired-company rows alike."""
+    df = df.withColumn("order_type_final", order_type_final(F.col(order_type), crm_type))
+    final = F.col("order_type_final")
+    return df.withColumns({
+        "new_expansion": new_expansion(final, crm_type, F.col(order_type)),
+        "billing_category": billing_category(F.col("direct_ecomm_flag"), category, final)})
+
+
+def salesperson_location(*known: Column) -> Column:
+    """The first known location; Direct lines without one are unassigned."""
+    default = F.when(F.col("direct_ecomm_flag") == "Direct", DIRECT_DEFAULT_LOCATION)
+    return F.coalesce(*known, default, F.lit(""))
+
+
 def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Typed ledger lines with every billing label and measure, one row per line."""
     lines = K.with_channel(typed_lines(spark, root))
@@ -117,17 +133,13 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
     # Both per-invoice joins run on the same key: the lines are shuffled once.
     with_crm = join_crm(lines, crm_invoice_lookup(spark, root))
     lines = attach_invoice_tiers(with_crm, totals_of=lines).drop(INVOICE_KEY)
-    final = order_type_final(F.col("ordertype1"), F.col("crm_type"))
-    direct = F.col("direct_ecomm_flag") == "Direct"
     lines = lines.withColumns({
         "source": F.lit("As Reported"),
         "stream_revenue": K.revenue_stream("incomeaccountname"),
         "recurring_status": recurring_status(F.col("itemcategory1")),
-        "order_type_final": final,
         "close_date": C.effective_close_date("date", "crm_closedate", is_direct_line()),
-        "salesperson_location": F.coalesce(
-            "crm_location", blank_to_null("salesperson_location"),
-            F.when(direct, F.lit(DIRECT_DEFAULT_LOCATION)), F.lit("")),
+        "salesperson_location": salesperson_location(
+            F.col("crm_location"), blank_to_null("salesperson_location")),
         "segment": F.when(F.col("direct_ecomm_flag") == "Ecomm", ECOMM_SEGMENT)
         .otherwise(F.coalesce("crm_segment", F.lit(DEFAULT_SEGMENT))),
         "invoice_tier": F.col("tier"),
@@ -139,14 +151,8 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
                                               F.lit(False))),
         "annualized_local": annualize(-F.col("amountforeigncurrency"), "contract_length"),
     })
-    lines = lines.withColumns({
-        "new_expansion": new_expansion(F.col("order_type_final"), F.col("crm_type"),
-                                       F.col("ordertype1")),
-        "billing_category": billing_category(F.col("direct_ecomm_flag"),
-                                             F.col("customercategory"),
-                                             F.col("order_type_final")),
-    })
-    return _labels(lines)
+    return _labels(with_order_labels(lines, "ordertype1", F.col("crm_type"),
+                                     F.col("customercategory")))
 
 
 def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
@@ -161,9 +167,7 @@ def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Da
         F.col("contract_start_date").alias("contract_start"),
         F.col("contract_end_date").alias("contract_end"), "amount_usd",
         F.col("stream").alias("stream_revenue"), F.col("itemcategory"),
-        F.col("order_type").alias("order_type_final"), "region", "naics_sector",
-        F.coalesce(blank_to_null("salesperson_location"), F.lit("")).alias(
-            "salesperson_location"),
+        "order_type", "region", "naics_sector", "salesperson_location",
         F.lit(None).cast("string").alias("_no_category"))
     pf = K.product_taxonomy(pf, load_table(spark, root, "product_lookup"))
     pf = C.billing_measures(pf, category="_no_category", as_of=as_of).drop("_no_category")
@@ -171,9 +175,7 @@ def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Da
         "source": F.lit("Proforma"),
         "invoice_tier": F.lit(None).cast("string"),
         "recurring_status": recurring_status(F.col("itemcategory")),
-        "new_expansion": F.col("order_type_final"),
-        "billing_category": billing_category(F.col("direct_ecomm_flag"), F.lit(None),
-                                             F.col("order_type_final")),
+        "salesperson_location": salesperson_location(blank_to_null("salesperson_location")),
         "segment": F.when(F.col("direct_ecomm_flag") == "Ecomm", ECOMM_SEGMENT)
         .otherwise(F.lit(DEFAULT_SEGMENT)),
         "crm_account_name": F.lit(None).cast("string"),
@@ -184,7 +186,8 @@ def proforma_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Da
         "acv_local": F.lit(None).cast("double"),
         "annualized_local": F.lit(None).cast("double"),
     })
-    return _labels(pf)
+    no_text = F.lit(None).cast("string")
+    return _labels(with_order_labels(pf, "order_type", no_text, no_text))
 
 
 def collapse_lines(lines: DataFrame, dims: list[str] = FACT_DIMENSIONS,
@@ -205,6 +208,7 @@ def billing_fact_frame(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_
     fact = collapse_lines(both)
     # Labels that follow from the grain or from the summed measures.
     fact = fact.withColumns({
+        "deal_count": C.deal_count("amount_usd"),
         "year_split": C.year_split_label("year2"),
         "pull_in_flag": C.pull_in_flag("date", "contract_start"),
     })

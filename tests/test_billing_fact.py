@@ -118,3 +118,29 @@ def test_fact_labels_on_odd_rows_match_a_direct_computation(spark, odd_root):
         if r.hosting:
             assert r.hosting in ("Cloud", "Data Center", "Server")
         assert r.year_split == ("1 Year or Less" if r.year2 == 0 else "1 Year or More")
+
+
+def test_acquired_rows_get_the_labels_of_ledger_lines(spark):
+    rows = [("1", "New", "Direct"), ("2", "Existing", "Direct"), ("3", "Renewal", "Direct"),
+            ("4", "Existing", "Ecomm"), ("5", "", "Direct"), ("6", None, "Direct")]
+    df = spark.createDataFrame(rows, "id string, order_type string, direct_ecomm_flag string")
+    nothing = F.lit(None).cast("string")
+    out = B.with_order_labels(df, "order_type", nothing, nothing).withColumn(
+        "location", B.salesperson_location(nothing))
+    got = {r.id: (r.order_type_final, r.new_expansion, r.billing_category, r.location)
+           for r in out.collect()}
+    assert got == {
+        "1": ("License", "New", "Direct License", "Unassigned"),
+        "2": ("License", "Expansion", "Direct License", "Unassigned"),
+        "3": ("Renewal", "Renewal", "Direct Renewal", "Unassigned"),
+        "4": ("License", "Expansion", "Self-Serve", ""),
+        "5": ("-", "", "Uncategorized", "Unassigned"),
+        "6": (None, None, "Uncategorized", "Unassigned")}
+
+
+def test_deals_are_counted_on_the_collapsed_amount(spark, small_root):
+    fact = B.billing_fact_frame(spark, small_root)
+    assert fact.where("line_count > 1").count() > 0
+    assert fact.where("deal_count <> sign(amount_usd)").isEmpty()
+    raw = fact.where("source = 'Proforma' and order_type_final in ('New', 'Existing')")
+    assert raw.isEmpty()
