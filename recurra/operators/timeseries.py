@@ -12,7 +12,8 @@ Two rewrites keep these jobs linear in the data:
   where either value is non-zero survive.
 
 Values are summed as exact integer micro-units (see ``to_units``) so that sums
-and zero tests do not depend on the order of addition.
+and zero tests do not depend on the order of addition.  The sums are decimals,
+since those of a large ledger do not fit a long.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 
 from recurra.functions.columns import ColumnOrName, col, month_end_from_index, month_index
 
+# Type of summed micro-units.
+UNIT_SUM = "decimal(38,0)"
+
 
 def expand_active_months(df: DataFrame, start: str, end: str, out: str = "month_end"
                          ) -> DataFrame:
@@ -54,11 +58,12 @@ def sparse_lag(series: DataFrame, keys: Sequence[str], period: str, value: str,
     """
     src = series if period_filter is None else series.where(period_filter)
     names = ["cur", *lags]
+    amount, zero = F.col(value).cast(UNIT_SUM), F.lit(0).cast(UNIT_SUM)
     entries = [F.struct(F.col(period).alias("_p"), *[
-        (F.col(value) if n == "cur" else F.lit(0).cast("long")).alias(n) for n in names])]
+        (amount if n == "cur" else zero).alias(n) for n in names])]
     for name, step in lags.items():
         entries.append(F.struct((F.col(period) + step).alias("_p"), *[
-            (F.col(value) if n == name else F.lit(0).cast("long")).alias(n) for n in names]))
+            (amount if n == name else zero).alias(n) for n in names]))
     exploded = src.select(*keys, F.explode(F.array(*entries)).alias("_e")).select(*keys, "_e.*")
     exploded = exploded.where(F.col("_p") <= col(last_period))
     agg = exploded.groupBy(*keys, "_p").agg(*[F.sum(n).alias(n) for n in names])
@@ -73,7 +78,8 @@ def month_series(df: DataFrame, keys: Sequence[str], units: str = "units",
     """Sum of ``units`` per key and month index, for rows with a month-end."""
     return (df.where(F.col(month_end).isNotNull())
             .groupBy(*keys, month_index(month_end).alias("m"))
-            .agg(F.coalesce(F.sum(units), F.lit(0).cast("long")).alias("units")))
+            .agg(F.coalesce(F.sum(F.col(units).cast(UNIT_SUM)), F.lit(0).cast(UNIT_SUM))
+                 .alias("units")))
 
 
 def month_bounds(series: DataFrame, period: str = "m") -> tuple[Column, Column]:

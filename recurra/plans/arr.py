@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.config import DEFAULT_AS_OF
-from recurra.functions.columns import (annualize, from_units, month_end_from_index, quarter_index,
-                                       to_units)
+from recurra.functions.columns import (annualize, from_units, month_end_from_index, month_index,
+                                       quarter_index, to_units)
 from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
 from recurra.operators.timeseries import (calendar, expand_active_months, is_quarter_end_month,
@@ -115,8 +115,8 @@ def arr_by_product_month(spark: SparkSession, root: str) -> DataFrame:
 
 def reporting_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Month-ends spanning the waterfall, with quarter numbers and quarter-end flags."""
-    g = month_series(waterfall_frame(spark, root), [])
-    cal = with_month_end(calendar(g))
+    months = waterfall_frame(spark, root).select(month_index("month_end").alias("m"))
+    cal = with_month_end(calendar(months))
     return cal.select("month_end", F.trunc("month_end", "month").alias("month_start"),
                       (F.year("month_end") * 10 + F.quarter("month_end")).alias("yearquarternum"),
                       is_quarter_end_month("m").alias("is_quarter_end"))
