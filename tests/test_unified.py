@@ -7,7 +7,10 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from recurra.operators import feeds as FD
+from recurra.operators import merge as M
 from recurra.plans import arr, feeds, unified
+from recurra.plans.lines import typed_lines
+from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
 AS_OF = dt.date(2026, 12, 15)
@@ -16,11 +19,11 @@ AS_OF = dt.date(2026, 12, 15)
 def test_each_feed_arrives_whole(spark, odd_root):
     u = unified.unified_metrics(spark, odd_root, AS_OF).cache()
     got = {r.source: (r.n, r.amt, r.acv) for r in u.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("amount_usd").alias("amt"),
+        F.sum("row_count").alias("n"), F.sum("amount_usd").alias("amt"),
         F.sum("acv").alias("acv")).collect()}
     crm = FD.crm_feed(load_table(spark, odd_root, "crm_bookings"), AS_OF)
     expect = {
-        "Actuals": feeds.actuals_feed(spark, odd_root, AS_OF),
+        "Actuals": feeds.closed_lines(typed_lines(spark, odd_root), AS_OF),
         "Marketplace": feeds.marketplace_feed(spark, odd_root, AS_OF),
         "Self-Serve": feeds.card_payments_feed(spark, odd_root, AS_OF),
         "Plan": feeds.plan_scenario_feed(spark, odd_root, AS_OF),
@@ -33,8 +36,20 @@ def test_each_feed_arrives_whole(spark, odd_root):
         assert abs(float(got[source][1] or 0) - float(amt or 0)) < 0.01, source
     arr_rows = arr.arr_metrics_feed(spark, odd_root, AS_OF)
     assert got["ARR"][0] == arr_rows.count()
-    assert abs(got["ARR"][2] - arr_rows.agg(F.sum("acv")).first()[0]) < 1e-3
+    assert abs(float(got["ARR"][2]) - arr_rows.agg(F.sum("acv")).first()[0]) < 1e-3
     assert u.where(F.col("source_group").isNull() | F.col("record_id").isNull()).isEmpty()
+    actuals = u.where("source = 'Actuals'")
+    assert {r[0] for r in actuals.select("channel").distinct().collect()} == {"Direct", "Ecomm"}
+    assert actuals.where("acv is null or my is null or acv + my <> amount_usd").isEmpty()
+
+
+def test_records_are_unique_and_merge_without_moving_when_nothing_changed(spark, small_root):
+    u = write_job_table(spark, unified.unified_metrics(spark, small_root, AS_OF), "unified")
+    M.require_unique_key(u)
+    fact = M.seed_fact(u, dt.datetime(2026, 12, 15, 0, 15))
+    again = unified.unified_metrics(spark, small_root, AS_OF)
+    merged = M.merge_snapshot(fact, again, dt.datetime(2026, 12, 15, 0, 45))
+    assert M.stamp_moves(fact, merged).isEmpty()
 
 
 def test_masked_parents(spark):
