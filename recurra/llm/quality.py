@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.text import table
+from recurra.llm.text import row_key, table, without_rows
 from recurra.sources.sinks import write_job_table
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -171,9 +171,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keep_good_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """The documents that pass, with their columns as they were.
 
-    Documents are rejected by id: one without an id stays, and equal ids share their fate.
+    Rows without an id are judged like all others; rows with equal id and text share their fate.
     """
     measured = write_job_table(spark, measure(
-        documents.select("doc_id", "lang", "source", "text")).drop("text"), "measured")
-    rejected = judge(measured, fit_groups(spark, measured)).where("not kept").select("doc_id").distinct()
-    return documents.join(rejected, "doc_id", "left_anti").select(*documents.columns)
+        documents.select("lang", "source", "text", row_key().alias("row"))).drop("text"), "measured")
+    return without_rows(documents, judge(measured, fit_groups(spark, measured)).where("not kept").select("row"))

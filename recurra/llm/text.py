@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII character, and
 # turns all other bytes into a blank, so that split() yields the words.
@@ -17,6 +18,16 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def row_key() -> Column:
+    """A hash that only rows with equal doc_id and text share, also where either is null."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), "text")
+
+
+def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row key isn't among the rejected ones (column row)."""
+    return documents.join(rejected, row_key() == rejected["row"], "left_anti")
+
+
 def blank_apart(utf8: bytes) -> bytes:
     """The text in lower case with every byte that belongs to no word turned into a blank."""
     return utf8.translate(_WORD_BYTES)
