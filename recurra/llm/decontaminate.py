@@ -80,20 +80,30 @@ def _passes(benchmark: DataFrame) -> Iterator[list[tuple[int | None, bytes]]]:
         yield group
 
 
+def _shared_passes(benchmark: DataFrame) -> list:
+    sc = benchmark.sparkSession.sparkContext
+    return [sc.broadcast(items) for items in _passes(benchmark)] or [sc.broadcast([])]
+
+
+def _searches(items: list[tuple[int | None, bytes]], size: int) -> tuple[list[BlockShiftSearch], dict]:
+    """A search for each length of pattern, and the test items that hold each pattern."""
+    owners: dict[tuple[bytes, ...], set] = defaultdict(set)
+    for item_id, text in items:
+        for pattern in item_windows(words(text), size):
+            owners[pattern].add(item_id)
+    by_length = defaultdict(list)
+    for pattern in owners:
+        by_length[len(pattern)].append(pattern)
+    return [BlockShiftSearch(patterns) for patterns in by_length.values()], owners
+
+
 def _scan(items, size: int, last: bool):
     """A function over batches that adds the passages of some test items to those found before.
 
     The last one returns the number of words in place of the text.
     """
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        owners: dict[tuple[bytes, ...], set] = defaultdict(set)
-        for item_id, text in items.value:
-            for pattern in item_windows(words(text), size):
-                owners[pattern].add(item_id)
-        by_length = defaultdict(list)
-        for pattern in owners:
-            by_length[len(pattern)].append(pattern)
-        searches = [BlockShiftSearch(patterns) for patterns in by_length.values()]
+        searches, owners = _searches(items.value, size)
         for batch in batches:
             spans, found, counts = [], [], []
             before = zip(batch.column("spans").to_pylist(), batch.column("items").to_pylist())
@@ -133,11 +143,10 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     Null texts have no words, and test items without words match nothing.  An item without
     an id still marks words but is not listed.  Repeated rows are searched one by one.
     """
-    sc = documents.sparkSession.sparkContext
     found = documents.select(F.col("doc_id").cast("long"), "text",
                              F.array().cast("array<struct<first:long,last:long>>").alias("spans"),
                              F.array().cast("array<long>").alias("items"))
-    passes = [sc.broadcast(items) for items in _passes(benchmark)] or [sc.broadcast([])]
+    passes = _shared_passes(benchmark)
     for items in passes[:-1]:
         found = found.mapInArrow(_scan(items, window, False), f"doc_id long, text string, {_FOUND}")
     return found.mapInArrow(_scan(passes[-1], window, True), f"doc_id long, n_words long, {_FOUND}")
@@ -154,10 +163,26 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window: int = WIND
                     (F.col("n_hit") > 0).alias("contaminated")))
 
 
+def _keep_clean(items, size: int):
+    """A function over batches that leaves out the rows with a passage of these test items."""
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searches, _ = _searches(items.value, size)
+        for batch in batches:
+            texts = map(words, utf8_values(batch, "text"))
+            yield batch.filter(pa.array([not any(True for s in searches for _ in s.search(text)) for text in texts],
+                                        pa.bool_()))
+
+    return keep
+
+
 def keep_clean_documents(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any test passage, with their columns as they were."""
-    hit = contamination(documents.where("doc_id is not null"), benchmark, window).where("contaminated")
-    return documents.join(hit.select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The documents without any test passage, with their columns as they were.
+
+    Each row is judged by its own text, with or without an id, in one pass and no shuffle.
+    """
+    for items in _shared_passes(benchmark):
+        documents = documents.mapInArrow(_keep_clean(items, window), documents.schema)
+    return documents
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
