@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.graph import connected_groups
-from recurra.llm.text import blank_apart, table, utf8_values
+from recurra.llm.text import blank_apart, row_key, table, utf8_values, without_rows
 from recurra.sources.sinks import write_job_table
 
 SHINGLE = 5
@@ -132,8 +132,8 @@ def _draw(similarity: float, runs: int):
                 continue
             sets = [shingle_set(text) for text in utf8_values(batch, "text")]
             levels = list(zip(*(chosen_paths(s, similarity, runs) for s in sets)))
-            columns = {"doc_id": batch.column("doc_id"), "print": pa.array(map(_print, sets), pa.binary()),
-                       "size": pa.array(map(len, sets), pa.int64())}
+            columns = {"doc_id": batch.column("doc_id"), "row": batch.column("row"),
+                       "print": pa.array(map(_print, sets), pa.binary()), "size": pa.array(map(len, sets), pa.int64())}
             for i, level in enumerate(levels):
                 columns[f"path{i}"] = _lists([paths for paths, _ in level], np.int64)
                 columns[f"up{i}"] = _lists([parents for _, parents in level], np.int32)
@@ -245,25 +245,21 @@ def _spanning(linked: np.ndarray) -> list[tuple[int, int]]:
     return out
 
 
-def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
-                          recall: float = RECALL) -> DataFrame:
-    """One row per document: doc_id, class_id, n_links and n_copies.
+def _classes(documents: DataFrame, similarity: float = SIMILARITY, recall: float = RECALL) -> DataFrame:
+    """Per document row its doc_id, row key, class_id, n_links, n_copies and first_row.
 
-    Two documents are linked if the Jaccard similarity of their shingle sets reaches the
-    threshold; n_links counts a document's links and n_copies those to equal sets.  Linked
-    documents share a class, named by its smallest doc_id.  A null text, or one without
-    words, is linked to nothing.  A repeated row is a copy; a null doc_id never names a
-    class that has another.
+    first_row is the key of the row that stands for the class: the one with the smallest id.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = documents.select(F.col("doc_id").cast("long"), row_key().alias("row"), "text")
     levels = [f"{kind}{i}" for i in range(DEPTH) for kind in ("path", "up")]
     types = ", ".join(f"path{i} array<long>, up{i} array<int>" for i in range(DEPTH))
     drawn = write_job_table(spark, texts.mapInArrow(
         _draw(similarity, runs_needed(similarity, recall)),
-        f"doc_id long, print binary, size long, {types}"), "drawn")
+        f"doc_id long, row long, print binary, size long, {types}"), "drawn")
     distinct = write_job_table(spark, drawn.where("print is not null").groupBy("print", "size").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"),
+        F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
+        F.count("*").alias("copies"),
         *(F.first(c).alias(c) for c in levels))
         .withColumn("key", F.monotonically_increasing_id()), "distinct_sets")
 
@@ -274,9 +270,9 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
            .select("key", F.struct("path", "block", F.least("block", "against").alias("i"),
                                    F.greatest("block", "against").alias("j")).alias("bucket")))
     wanted = (met.groupBy("key").agg(F.collect_list("bucket").alias("buckets"))
-              .join(distinct.select("key", "print", "copies", F.col("first_id").alias("doc_id")), "key"))
+              .join(distinct.select("key", "print", "copies", "first.row"), "key"))
     bucket = "array<struct<path:long,block:int,i:int,j:int>>"
-    sets = texts.join(wanted, "doc_id").select("key", "copies", "print", "buckets", "text").mapInArrow(
+    sets = texts.join(wanted, "row").select("key", "copies", "print", "buckets", "text").mapInArrow(
         _sets, f"key long, copies long, buckets {bucket}, shingles binary")
     compared = (sets.withColumn("paths", F.array_distinct("buckets.path"))
                 .select("key", "copies", "shingles", "paths", F.inline("buckets"))
@@ -285,16 +281,30 @@ def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
 
     roots = connected_groups(found.where("other is not null").select("key", "other"))
     links = found.groupBy("key").agg(F.sum("links").alias("links"))
-    named = (distinct.select("key", "print", "first_id", "copies").join(links, "key", "left")
+    named = (distinct.select("key", "print", "first", "copies").join(links, "key", "left")
              .join(roots, "key", "left").withColumn("root", F.coalesce("root", "key")))
-    classes = named.groupBy("root").agg(F.min("first_id").alias("class_id"))
+    classes = named.groupBy("root").agg(F.min("first").alias("of_class"))
     # Only sets with copies or links differ from what a document alone would get.
     told = named.join(classes, "root").where("copies > 1 or links is not null").select(
-        "print", "class_id", "copies", "links")
+        "print", "of_class", "copies", "links")
     alone = F.coalesce("copies", F.lit(1)) - 1
-    return drawn.select("doc_id", "print").join(told, "print", "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        (F.coalesce("links", F.lit(0)) + alone).alias("n_links"), alone.alias("n_copies"))
+    return drawn.select("doc_id", "row", "print").join(told, "print", "left").select(
+        "doc_id", "row", F.coalesce("of_class.doc_id", "doc_id").alias("class_id"),
+        (F.coalesce("links", F.lit(0)) + alone).alias("n_links"), alone.alias("n_copies"),
+        F.coalesce("of_class.row", "row").alias("first_row"))
+
+
+def group_near_duplicates(documents: DataFrame, similarity: float = SIMILARITY,
+                          recall: float = RECALL) -> DataFrame:
+    """One row per document: doc_id, class_id, n_links and n_copies.
+
+    Two documents are linked if the Jaccard similarity of their shingle sets reaches the
+    threshold; n_links counts a document's links and n_copies those to equal sets.  Linked
+    documents share a class, named by its smallest doc_id.  A null text, or one without
+    words, is linked to nothing.  A repeated row is a copy; a null doc_id never names a
+    class that has another.
+    """
+    return _classes(documents, similarity, recall).select("doc_id", "class_id", "n_links", "n_copies")
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -303,7 +313,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """The documents whose id names their class, with their columns as they were."""
-    classes = group_near_duplicates(documents)
-    return documents.join(classes.where("doc_id = class_id").select("doc_id"), "doc_id", "left_semi").select(
-        *documents.columns)
+    """One document of each class, with its columns as they were: the one with the smallest id.
+
+    Of repeated rows one stays as well.
+    """
+    copies = write_job_table(spark, _classes(documents).where("row <> first_row or n_copies > 0").select(
+        "row", (F.col("row") == F.col("first_row")).alias("stays")), "class_copies")
+    repeated = copies.where("stays").groupBy("row").count().where("count > 1").select("row")
+    others = without_rows(documents, copies.where("not stays").select("row").union(repeated))
+    return others.union(documents.join(repeated, row_key() == repeated["row"], "left_semi")
+                        .dropDuplicates(["doc_id", "text"]))
