@@ -3,8 +3,9 @@
 A document belongs to every domain to some degree: a naive Bayes classifier, learned from
 the labelled documents, gives the odds.  Each document then gets a rate, the times it is
 to be read, such that the expected tokens of all domains come closest to their targets in
-least squares.  Projected gradient steps find the rates: a step needs one sum per domain
-over all documents, and no rate falls below zero.  Everything here is a DataFrame
+least squares.  Projected gradient steps find the rates, and no rate falls below zero.
+Documents with nearly the same odds share a rate, so the corpus is summed up once, by cells
+of the odds, and the steps work on these exact sums.  Everything here is a DataFrame
 expression.
 """
 
@@ -16,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.text import table
+from recurra.llm.text import row_key, table, without_rows
 from recurra.sources.sinks import write_job_table
 
 # Share of the mixed tokens that each domain is to have.
@@ -24,21 +25,22 @@ TARGETS = {"clean": 0.9, "poor": 0.1, "toxic": 0.0}
 # The domain whose tokens are kept as they are; the others are mixed to it.
 ANCHOR = "clean"
 # Most often that a document is read.
-MOST = 4.0
+MOST = 2.0
 
 # Labelled documents, about, that the classifier learns from, and its hashed words.
 SAMPLE = 4000
-FEATURES = 16384
-# Occurrences that a word needs before it sways the odds much.
-CAUTION = 10.0
-# Standard deviations by which a word's count must differ to count at all.
+FEATURES = 65536
+# Standard deviations by which a word's weight is moved towards zero, where most end.
 SURE = 4.0
 # Labelled documents without which a domain can't be told apart; it then gets no odds.
 LEAST_LABELLED = 20
 
+# Cells that each domain's odds are cut into; documents in the same ones share a rate.
+CELLS = 50
 STEPS = 60
 STEPS_PER_TABLE = 5
-TOLERANCE = 0.001
+# Share of all tokens that a last step still moves.
+TOLERANCE = 0.0002
 
 _WORDS = r"""filter(split(regexp_replace(lower(coalesce(text, '')), '([!#*$%&|<>]+)', ' $1 '), '\\s+'), w -> w <> '')"""
 _PLACES = f"transform({_WORDS}, w -> cast(pmod(xxhash64(w), {FEATURES}) as int))"
@@ -51,43 +53,55 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
 
 
 def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[list[float], list[list[float]]]:
-    """Log prior of each domain and its log weight for each hashed word.
+    """Log odds of each domain for a text without any telling word, and its weight for each hashed word.
 
     A hash of doc_id draws about SAMPLE labelled documents; what reaches the driver is one
-    number per domain and hashed word.
+    number per domain and hashed word.  A word counts once per document: the subject of a
+    long text, which repeats its words, would else pass for a mark of the text's domain.
+    The marks of a domain count by their absence too.
     """
     spark = documents.sparkSession
     share = SAMPLE / max(1, labelled.count())
     drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
     sample = documents.select("doc_id", "text").join(write_job_table(spark, drawn, "labelled_sample"), "doc_id")
-    counted = sample.select("domain", F.explode(F.expr(_PLACES)).alias("place")).groupBy("domain", "place").count()
-    counts = {d: [0] * FEATURES for d in domains}
+    # Place -1 stands for the document itself.
+    places = F.array_append(F.array_distinct(F.expr(_PLACES)), F.lit(-1))
+    counted = sample.select("domain", F.explode(places).alias("place")).groupBy("domain", "place").count()
+    counts = {d: [0] * (FEATURES + 1) for d in domains}
     for row in counted.collect():
         if row.domain in counts:
             counts[row.domain][row.place] = row["count"]
-    sizes = {row.domain: row["count"] for row in sample.groupBy("domain").count().collect()}
-    words = {d: sum(counts[d]) for d in domains}
     everywhere = [sum(found) for found in zip(*counts.values())]
-    total = max(1, sum(everywhere))
-    weights = []
+    whole = max(1, everywhere[-1])
+    told = ({d: counts[d][-1] for d in domains if counts[d][-1] >= LEAST_LABELLED}
+            or {d: counts[d][-1] + 1 for d in domains})
+    starts, weights = [], []
     for d in domains:
-        expected = [words[d] * every / total for every in everywhere]
-        weights.append([math.log((n + CAUTION) / (e + CAUTION)) if abs(n - e) > SURE * math.sqrt(e + 1) else 0.0
-                        for n, e in zip(counts[d], expected)])
-    told = {d: sizes.get(d, 0) for d in domains if sizes.get(d, 0) >= LEAST_LABELLED} or dict.fromkeys(domains, 1)
-    return [math.log(told[d] / sum(told.values())) if d in told else -1e9 for d in domains], weights
-
-
-def with_membership(documents: DataFrame, priors: list[float], weights: list[list[float]]) -> DataFrame:
+        start, found = math.log(told[d] / sum(told.values())) if d in told else -1e9, []
+        for n, every in zip(counts[d][:-1], everywhere):
+            expected = every * counts[d][-1] / whole
+            ratio = math.log((n + 1) / (expected + 1))
+            weight = math.copysign(max(0.0, abs(ratio) - SURE / math.sqrt(min(n, expected) + 1)), ratio)
+            if weight > 0:
+                usual = min(0.99, every / whole)
+                absent = math.log((1 - min(0.99, usual * math.exp(weight))) / (1 - usual))
+                start, weight = start + absent, weight - absent
+            found.append(weight)
+        starts.append(start)
+        weights.append(found)
+    return starts, weights
+
+
+def with_membership(documents: DataFrame, starts: list[float], weights: list[list[float]]) -> DataFrame:
     """Add n_tokens (words and runs of symbols) and p0, p1, ..., the odds of each domain."""
     # Constant text that Spark turns into an array once, when it plans the query.
-    folded = [f"cast(split('{','.join(f'{w:.4g}' for w in found)}', ',') as array<double>)" for found in weights]
-    start = ", ".join(f"'s{i}', cast({prior} as double)" for i, prior in enumerate(priors))
+    folded = [f"cast(split('{','.join(f'{w:.3g}' for w in found)}', ',') as array<double>)" for found in weights]
+    start = ", ".join(f"'s{i}', cast({at} as double)" for i, at in enumerate(starts))
     step = ", ".join(f"'s{i}', a.s{i} + get({found}, w)" for i, found in enumerate(folded))
     scored = (documents.withColumn("_places", F.expr(_PLACES))
               .withColumn("n_tokens", F.size("_places").cast("long"))
-              .withColumn("_s", F.expr(f"aggregate(_places, named_struct({start}), (a, w) -> named_struct({step}))")))
-    scores = [F.col(f"_s.s{i}") for i in range(len(priors))]
+              .withColumn("_s", F.expr(f"aggregate(array_distinct(_places), named_struct({start}), (a, w) -> named_struct({step}))")))
+    scores = [F.col(f"_s.s{i}") for i in range(len(starts))]
     best = F.greatest(*scores)
     odds = [F.exp(s - best) for s in scores]
     return scored.withColumns({f"p{i}": o / reduce(Column.__add__, odds) for i, o in enumerate(odds)}).drop("_places", "_s")
@@ -96,29 +110,45 @@ def with_membership(documents: DataFrame, priors: list[float], weights: list[lis
 def fit_rates(members: DataFrame, targets: dict[str, float], anchor: str = ANCHOR) -> tuple[DataFrame, list[dict]]:
     """Add rate to documents with n_tokens and p0, p1, ..., and tell each domain's totals.
 
-    A residual counts in proportion to what its domain holds.  The documents' odds sum to
+    A residual counts in proportion to what its domain holds.  The odds of a cell sum to
     one, so steps of length one then never overshoot.
     """
     spark, domains = members.sparkSession, list(targets)
     odds = [F.col(f"p{i}") for i in range(len(domains))]
-    totals = [F.coalesce(F.sum(F.col("n_tokens") * F.col("rate") * p), F.lit(0.0)) for p in odds]
-    rated, held, reached, wanted = members.withColumn("rate", F.lit(1.0)), None, None, None
+    members = members.withColumn("_cell", F.xxhash64(*(F.round(p * CELLS).cast("int") for p in odds)))
+    sums = [F.sum(F.col("n_tokens") * p) for p in odds]
+    cells = write_job_table(spark, members.groupBy("_cell").agg(
+        *(s.alias(f"t{i}") for i, s in enumerate(sums)),
+        *(F.coalesce(F.try_divide(s, F.sum("n_tokens")), F.avg(p)).alias(f"m{i}")
+          for i, (s, p) in enumerate(zip(sums, odds)))).repartition(1), "cells")
+    totals = [F.coalesce(F.sum(F.col(f"t{i}") * F.col("rate")), F.lit(0.0)) for i in range(len(domains))]
+    rated, held, reached, wanted = cells.withColumn("rate", F.lit(1.0)), None, None, None
     for step in range(STEPS):
-        reached = list(rated.agg(*(t.alias(f"t{i}") for i, t in enumerate(totals))).first())
+        before, reached = reached, list(rated.agg(*(t.alias(f"r{i}") for i, t in enumerate(totals))).first())
         if held is None:
             held = reached
             whole = held[domains.index(anchor)] / targets[anchor]
             # No more than its documents can give when each is read most often.
             wanted = [min(whole * share, MOST * h) for share, h in zip(targets.values(), held)]
-        if max(abs(r - w) for r, w in zip(reached, wanted)) <= TOLERANCE * max(whole, 1.0):
+        # Targets that no rates can reach end where the totals settle.
+        if before and max(abs(r - b) for r, b in zip(reached, before)) <= TOLERANCE * max(whole, 1.0):
             break
-        slope = reduce(Column.__add__, (p * float((r - w) / max(h, 1.0))
-                                        for p, r, w, h in zip(odds, reached, wanted, held)))
+        slope = reduce(Column.__add__, (F.col(f"m{i}") * float((r - w) / max(h, 1.0))
+                                        for i, (r, w, h) in enumerate(zip(reached, wanted, held))))
         rated = rated.withColumn("rate", F.least(F.lit(MOST), F.greatest(F.lit(0.0), F.col("rate") - slope)))
         if step % STEPS_PER_TABLE == STEPS_PER_TABLE - 1:
             rated = write_job_table(spark, rated, "rates")
-    return rated, [{"domain": d, "held": h, "wanted": w, "reached": r}
-                   for d, h, w, r in zip(domains, held, wanted, reached)]
+    rates = write_job_table(spark, rated.select("_cell", "rate"), "rates")
+    return members.join(rates, "_cell").drop("_cell"), [
+        {"domain": d, "held": h, "wanted": w, "reached": r} for d, h, w, r in zip(domains, held, wanted, reached)]
+
+
+def _rated(documents: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
+    """Columns doc_id, row (the row key), n_tokens, p0, p1, ... and rate."""
+    starts, weights = learn_domains(documents, labelled_domains(labels), list(targets))
+    members = write_job_table(documents.sparkSession, with_membership(
+        documents.select("doc_id", row_key().alias("row"), "text"), starts, weights).drop("text"), "memberships")
+    return fit_rates(members, targets)[0]
 
 
 def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
@@ -128,11 +158,8 @@ def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | Non
     without an id are rated one by one.
     """
     targets = targets or TARGETS
-    priors, weights = learn_domains(documents, labelled_domains(labels), list(targets))
-    members = write_job_table(documents.sparkSession, with_membership(
-        documents.select("doc_id", "text"), priors, weights).drop("text"), "memberships")
-    rated, _ = fit_rates(members, targets)
-    return rated.select("doc_id", "n_tokens", *(F.col(f"p{i}").alias(f"p_{d}") for i, d in enumerate(targets)), "rate")
+    return _rated(documents, labels, targets).select(
+        "doc_id", "n_tokens", *(F.col(f"p{i}").alias(f"p_{d}") for i, d in enumerate(targets)), "rate")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +168,17 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeat_by_rate(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each document as many times as its rate says, to the nearest whole number."""
-    rates = mix(documents, labels).groupBy("doc_id").agg(F.round(F.max("rate")).cast("int").alias("_times"))
-    return (documents.join(rates.where("_times > 0"), "doc_id")
-            .withColumn("_time", F.explode(F.expr("sequence(1, _times)"))).select(*documents.columns))
+    """Each document as many times as its rate says.
+
+    The part of a rate behind the point is the chance of one more time, drawn by a hash of
+    the row, so that the totals come out as fitted.
+    """
+    chance = F.pmod(F.xxhash64("row", F.lit("times")), F.lit(1_000_000)) / 1_000_000
+    times = F.floor(F.col("rate") + chance).cast("int")
+    # Most documents are read once and need no row here.
+    other = write_job_table(documents.sparkSession, _rated(documents, labels, TARGETS).select(
+        "row", times.alias("times")).where("times <> 1").distinct(), "times")
+    more = other.where("times > 1")
+    again = documents.join(more, row_key() == more["row"]).withColumn(
+        "_time", F.explode(F.sequence(F.lit(1), more["times"]))).select(*(documents[c] for c in documents.columns))
+    return without_rows(documents, other.select("row")).union(again)
