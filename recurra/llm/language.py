@@ -155,10 +155,10 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of all documents, learned from those that are not held out.
 
     A document is held out if the crc32 of its id, written in digits, leaves 2 when divided
-    by 4; held_out tells which ones measure the accuracy.
+    by 4, and one without an id never is; held_out tells which ones measure the accuracy.
     """
     documents = table(spark, tables_dir, "documents").withColumn(
-        "held_out", F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2)
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False)))
     filters = learn_filters(documents.where(~F.col("held_out")))
     return predict_languages(documents, filters, "held_out").select(
         "doc_id", "held_out", "lang_pred", "score")

@@ -125,10 +125,11 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
                  stripe_bytes: int = 64 << 20, index_rows: int = 1000) -> None:
     """Write the token ids of all documents to a new folder of ORC files, by ascending doc_id.
 
-    Repeated ids stand next to each other, ordered by text; null ids come first.
+    Repeated ids stand next to each other, ordered by a hash of the text, by which files may
+    also part them; null ids come first.
     """
-    ordered = (documents.select("doc_id", "text").repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id", "text"))
+    order = ["doc_id", F.xxhash64("text")]
+    ordered = documents.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
     (encode_documents(ordered, tokenizer_file, end_id).write
      .option("compression", "zstd")
      .option("orc.stripe.size", stripe_bytes)
