@@ -9,6 +9,7 @@ lack, so that it also reads pages that mark nothing.
 
 from __future__ import annotations
 
+import functools
 import html
 import re
 import zlib
@@ -21,9 +22,9 @@ from pyspark.sql import functions as F
 
 from recurra.llm.text import table
 
-# Pages that the network learns from, about, and characters of each that it sees there.
+# Pages that the network learns from, about, and characters of the longest one among them.
 TRAINING_PAGES = 200
-TRAINING_CHARS = 20_000
+TRAINING_CHARS = 50_000
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 64, 16
 PAGES_PER_BATCH = 128
 
@@ -76,6 +77,11 @@ def page_blocks(source: str) -> list[Block]:
     return blocks
 
 
+@functools.lru_cache(1 << 16)
+def _word_slot(word: str) -> int:
+    return zlib.crc32(word.encode("utf-8", "replace")) % WORD_SLOTS
+
+
 def features(blocks: list[Block]) -> np.ndarray:
     """Hashed tags and words of each block, and its length."""
     out = np.zeros((len(blocks), PATH_SLOTS + WORD_SLOTS + 1), np.float32)
@@ -85,8 +91,8 @@ def features(blocks: list[Block]) -> np.ndarray:
             paths[path] = [zlib.crc32(name.encode()) % PATH_SLOTS for name in path]
         out[row, paths[path]] = 1
         words = text.lower().split()
-        for word in words[:64]:
-            out[row, PATH_SLOTS + zlib.crc32(word.encode("utf-8", "replace")) % WORD_SLOTS] += 0.3 / np.sqrt(min(len(words), 64))
+        found = np.bincount(np.fromiter(map(_word_slot, words), np.int64, len(words)), minlength=WORD_SLOTS)
+        out[row, PATH_SLOTS:-1] = found * (0.3 / np.sqrt(len(words)))
         out[row, -1] = np.log1p(len(words)) / 4
     return out
 
@@ -223,7 +229,8 @@ def rewritten(blocks: list[Block], labels: np.ndarray, rng: np.random.Generator)
 
 def learn_labeller(pages: DataFrame) -> BlockLabeller:
     """A labeller trained on about TRAINING_PAGES pages that mark their article, drawn by a hash of page_id."""
-    marked = pages.where("html rlike '(?i)<(article|main)[ >]'").select("page_id", F.substring("html", 1, TRAINING_CHARS).alias("html"))
+    marked = (pages.where(F.length("html") <= TRAINING_CHARS).where("html rlike '(?i)<(article|main)[ >]'")
+              .select("page_id", "html"))
     share = int(1_000_000 * TRAINING_PAGES / max(1, marked.count())) + 1
     drawn = marked.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share).orderBy("page_id").limit(2 * TRAINING_PAGES)
     rng, examples = np.random.default_rng(1), []
