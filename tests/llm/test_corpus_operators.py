@@ -137,3 +137,50 @@ def test_revisits(spark):
     found = {r.record_id: r for r in revisits.resolve_revisits(captures).collect()}
     assert [found[i].outcome for i in (1, 2, 3, 4)] == ["response", "resolved", "changed", "missing"]
     assert found[2].source_id == 1 and found[2].merged_headers == {"etag": "a", "server": "s", "date": "now"}
+
+
+@pytest.fixture(scope="module")
+def odd(spark):
+    """Made-up rows without ids, with repeated ids and repeated rows, and with clashing names."""
+    other = " ".join(f"v{i}" for i in range(80))
+    rows = [(None, LONG), (None, LONG), (4, LONG), (4, LONG), (4, other), (None, "short"), (7, None), (None, None)]
+    return spark.createDataFrame([(*r, "en", "s", 1, "x") for r in rows],
+                                 "doc_id long, text string, lang string, source string, row int, n_words string")
+
+
+def kept(documents):
+    return sorted(((r.doc_id, (r.text or "")[:3]) for r in documents.collect()), key=str)
+
+
+def test_one_row_of_each_class_stays(spark, odd):
+    found = near_duplicates.keep_one_of_each(spark, odd)
+    assert found.columns == odd.columns
+    assert kept(found) == [(4, "v0 "), (4, "w0 "), (7, ""), (None, ""), (None, "sho")]
+
+
+def test_rows_without_id_are_judged_by_their_text(spark, odd):
+    items = spark.createDataFrame([(1, " ".join(WORDS[20:35]))], "item_id long, text string")
+    clean = decontaminate.keep_clean_documents(odd, items)
+    assert clean.columns == odd.columns
+    assert kept(clean) == [(4, "v0 "), (7, ""), (None, ""), (None, "sho")]
+    good = quality.keep_good_documents(spark, odd)
+    assert good.columns == odd.columns
+    assert kept(good) == [(4, "v0 "), (4, "w0 "), (4, "w0 "), (None, "w0 "), (None, "w0 ")]
+
+
+def test_mixing_drops_the_unwanted_domain_and_keeps_clean_documents(spark):
+    marks = " ".join(f"vile{i}" for i in range(10))  # made-up words of an unwanted domain
+    rows = [(i, " ".join(WORDS[i % 200:i % 200 + 60]) + (f" {marks}" if i % 10 == 0 else "")) for i in range(900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 10 == 0)) for i in range(900)], "doc_id long, quality int, toxic int")
+    found = [r.doc_id for r in mixing.repeat_by_rate(documents, labels).collect()]
+    assert not [i for i in found if i % 10 == 0]
+    assert len(set(found)) > 0.95 * 810
+    assert mixing.repeat_by_rate(documents.where("doc_id < 0"), labels).count() == 0
+
+
+def test_hot_id_keeps_its_place_in_the_token_store(spark):
+    documents = spark.createDataFrame([(i if i < 3 else 3, f"text {i}") for i in range(40)], "doc_id long, text string")
+    found = sorted(token_store.store_tokens(spark, documents).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in found] == [0, 1, 2] + [3] * 37
+    assert [r.start for r in found[1:]] == [r.start + r.n_tokens for r in found[:-1]]
