@@ -29,7 +29,7 @@ from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
 from recurra.plans.billing import (append_months, assign_row_ids, attach_invoice_tiers,
                                    future_months)
-from recurra.plans.crm import crm_invoice_lookup, is_direct_line, join_crm
+from recurra.plans.crm import crm_lookup, is_direct_line, join_crm
 from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
@@ -131,7 +131,7 @@ def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> Data
     lines = K.product_taxonomy(lines, load_table(spark, root, "product_lookup"))
     lines = with_invoice_key(C.billing_measures(lines, as_of=as_of))
     # Both per-invoice joins run on the same key: the lines are shuffled once.
-    with_crm = join_crm(lines, crm_invoice_lookup(spark, root))
+    with_crm = join_crm(lines, crm_lookup(spark, root))
     lines = attach_invoice_tiers(with_crm, totals_of=lines).drop(INVOICE_KEY)
     lines = lines.withColumns({
         "source": F.lit("As Reported"),

@@ -79,12 +79,18 @@ def crm_lookup_from(opps: DataFrame, bookings: DataFrame) -> DataFrame:
         blank_to_null("_acct").alias("crm_account_name"))
 
 
-def crm_invoice_lookup(spark: SparkSession, root: str) -> DataFrame:
+def crm_lookup(spark: SparkSession, root: str) -> DataFrame:
     """One unambiguous CRM row per invoice number."""
     return crm_lookup_from(load_table(spark, root, "crm_opportunities"),
                            load_table(spark, root, "crm_bookings"))
 
 
+def crm_invoice_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """The lookup of CRM rows by invoice number; what it drops is written as a table."""
+    crm_junk_references(spark, root)
+    return crm_lookup(spark, root)
+
+
 def junk_references(opps: DataFrame, bookings: DataFrame) -> DataFrame:
     """Every reference the lookup drops, with the reason and where it came from."""
     parts = []
@@ -141,7 +147,7 @@ def is_direct_line(customercategory="customercategory", type_="type"):
 
 def effective_close_dates(spark: SparkSession, root: str) -> DataFrame:
     """Close date used for each line: the CRM date for direct lines unless missing or earlier."""
-    lines = join_crm(typed_lines(spark, root), crm_invoice_lookup(spark, root))
+    lines = join_crm(typed_lines(spark, root), crm_lookup(spark, root))
     return lines.select("transaction_id", "lineid", "date", "crm_closedate",
                         effective_close_date("date", "crm_closedate", is_direct_line())
                         .alias("effective_close_date"))

@@ -19,7 +19,7 @@ from recurra.config import (DEFAULT_AS_OF, DEFAULT_GRACE, DEFAULT_RUN_TS, PREVIO
                             PREVIOUS_RUN_TS, new_run_dir)
 from recurra.operators import merge as M
 from recurra.operators.feeds import crm_feed, period_flags
-from recurra.sources.sinks import write_clustered
+from recurra.sources.sinks import write_clustered, write_job_table
 from recurra.sources.tables import load_table
 
 # Dimensions of a booking record, in digest order.
@@ -106,10 +106,15 @@ def seed(spark: SparkSession, source: DataFrame, run_ts: dt.datetime) -> DataFra
 
 def refresh(spark: SparkSession, target: DataFrame, source: DataFrame, run_ts: dt.datetime
             ) -> DataFrame:
-    """One cycle: reject repeated source keys, merge, write a new version, read it back."""
+    """One cycle: reject repeated source keys, merge, write a new version, read it back.
+
+    How many keys took each action is written as job table ``metrics_merge_counts``.
+    """
     M.require_unique_key(source)
     merged = M.merge_snapshot(target, source, run_ts, volatile=VOLATILE)
-    return write_fact(merged, fact_path(spark))
+    fact = write_fact(merged, fact_path(spark))
+    write_job_table(spark, M.action_counts(fact), "metrics_merge_counts")
+    return fact
 
 
 def seed_metrics_fact(spark: SparkSession, root: str, as_of: dt.date = PREVIOUS_AS_OF,

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from recurra.operators import merge as M
+from recurra.plans import metrics
 
 T0 = dt.datetime(2026, 1, 1, 0, 15)
 T1 = dt.datetime(2026, 1, 1, 0, 45)
@@ -84,3 +85,17 @@ def test_revived_rows_keep_their_stamp_unless_asked(spark):
     assert kept.last_updated_at == T0
     stamped = M.merge_snapshot(target, source, T1, stamp_revived=True).first()
     assert stamped.last_action == "revived" and stamped.last_updated_at == T1
+
+
+def test_a_refresh_writes_its_counts(spark, small_root, monkeypatch):
+    written = {}
+    keep = metrics.write_job_table
+
+    def noted(session, table, name):
+        written[name] = keep(session, table, name)
+        return written[name]
+
+    monkeypatch.setattr(metrics, "write_job_table", noted)
+    fact = metrics.refresh_metrics_fact(spark, small_root)
+    counts = {r.action: r["count"] for r in written["metrics_merge_counts"].collect()}
+    assert sum(counts.values()) == fact.count() and counts["inserted"] > 0
