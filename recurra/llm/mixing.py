@@ -25,7 +25,7 @@ TARGETS = {"clean": 0.9, "poor": 0.1, "toxic": 0.0}
 # The domain whose tokens are kept as they are; the others are mixed to it.
 ANCHOR = "clean"
 # Most often that a document is read.
-MOST = 2.0
+MOST = 4.0
 
 # Labelled documents, about, that the classifier learns from, and its hashed words.
 SAMPLE = 4000
