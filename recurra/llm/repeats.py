@@ -241,7 +241,9 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, in_runs, alone in zip(utf8_values(batch, "text"), *columns):
             data = _data(text)
             size = len(data)
-            found = np.frombuffer(b"".join(alone or []), np.uint64) // np.uint64(2)
+            found = np.frombuffer(b"".join(alone or []), np.uint64)
+            # Odd places only share a part of their hash with another document's string.
+            found = found[found % np.uint64(2) == 0] // np.uint64(2)
             positions = np.unique(np.concatenate([_marked(data, in_runs, 0), found.astype(np.int64)]))
             edges = np.zeros(size + 1, np.int32)
             edges[positions] += 1

@@ -7,6 +7,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from recurra.llm import (decontaminate, language, licenses, main_text, mixing, near_duplicates,
@@ -85,6 +86,13 @@ def test_repeated_strings(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_only_strings_of_earlier_documents_are_cut():
+    for place, removed in ((14, 50), (15, 0)):
+        batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [LONG], "runs": pa.array([None], pa.list_(pa.binary())),
+                                            "positions": [[np.array([place], np.uint64).tobytes()]]})
+        assert next(repeats._cut([batch])).column("n_removed").to_pylist() == [removed]
+
+
 def test_quality_counts(docs):
     row = quality.measure(docs.drop("n_words")).where("doc_id = 4").first()
     assert (row.n_words, row.n_repeat_words, row.base_failed) == (300, 0, False)
