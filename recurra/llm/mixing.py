@@ -27,11 +27,13 @@ ANCHOR = "clean"
 # Most often that a document is read.
 MOST = 4.0
 
-# Labelled documents, about, that the classifier learns from, and its hashed words.
-SAMPLE = 4000
-FEATURES = 65536
-# Standard deviations by which a word's weight is moved towards zero, where most end.
+# Hashed words and word starts, and the letters of a start.
+FEATURES = 131072
+START = 4
+# Standard deviations by which a count must differ from the expected one to tell anything.
 SURE = 4.0
+# Log ratio that a word must exceed: weaker ones are many in long texts and speak for their subject.
+LEAST_RATIO = math.log(2)
 # Labelled documents without which a domain can't be told apart; it then gets no odds.
 LEAST_LABELLED = 20
 
@@ -43,7 +45,7 @@ STEPS_PER_TABLE = 5
 TOLERANCE = 0.0002
 
 _WORDS = r"""filter(split(regexp_replace(lower(coalesce(text, '')), '([!#*$%&|<>]+)', ' $1 '), '\\s+'), w -> w <> '')"""
-_PLACES = f"transform({_WORDS}, w -> cast(pmod(xxhash64(w), {FEATURES}) as int))"
+_PLACE = f"cast(pmod(xxhash64(%s), {FEATURES}) as int)"
 
 
 def labelled_domains(labels: DataFrame) -> DataFrame:
@@ -52,59 +54,82 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.where("doc_id is not null and quality is not null").select("doc_id", domain.alias("domain"))
 
 
+def with_places(documents: DataFrame) -> DataFrame:
+    """Replace text by n_tokens (words and runs of symbols) and places, its hashed words and their starts.
+
+    The starts tell a word's kin: a language that inflects or joins its words has few of
+    each form.  A place counts once per document: the subject of a long text, which repeats
+    its words, would else pass for a mark of the text's domain.
+    """
+    places = [F.expr(f"transform(_words, w -> {_PLACE % part})") for part in ("w", f"left(w, {START})")]
+    return (documents.withColumn("_words", F.expr(_WORDS))
+            .withColumn("n_tokens", F.size("_words").cast("long"))
+            .withColumn("places", F.array_distinct(F.concat(*places))).drop("_words", "text"))
+
+
+def _weight(n: float, expected: float) -> float:
+    """Log ratio of a count to the expected one, moved towards zero the weaker or less sure it is."""
+    if not expected:
+        return 0.0
+    surprise = math.sqrt(max(0.0, 2 * ((n * math.log(n / expected) if n else 0.0) - n + expected)))
+    if surprise <= SURE:
+        return 0.0
+    ratio = math.log((n + 1) / (expected + 1))
+    return math.copysign(max(0.0, min(abs(ratio) - LEAST_RATIO, abs(ratio) * (1 - SURE / surprise))), ratio)
+
+
 def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[list[float], list[list[float]]]:
-    """Log odds of each domain for a text without any telling word, and its weight for each hashed word.
+    """Log odds of each domain for a text without any telling word, and its weight for each place.
 
-    A hash of doc_id draws about SAMPLE labelled documents; what reaches the driver is one
-    number per domain and hashed word.  A word counts once per document: the subject of a
-    long text, which repeats its words, would else pass for a mark of the text's domain.
-    The marks of a domain count by their absence too.
+    ``documents`` has doc_id, lang and places.  All labelled documents count.  What a domain
+    is expected to hold is reckoned language by language, so that the words of a language
+    with many toxic texts don't pass for toxic; what reaches the driver is two numbers per
+    domain and place.  The marks of a domain count by their absence too.
     """
-    spark = documents.sparkSession
-    share = SAMPLE / max(1, labelled.count())
-    drawn = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000) + 1)
-    sample = documents.select("doc_id", "text").join(write_job_table(spark, drawn, "labelled_sample"), "doc_id")
     # Place -1 stands for the document itself.
-    places = F.array_append(F.array_distinct(F.expr(_PLACES)), F.lit(-1))
-    counted = sample.select("domain", F.explode(places).alias("place")).groupBy("domain", "place").count()
-    counts = {d: [0] * (FEATURES + 1) for d in domains}
-    for row in counted.collect():
-        if row.domain in counts:
-            counts[row.domain][row.place] = row["count"]
-    everywhere = [sum(found) for found in zip(*counts.values())]
-    whole = max(1, everywhere[-1])
-    told = ({d: counts[d][-1] for d in domains if counts[d][-1] >= LEAST_LABELLED}
-            or {d: counts[d][-1] + 1 for d in domains})
+    held = documents.join(labelled, "doc_id").select(
+        F.coalesce("lang", F.lit("")).alias("lang"), "domain", F.explode(F.array_append("places", F.lit(-1))).alias("place"))
+    counted = write_job_table(documents.sparkSession, held.groupBy("lang", "place").agg(
+        *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains))), "domain_counts")
+    every = reduce(Column.__add__, (F.col(f"n{i}") for i in range(len(domains))))
+    shares = counted.where("place = -1").select("lang", *((F.try_divide(f"n{i}", every)).alias(f"s{i}") for i in range(len(domains))))
+    rows = counted.join(F.broadcast(shares), "lang").groupBy("place").agg(
+        *(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(domains))),
+        *(F.coalesce(F.sum(every * F.col(f"s{i}")), F.lit(0.0)).alias(f"e{i}") for i in range(len(domains)))).collect()
+    labelled_texts = next((row for row in rows if row.place == -1), None)
+    sizes = [labelled_texts[f"n{i}"] if labelled_texts else 0 for i in range(len(domains))]
+    whole = max(1, sum(sizes))
+    told = ({i: n for i, n in enumerate(sizes) if n >= LEAST_LABELLED} or {i: n + 1 for i, n in enumerate(sizes)})
     starts, weights = [], []
-    for d in domains:
-        start, found = math.log(told[d] / sum(told.values())) if d in told else -1e9, []
-        for n, every in zip(counts[d][:-1], everywhere):
-            expected = every * counts[d][-1] / whole
-            ratio = math.log((n + 1) / (expected + 1))
-            weight = math.copysign(max(0.0, abs(ratio) - SURE / math.sqrt(min(n, expected) + 1)), ratio)
+    for i in range(len(domains)):
+        start, found = math.log(told[i] / sum(told.values())) if i in told else -1e9, [0.0] * FEATURES
+        for row in rows:
+            weight = _weight(row[f"n{i}"], row[f"e{i}"]) if row.place >= 0 else 0.0
             if weight > 0:
-                usual = min(0.99, every / whole)
+                usual = min(0.99, sum(row[f"n{j}"] for j in range(len(domains))) / whole)
                 absent = math.log((1 - min(0.99, usual * math.exp(weight))) / (1 - usual))
                 start, weight = start + absent, weight - absent
-            found.append(weight)
+            if weight:
+                found[row.place] = weight
         starts.append(start)
         weights.append(found)
     return starts, weights
 
 
 def with_membership(documents: DataFrame, starts: list[float], weights: list[list[float]]) -> DataFrame:
-    """Add n_tokens (words and runs of symbols) and p0, p1, ..., the odds of each domain."""
+    """Replace places by p0, p1, ..., the odds of each domain."""
     # Constant text that Spark turns into an array once, when it plans the query.
-    folded = [f"cast(split('{','.join(f'{w:.3g}' for w in found)}', ',') as array<double>)" for found in weights]
+    constant = lambda values, kind: f"cast(split('{','.join(values)}', ',') as array<{kind}>)"
+    folded = [constant((f"{w:.3g}" for w in found), "double") for found in weights]
+    telling = constant(("1" if any(found) else "0" for found in zip(*weights)), "boolean")
     start = ", ".join(f"'s{i}', cast({at} as double)" for i, at in enumerate(starts))
     step = ", ".join(f"'s{i}', a.s{i} + get({found}, w)" for i, found in enumerate(folded))
-    scored = (documents.withColumn("_places", F.expr(_PLACES))
-              .withColumn("n_tokens", F.size("_places").cast("long"))
-              .withColumn("_s", F.expr(f"aggregate(array_distinct(_places), named_struct({start}), (a, w) -> named_struct({step}))")))
+    scored = documents.withColumn("_s", F.expr(
+        f"aggregate(filter(places, w -> get({telling}, w)), named_struct({start}), (a, w) -> named_struct({step}))"))
     scores = [F.col(f"_s.s{i}") for i in range(len(starts))]
     best = F.greatest(*scores)
     odds = [F.exp(s - best) for s in scores]
-    return scored.withColumns({f"p{i}": o / reduce(Column.__add__, odds) for i, o in enumerate(odds)}).drop("_places", "_s")
+    return scored.withColumns({f"p{i}": o / reduce(Column.__add__, odds) for i, o in enumerate(odds)}).drop("places", "_s")
 
 
 def fit_rates(members: DataFrame, targets: dict[str, float], anchor: str = ANCHOR) -> tuple[DataFrame, list[dict]]:
@@ -145,9 +170,12 @@ def fit_rates(members: DataFrame, targets: dict[str, float], anchor: str = ANCHO
 
 def _rated(documents: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
     """Columns doc_id, row (the row key), n_tokens, p0, p1, ... and rate."""
-    starts, weights = learn_domains(documents, labelled_domains(labels), list(targets))
-    members = write_job_table(documents.sparkSession, with_membership(
-        documents.select("doc_id", row_key().alias("row"), "text"), starts, weights).drop("text"), "memberships")
+    spark = documents.sparkSession
+    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+    placed = write_job_table(spark, with_places(
+        documents.select("doc_id", row_key().alias("row"), lang.alias("lang"), "text")), "places")
+    starts, weights = learn_domains(placed, labelled_domains(labels), list(targets))
+    members = write_job_table(spark, with_membership(placed.drop("lang"), starts, weights), "memberships")
     return fit_rates(members, targets)[0]
 
 

@@ -187,6 +187,25 @@ def test_mixing_drops_the_unwanted_domain_and_keeps_clean_documents(spark):
     assert mixing.repeat_by_rate(documents.where("doc_id < 0"), labels).count() == 0
 
 
+def test_toxic_texts_are_told_in_every_language(spark):
+    # Made-up texts: each language has its own toxic root, which hardly comes twice in the same form.
+    rows = []
+    for i in range(4000):
+        lang = ("en", "fr", "de", "es")[i % 4]
+        words = [f"{lang}{(i * 7 + k * k) % 150}" for k in range(40)]
+        rows.append((i, " ".join(words + [f"{lang}vi{i}"] * (i % 40 < 4)), lang, 1, int(i % 40 < 4)))
+    documents = mixing.with_places(spark.createDataFrame(
+        [r[:3] for r in rows], "doc_id long, text string, lang string"))
+    labels = spark.createDataFrame([(r[0], *r[3:]) for r in rows], "doc_id long, quality int, toxic int")
+    held_out = "doc_id % 400 >= 200"
+    known = mixing.labelled_domains(labels).where(f"not {held_out}")
+    found = mixing.with_membership(documents, *mixing.learn_domains(documents, known, ["clean", "poor", "toxic"]))
+    for lang in ("en", "fr", "de", "es"):
+        told = [(r.doc_id % 40 < 4, r.p2 > 0.5) for r in found.where(held_out).where(f"lang = '{lang}'").collect()]
+        toxic, clean = ([p for t, p in told if t == kind] for kind in (True, False))
+        assert sum(toxic) > 0.9 * len(toxic) and sum(clean) < 0.02 * len(clean)
+
+
 def test_hot_id_keeps_its_place_in_the_token_store(spark):
     documents = spark.createDataFrame([(i if i < 3 else 3, f"text {i}") for i in range(40)], "doc_id long, text string")
     found = sorted(token_store.store_tokens(spark, documents).collect(), key=lambda r: r.start)
