@@ -34,8 +34,6 @@ START = 4
 SURE = 4.0
 # Log ratio that a word must exceed: weaker ones are many in long texts and speak for their subject.
 LEAST_RATIO = math.log(2)
-# Labelled documents without which a domain can't be told apart; it then gets no odds.
-LEAST_LABELLED = 20
 
 # Cells that each domain's odds are cut into; documents in the same ones share a rate.
 CELLS = 50
@@ -99,7 +97,8 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str])
     labelled_texts = next((row for row in rows if row.place == -1), None)
     sizes = [labelled_texts[f"n{i}"] if labelled_texts else 0 for i in range(len(domains))]
     whole = max(1, sum(sizes))
-    told = ({i: n for i, n in enumerate(sizes) if n >= LEAST_LABELLED} or {i: n + 1 for i, n in enumerate(sizes)})
+    # Only a domain without any labelled document has no odds.
+    told = {i: n for i, n in enumerate(sizes) if n} or dict.fromkeys(range(len(domains)), 1)
     starts, weights = [], []
     for i in range(len(domains)):
         start, found = math.log(told[i] / sum(told.values())) if i in told else -1e9, [0.0] * FEATURES

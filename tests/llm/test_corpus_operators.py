@@ -187,6 +187,15 @@ def test_mixing_drops_the_unwanted_domain_and_keeps_clean_documents(spark):
     assert mixing.repeat_by_rate(documents.where("doc_id < 0"), labels).count() == 0
 
 
+def test_few_labels_are_enough_for_plain_marks(spark):
+    marks = " ".join(f"vile{i}" for i in range(10))  # made-up words of an unwanted domain
+    rows = [(i, " ".join(WORDS[i % 200:i % 200 + 60]) + (f" {marks}" if i % 90 == 0 else "")) for i in range(900)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1, int(i % 90 == 0)) for i in range(900)], "doc_id long, quality int, toxic int")
+    found = {r.doc_id for r in mixing.repeat_by_rate(documents, labels).collect()}
+    assert not [i for i in found if i % 90 == 0] and len(found) > 0.95 * 890
+
+
 def test_toxic_texts_are_told_in_every_language(spark):
     # Made-up texts: each language has its own toxic root, which hardly comes twice in the same form.
     rows = []
