@@ -24,8 +24,6 @@ from recurra.sources.sinks import write_job_table
 TARGETS = {"clean": 0.9, "poor": 0.1, "toxic": 0.0}
 # The domain whose tokens are kept as they are; the others are mixed to it.
 ANCHOR = "clean"
-# Most often that a document is read.
-MOST = 4.0
 
 # Hashed words and word starts, and the letters of a start.
 FEATURES = 131072
@@ -147,19 +145,18 @@ def fit_rates(members: DataFrame, targets: dict[str, float], anchor: str = ANCHO
           for i, (s, p) in enumerate(zip(sums, odds)))).repartition(1), "cells")
     totals = [F.coalesce(F.sum(F.col(f"t{i}") * F.col("rate")), F.lit(0.0)) for i in range(len(domains))]
     rated, held, reached, wanted = cells.withColumn("rate", F.lit(1.0)), None, None, None
-    for step in range(STEPS):
+    for step in range(STEPS + 1):
         before, reached = reached, list(rated.agg(*(t.alias(f"r{i}") for i, t in enumerate(totals))).first())
         if held is None:
             held = reached
             whole = held[domains.index(anchor)] / targets[anchor]
-            # No more than its documents can give when each is read most often.
-            wanted = [min(whole * share, MOST * h) for share, h in zip(targets.values(), held)]
+            wanted = [whole * share for share in targets.values()]
         # Targets that no rates can reach end where the totals settle.
-        if before and max(abs(r - b) for r, b in zip(reached, before)) <= TOLERANCE * max(whole, 1.0):
+        if step == STEPS or before and max(abs(r - b) for r, b in zip(reached, before)) <= TOLERANCE * max(whole, 1.0):
             break
         slope = reduce(Column.__add__, (F.col(f"m{i}") * float((r - w) / max(h, 1.0))
                                         for i, (r, w, h) in enumerate(zip(reached, wanted, held))))
-        rated = rated.withColumn("rate", F.least(F.lit(MOST), F.greatest(F.lit(0.0), F.col("rate") - slope)))
+        rated = rated.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - slope))
         if step % STEPS_PER_TABLE == STEPS_PER_TABLE - 1:
             rated = write_job_table(spark, rated, "rates")
     rates = write_job_table(spark, rated.select("_cell", "rate"), "rates")
@@ -168,14 +165,20 @@ def fit_rates(members: DataFrame, targets: dict[str, float], anchor: str = ANCHO
 
 
 def _rated(documents: DataFrame, labels: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """Columns doc_id, row (the row key), n_tokens, p0, p1, ... and rate."""
+    """Columns doc_id, row (the row key), n_tokens, p0, p1, ... and rate.
+
+    What each domain held, was to have and reached is written to the job table mixed_totals.
+    """
     spark = documents.sparkSession
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
     placed = write_job_table(spark, with_places(
         documents.select("doc_id", row_key().alias("row"), lang.alias("lang"), "text")), "places")
     starts, weights = learn_domains(placed, labelled_domains(labels), list(targets))
     members = write_job_table(spark, with_membership(placed.drop("lang"), starts, weights), "memberships")
-    return fit_rates(members, targets)[0]
+    rated, told = fit_rates(members, targets)
+    write_job_table(spark, spark.range(1).select(F.inline(F.array(*(
+        F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in told)))), "mixed_totals")
+    return rated
 
 
 def mix(documents: DataFrame, labels: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:

@@ -114,6 +114,15 @@ def test_rates_reach_targets(spark):
     assert told[1]["reached"] == pytest.approx(800, rel=0.01)
 
 
+def test_rates_reach_the_share_of_a_rare_domain(spark):
+    rows = [(100, 1.0, 0.0)] * 990 + [(100, 0.1, 0.9)] * 10
+    members = spark.createDataFrame(rows, "n_tokens long, p0 double, p1 double")
+    rated, told = mixing.fit_rates(members, {"clean": 0.9, "poor": 0.1})
+    assert told[1]["wanted"] == pytest.approx(99100 / 9)
+    assert told[1]["reached"] == pytest.approx(99100 / 9, rel=0.02)
+    assert rated.selectExpr("sum(n_tokens * p1 * rate)").first()[0] == pytest.approx(told[1]["reached"])
+
+
 def test_gradient_of_the_labeller():
     rng = np.random.default_rng(0)
     labeller = main_text.BlockLabeller()
