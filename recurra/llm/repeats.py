@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recurra.llm.text import table, utf8_values
+from recurra.llm.text import row_key, table, utf8_values
 from recurra.sources.sinks import write_job_table
 
 LENGTH = 50
@@ -125,16 +125,19 @@ def _seen_before(block: np.ndarray, whole: np.ndarray, doc: np.ndarray) -> tuple
     return seen, more
 
 
-_ENTRIES = "bucket long, block binary, whole binary, doc binary, place binary, done_doc binary, done_place binary"
+_ENTRIES = ("bucket long, block binary, whole binary, doc binary, variant binary, place binary, "
+            "done_doc binary, done_variant binary, done_place binary")
 
 
-def _dealt(entries: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
-    """One row for each bucket with the entries (block, whole, doc, place) of a batch that fall in it.
+def _dealt(batch: pa.RecordBatch, entries: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
+    """One row for each bucket with the entries (block, whole, row, place) of a batch that fall in it.
 
     What the batch itself shows to be in an earlier document is settled here, and only
     passes through.
     """
-    block, whole, doc, place = map(np.concatenate, zip(*entries))
+    block, whole, row, place = map(np.concatenate, zip(*entries))
+    docs, variants = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("doc_id", "variant"))
+    doc = docs[row]
     seen = _earlier(whole ^ block, doc) if len(doc) else np.empty(0, bool)
     bucket = np.where(seen, doc.view(np.uint64) + place.astype(np.uint64), block) % np.uint64(buckets)
     order = np.argsort(bucket, kind="stable")
@@ -147,34 +150,39 @@ def _dealt(entries: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatc
         rows["block"].append(_packed((block[new] // np.uint64(buckets)).astype(np.uint32)))
         rows["whole"].append(_packed(whole[new]))
         rows["doc"].append(_packed(doc[new]))
+        rows["variant"].append(_packed(variants[row[new]]))
         rows["place"].append(_packed(place[new]))
         rows["done_doc"].append(_packed(doc[old]))
+        rows["done_variant"].append(_packed(variants[row[old]]))
         rows["done_place"].append(_packed(place[old]))
     return pa.RecordBatch.from_pydict(
         rows, pa.schema([(c, pa.int64() if c == "bucket" else pa.binary()) for c in rows]))
 
 
 def _settle(group: pa.Table) -> pa.Table:
-    """Places per document that an earlier one has (even numbers) or that need more (odd ones)."""
+    """Places per text that an earlier document has (even numbers) or that need more (odd ones)."""
     column = lambda name: group.column(name).to_pylist()
     block, doc = _unpacked(column("block"), np.uint32), _unpacked(column("doc"), np.int64)
     whole = _unpacked(column("whole"), np.uint64)
     place = _unpacked(column("place"), np.uint32).astype(np.uint64) * np.uint64(2)
     seen, more = _seen_before(block, whole, doc)
     doc = np.concatenate([doc[seen], doc[more], _unpacked(column("done_doc"), np.int64)])
+    variant = _unpacked(column("variant"), np.int64)
+    variant = np.concatenate([variant[seen], variant[more], _unpacked(column("done_variant"), np.int64)])
     place = np.concatenate([place[seen], place[more] + np.uint64(1),
                             _unpacked(column("done_place"), np.uint32).astype(np.uint64) * np.uint64(2)])
-    order = np.argsort(doc, kind="stable")
-    doc, place = doc[order], place[order]
-    firsts = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.empty(0, int)
-    return pa.table({"doc_id": pa.array(doc[firsts], pa.int64()),
+    order = np.lexsort((variant, doc))
+    doc, variant, place = doc[order], variant[order], place[order]
+    firsts = (np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (variant[1:] != variant[:-1]))))
+              if len(doc) else np.empty(0, int))
+    return pa.table({"doc_id": pa.array(doc[firsts], pa.int64()), "variant": pa.array(variant[firsts], pa.int64()),
                      "places": pa.array([p.tobytes() for p in np.split(place, firsts[1:])][:len(firsts)], pa.binary())})
 
 
 def _settled(entries: DataFrame) -> DataFrame:
-    """All places found for each document."""
-    return (entries.groupBy("bucket").applyInArrow(_settle, "doc_id long, places binary")
-            .groupBy("doc_id").agg(F.collect_list("places").alias("places")))
+    """All places found for each text."""
+    return (entries.groupBy("bucket").applyInArrow(_settle, "doc_id long, variant long, places binary")
+            .groupBy("doc_id", "variant").agg(F.collect_list("places").alias("places")))
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -191,13 +199,13 @@ def _rank_runs(buckets: int):
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             entries = []
-            for doc, text in zip(batch.column("doc_id").to_pylist(), utf8_values(batch, "text")):
+            for row, text in enumerate(utf8_values(batch, "text")):
                 _, _, block, whole = runs(_data(text))
                 # 40 bits tell apart the few texts around one block.
-                entries.append((block, whole >> np.uint64(24), np.full(len(block), doc, np.int64),
+                entries.append((block, whole >> np.uint64(24), np.full(len(block), row, np.uint32),
                                 np.arange(len(block), dtype=np.uint32)))
             if any(len(e[0]) for e in entries):
-                yield _dealt(entries, buckets)
+                yield _dealt(batch, entries, buckets)
 
     return rank
 
@@ -206,19 +214,18 @@ def _rank_positions(buckets: int):
     def rank(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _parts(batches):
             entries = []
-            columns = (batch.column("doc_id").to_pylist(), utf8_values(batch, "text"),
-                       batch.column("places").to_pylist())
-            for doc, text, places in zip(*columns):
+            columns = (utf8_values(batch, "text"), batch.column("places").to_pylist())
+            for row, (text, places) in enumerate(zip(*columns)):
                 data = _data(text)
                 marked = _marked(data, places, 1)
                 for at, piece in pieces(data):
                     here = marked[(marked >= at) & (marked < at + PIECE)] - at
                     rank50 = piece.hashes(here, here + LENGTH)
                     # The bucket, the block's 32 bits and these 24 make up the whole hash.
-                    entries.append((rank50, rank50 >> np.uint64(40), np.full(len(here), doc, np.int64),
+                    entries.append((rank50, rank50 >> np.uint64(40), np.full(len(here), row, np.uint32),
                                     (here + at).astype(np.uint32)))
             if any(len(e[0]) for e in entries):
-                yield _dealt(entries, buckets)
+                yield _dealt(batch, entries, buckets)
 
     return rank
 
@@ -257,24 +264,38 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
+def _with_variant(documents: DataFrame) -> DataFrame:
+    """Columns doc_id, text and variant, which tells apart different texts with one id.
+
+    It is 0 for nearly all rows and then takes no space: only further texts of an id have
+    their row key there.
+    """
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    several = write_job_table(documents.sparkSession, texts.where("doc_id is not null").groupBy("doc_id").agg(
+        F.min(row_key()).alias("_least"), F.max(row_key()).alias("_most")).where("_least <> _most").drop("_most"), "repeated_ids")
+    further = F.col("_least").isNotNull() & (row_key() != F.col("_least"))
+    return texts.join(several, "doc_id", "left").select(
+        "doc_id", "text", F.when(further, row_key()).otherwise(F.lit(0)).cast("long").alias("variant"))
+
+
 def remove_repeats(documents: DataFrame) -> DataFrame:
     """Per document: doc_id, n_bytes, n_removed, n_spans (runs removed) and kept_sha256.
 
     A byte goes if any 50-byte string over it also starts in a document with a smaller id.
     A null or short text keeps all it has.  Rows with equal ids count as one document, so
-    they don't remove each other; rows without an id remove nothing and keep everything.
+    they don't remove each other, but each keeps its own places; rows without an id remove nothing and keep everything.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    texts = _with_variant(documents)
     size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     buckets = max(LEAST_BUCKETS, size // BYTES_PER_BUCKET)
     in_runs = write_job_table(spark, _settled(
         texts.where("doc_id is not null").mapInArrow(_rank_runs(buckets), _ENTRIES)), "settled_runs")
     alone = write_job_table(spark, _settled(
-        texts.join(in_runs, "doc_id").mapInArrow(_rank_positions(buckets), _ENTRIES)), "settled_positions")
+        texts.join(in_runs, ["doc_id", "variant"]).mapInArrow(_rank_positions(buckets), _ENTRIES)), "settled_positions")
     found = (in_runs.withColumnRenamed("places", "runs")
-             .join(alone.withColumnRenamed("places", "positions"), "doc_id", "left"))
-    return texts.join(found, "doc_id", "left").mapInArrow(
+             .join(alone.withColumnRenamed("places", "positions"), ["doc_id", "variant"], "left"))
+    return texts.join(found, ["doc_id", "variant"], "left").mapInArrow(
         _cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

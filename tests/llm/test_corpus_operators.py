@@ -86,6 +86,17 @@ def test_repeated_strings(docs, none):
     assert repeats.remove_repeats(none).count() == 0
 
 
+def test_texts_with_one_id_lose_only_their_own_repeats(spark):
+    # Made-up texts: id 2 has a long text that repeats id 1's end, a short one, and one that repeats its start.
+    own = " ".join(f"own{i}" for i in range(200))
+    rows = [(1, LONG), (2, f"{own} {LONG[-400:]}"), (2, own[:120]), (2, f"{LONG[:300]}# {own[:90]}")]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    earlier = {LONG[k:k + 50] for k in range(len(LONG) - 49)}
+    gone = [{k + j for k in range(len(text) - 49) if i > 1 and text[k:k + 50] in earlier for j in range(50)} for i, text in rows]
+    assert sorted((r.doc_id, r.n_bytes, r.n_removed) for r in found) == sorted(
+        (i, len(text), len(g)) for (i, text), g in zip(rows, gone))
+
+
 def test_only_strings_of_earlier_documents_are_cut():
     for place, removed in ((14, 50), (15, 0)):
         batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [LONG], "runs": pa.array([None], pa.list_(pa.binary())),
