@@ -23,20 +23,17 @@ from recurra.operators.enrich import canonicalize_parent
 from recurra.operators.timeseries import (calendar, expand_active_months, is_quarter_end_month,
                                           month_series, sparse_lag, with_month_end)
 from recurra.plans.billing import recurring_subset
+from recurra.plans.channels import recurring_acquired
 from recurra.plans.lines import TYPED_LINES_SQL, typed_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
-# Acquired-company streams that are not recurring revenue.
-NON_RECURRING_STREAMS = ("Professional Services", "Perpetual License")
 WATERFALL_COLUMNS = ["line_key", "source", "parent_clean", "product", "month_end", "acv"]
 
 
 def proforma_recurring(spark: SparkSession, root: str) -> DataFrame:
-    pf = load_table(spark, root, "proforma_lines")
-    keep = ~F.coalesce(F.upper("stream").isin(*[s.upper() for s in NON_RECURRING_STREAMS]),
-                       F.lit(False))
-    pf = canonicalize_parent(pf.where(keep), load_table(spark, root, "parent_aliases"))
+    pf = canonicalize_parent(recurring_acquired(load_table(spark, root, "proforma_lines")),
+                             load_table(spark, root, "parent_aliases"))
     return pf.select(
         F.concat(F.lit("P|"), F.col("row_id").cast("string")).alias("line_key"),
         F.lit("Proforma").alias("source"), "parent_clean", "product",

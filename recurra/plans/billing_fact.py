@@ -29,6 +29,7 @@ from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
 from recurra.plans.billing import (append_months, assign_row_ids, attach_invoice_tiers,
                                    future_months)
+from recurra.plans.channels import channel_rules
 from recurra.plans.crm import crm_lookup, is_direct_line, join_crm
 from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key
 from recurra.sources.sinks import write_job_table
@@ -127,7 +128,7 @@ def salesperson_location(*known: Column) -> Column:
 
 def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     """Typed ledger lines with every billing label and measure, one row per line."""
-    lines = K.with_channel(typed_lines(spark, root))
+    lines = K.with_channel(typed_lines(spark, root), channel_rules(spark, root, "billing"))
     lines = K.product_taxonomy(lines, load_table(spark, root, "product_lookup"))
     lines = with_invoice_key(C.billing_measures(lines, as_of=as_of))
     # Both per-invoice joins run on the same key: the lines are shuffled once.

@@ -22,6 +22,7 @@ from recurra.operators import feeds as FD
 from recurra.operators import merge as M
 from recurra.operators.enrich import sized_broadcast
 from recurra.plans import arr
+from recurra.plans.channels import channel_rules
 from recurra.plans.feeds import closed_lines, plan_scenario_feed
 from recurra.plans.lines import typed_lines
 from recurra.sources.tables import load_table
@@ -83,7 +84,7 @@ def feed_rows(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     plans = plan_scenario_feed(spark, root, as_of)
     plan_channel = F.when(F.col("direct_indirect").ilike("%Ecomm%"), "Ecomm").otherwise(
         "Direct")
-    closed = C.billing_measures(closed_lines(K.with_channel(typed_lines(spark, root)), as_of),
+    closed = C.billing_measures(closed_lines(K.with_channel(typed_lines(spark, root), channel_rules(spark, root, "billing")), as_of),
                                 as_of=as_of)
     direct, ecomm, billings = F.lit("Direct"), F.lit("Ecomm"), F.lit("Billings")
     parts = [

@@ -83,6 +83,10 @@ SCHEMAS: dict[str, T.StructType] = {
         *_text("scenario", "product_name", "product_map", "core_ent_flag", "direct_indirect",
                "order_type_final"),
         ("amount_usd", _M), ("acv", _M), ("my", _M), ("renewal_metric", _S)),
+    "channel_rules": _schema(
+        ("rule_id", _L), ("fact", _S), ("step", _I),
+        *_text("product", "datasource", "customercategory", "type", "direct_ecomm_flag", "name_part"),
+        ("external_blank", T.BooleanType()), ("last_date", _D), ("channel", _S)),
 }
 
 
