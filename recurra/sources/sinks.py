@@ -34,10 +34,11 @@ def rebuild_table(df: DataFrame, path: str, schema: T.StructType | None = None,
 
 
 def write_job_table(spark: SparkSession, df: DataFrame, name: str,
-                    partition_by: list[str] | None = None) -> DataFrame:
+                    partition_by: list[str] | None = None,
+                    schema: T.StructType | None = None) -> DataFrame:
     """Write ``df`` as a new version of job table ``name`` and return it read back."""
     path = os.path.join(new_run_dir(spark, name), name)
-    return rebuild_table(df, path, partition_by=partition_by)
+    return rebuild_table(df, path, schema, partition_by)
 
 
 def write_clustered(df: DataFrame, path: str, by: str | list[str], files: int | None = None
