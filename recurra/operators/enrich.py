@@ -145,6 +145,11 @@ def any_key_fanout(df: DataFrame, dim: DataFrame, dim_key: str, keys: Sequence[C
             .where(F.col("matches") > 1))
 
 
+def extend_dimension(dim: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The dimension with the ``rows`` appended whose key it lacks; rows it has are never replaced."""
+    return dim.unionByName(rows.join(dim.select(key), key, "left_anti"))
+
+
 def missing_keys(a: DataFrame, b: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``a`` whose key has no match in ``b`` (left anti-join)."""
     return a.join(b.select(*on).distinct(), list(on), "left_anti")

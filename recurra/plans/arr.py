@@ -12,18 +12,19 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.config import DEFAULT_AS_OF
 from recurra.functions.columns import (annualize, from_units, month_end_from_index, month_index,
                                        quarter_index, to_units)
 from recurra.operators import contracts as C
+from recurra.operators.channels import channel_decision
 from recurra.operators.enrich import canonicalize_parent
 from recurra.operators.timeseries import (calendar, expand_active_months, is_quarter_end_month,
                                           month_series, sparse_lag, with_month_end)
 from recurra.plans.billing import recurring_subset
-from recurra.plans.channels import recurring_acquired
+from recurra.plans.channels import ACQUIRED_ATTRIBUTES, LEDGER_ATTRIBUTES, recurring_acquired
 from recurra.plans.lines import TYPED_LINES_SQL, typed_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
@@ -31,7 +32,7 @@ from recurra.sources.tables import load_table
 WATERFALL_COLUMNS = ["line_key", "source", "parent_clean", "product", "month_end", "acv"]
 
 
-def proforma_recurring(spark: SparkSession, root: str) -> DataFrame:
+def proforma_recurring(spark: SparkSession, root: str, rules: list[Row] | None = None) -> DataFrame:
     pf = canonicalize_parent(recurring_acquired(load_table(spark, root, "proforma_lines")),
                              load_table(spark, root, "parent_aliases"))
     return pf.select(
@@ -39,20 +40,25 @@ def proforma_recurring(spark: SparkSession, root: str) -> DataFrame:
         F.lit("Proforma").alias("source"), "parent_clean", "product",
         F.col("contract_start_date").alias("contract_start"),
         F.col("contract_end_date").alias("contract_end"),
-        F.col("acv").cast("double").alias("acv"))
+        F.col("acv").cast("double").alias("acv"), *_channel(rules, ACQUIRED_ATTRIBUTES))
 
 
-def arr_lines(spark: SparkSession, root: str,
-              rules: C.RecurringRules = C.RecurringRules()) -> DataFrame:
-    """ARR-eligible ledger lines and acquired-company rows with their ACV."""
+def _channel(rules: list[Row] | None, attributes: dict[str, str]) -> list[Column]:
+    return [] if rules is None else [channel_decision(rules, attributes)["channel"].alias("channel")]
+
+
+def arr_lines(spark: SparkSession, root: str, rules: C.RecurringRules = C.RecurringRules(),
+              channel_rules: list[Row] | None = None) -> DataFrame:
+    """ARR-eligible ledger lines and acquired-company rows with their ACV, and with their
+    channel if its rules are given."""
     ledger = recurring_subset(typed_lines(spark, root), rules)
     n = C.contract_length("contract_start", "contract_end")
     ledger = ledger.select(
         F.concat_ws("|", "feed", F.col("transaction_id").cast("string"),
                     F.col("lineid").cast("string")).alias("line_key"),
         F.lit("As Reported").alias("source"), "parent_clean", "product", "contract_start",
-        "contract_end", annualize("amount_usd", n).alias("acv"))
-    return ledger.unionByName(proforma_recurring(spark, root))
+        "contract_end", annualize("amount_usd", n).alias("acv"), *_channel(channel_rules, LEDGER_ATTRIBUTES))
+    return ledger.unionByName(proforma_recurring(spark, root, channel_rules))
 
 
 def waterfall_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -311,7 +317,8 @@ def arr_metrics_feed(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 # -- reference SQL: dense forms (range join to a calendar, scaffold and lag) ----------------
 
-_UNITS = "((case when acv < 0 then -1 else 1 end) * floor(abs(acv) * 1000000 + 0.5))::bigint"
+# An ACV in whole micro-units, halves rounded away from zero.
+UNITS_SQL = "((case when acv < 0 then -1 else 1 end) * floor(abs(acv) * 1000000 + 0.5))::bigint"
 
 ARR_LINES_SQL = f"""
 lines as ({TYPED_LINES_SQL}),
@@ -342,7 +349,7 @@ wf as (select al.line_key, al.source, al.parent_clean, al.product, c.month_end,
 ARR_WATERFALL_SQL = f"with {ARR_LINES_SQL} select * from wf"
 
 _MONTHLY_DENSE = f"""
-g as (select {{keys}}, month_end, sum({_UNITS}) u from wf where month_end is not null
+g as (select {{keys}}, month_end, sum({UNITS_SQL}) u from wf where month_end is not null
       group by all),
 b as (select min(month_end) lo, max(month_end) hi from g),
 mc as (select last_day(d::date) month_end from (

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from recurra.functions.columns import blank_to_null, contains_any, is_blank
 from recurra.operators.contracts import effective_close_date
-from recurra.plans.lines import (INVOICE_KEY, LINE_IDENTITY, typed_lines, with_invoice_key,
-                                 with_lines)
+from recurra.plans.lines import (INVOICE_KEY, LINE_IDENTITY, current_ledger, type_staging,
+                                 typed_lines, with_invoice_key, with_lines)
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
 
@@ -153,6 +153,33 @@ def effective_close_dates(spark: SparkSession, root: str) -> DataFrame:
                         .alias("effective_close_date"))
 
 
+def booking_billing_match(spark: SparkSession, root: str) -> DataFrame:
+    """Each booking with what was billed on the invoices it cites.
+
+    Invoices are summed before they meet the references, so no ledger line counts twice for a
+    booking.  An invoice that several bookings cite marks all of them as shared; each shows
+    the whole billed amount.
+    """
+    bookings = load_table(spark, root, "crm_bookings").select("booking_id", "amount_usd", "invoice_list")
+    tokens = F.array_distinct(F.filter(split_tokens(normalize_list(F.col("invoice_list"))), lambda t: F.length(t) >= MIN_TOKEN_CHARS))
+    cited = bookings.select("booking_id", F.explode(F.when(~is_junk(F.col("invoice_list")), tokens)).alias("invoice_no"))
+    billed = (type_staging(current_ledger(spark, root)).groupBy(F.col("invoiceno").alias("invoice_no"))
+              .agg(F.sum("amount_usd").alias("_billed")))
+    citations = cited.groupBy("invoice_no").agg(F.count("*").alias("_bookings"))
+    # Only cited invoices go on, each once, with the number of bookings that cite it.
+    found = cited.join(citations.join(billed, "invoice_no", "left"), "invoice_no").groupBy("booking_id").agg(
+        F.count("*").cast("int").alias("_cited"), F.count("_billed").cast("int").alias("_found"),
+        F.sum("_billed").cast("decimal(38,2)").alias("billed_usd"),
+        F.max(F.col("_billed").isNotNull() & (F.col("_bookings") > 1)).alias("_shared"))
+    out = bookings.join(found, "booking_id", "left").withColumns({
+        "cited_invoices": F.coalesce("_cited", F.lit(0)), "invoices_found": F.coalesce("_found", F.lit(0))})
+    status = (F.when(F.col("cited_invoices") == 0, "No reference").when(F.col("invoices_found") == 0, "Not billed")
+              .when(F.col("invoices_found") < F.col("cited_invoices"), "Partly found").otherwise("Billed"))
+    return out.select("booking_id", "amount_usd", "cited_invoices", "invoices_found", "billed_usd",
+                      (F.col("amount_usd") - F.col("billed_usd")).cast("decimal(38,2)").alias("difference_usd"),
+                      F.coalesce("_shared", F.lit(False)).alias("shared"), status.alias("status"))
+
+
 # -- reference SQL ---------------------------------------------------------------------------
 
 _JUNK_SQL = " or ".join(f"invoice_list ilike '%{w}%'" for w in JUNK_WORDS)
@@ -206,3 +233,22 @@ select l.transaction_id, l.lineid, l.date, c.crm_closedate,
        then c.crm_closedate else l.date end effective_close_date
 from transaction_lines l left join crm c on c.invoice_no = l.invoiceno
 """)
+
+BOOKING_BILLING_MATCH_SQL = with_lines(f"""
+, listed as (select booking_id, trim(unnest(string_split(replace(replace(invoice_list, ' ', '/'), '///', '/'), '/'))) invoice_no
+             from crm_bookings where not ({_JUNK_SQL})),
+cited as (select distinct * from listed where length(invoice_no) >= {MIN_TOKEN_CHARS}),
+found as (select distinct booking_id, invoice_no from cited join transaction_lines on invoiceno = invoice_no),
+counted as (
+  select b.booking_id, b.amount_usd, (select count(*) from cited c where c.booking_id = b.booking_id)::int cited_invoices,
+    (select count(*) from found f where f.booking_id = b.booking_id)::int invoices_found,
+    (select sum(l.amount_usd)::decimal(38,2) from transaction_lines l join found f on f.invoice_no = l.invoiceno
+     where f.booking_id = b.booking_id) billed_usd,
+    exists (select 1 from found f join cited o on o.invoice_no = f.invoice_no and o.booking_id <> f.booking_id
+            where f.booking_id = b.booking_id) shared
+  from crm_bookings b)
+select booking_id, amount_usd, cited_invoices, invoices_found, billed_usd, (amount_usd - billed_usd)::decimal(38,2) difference_usd, shared,
+  case when cited_invoices = 0 then 'No reference' when invoices_found = 0 then 'Not billed'
+    when invoices_found < cited_invoices then 'Partly found' else 'Billed' end status
+from counted
+""")

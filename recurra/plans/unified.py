@@ -21,10 +21,10 @@ from recurra.operators import contracts as C
 from recurra.operators import feeds as FD
 from recurra.operators import merge as M
 from recurra.operators.enrich import sized_broadcast
-from recurra.plans import arr
 from recurra.plans.channels import channel_rules
 from recurra.plans.feeds import closed_lines, plan_scenario_feed
 from recurra.plans.lines import typed_lines
+from recurra.plans.metrics_table import arr_by_channel
 from recurra.sources.tables import load_table
 
 MONEY = "decimal(38,6)"
@@ -104,9 +104,9 @@ def feed_rows(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
         _shape(plans, source=F.lit("Plan"), type="type", date="date", product="product_name",
                channel=plan_channel, order_type="order_type_final", amount_usd="amount_usd",
                acv="acv", my="my"),
-        _shape(arr.arr_metrics_feed(spark, root, as_of), source=F.lit("ARR"), type=F.lit("ARR"),
+        _shape(arr_by_channel(spark, root, as_of), source=F.lit("ARR"), type=F.lit("ARR"),
                date="period_end", parent_unmasked="parent_clean", product="product",
-               channel=direct, acv="acv", acv_prior="acv_prior"),
+               channel="channel", acv="acv", acv_prior="acv_prior"),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from recurra.operators import feeds as FD
 from recurra.operators import merge as M
-from recurra.plans import arr, feeds, unified
+from recurra.operators.classify import with_channel
+from recurra.plans import feeds, metrics_table, unified
+from recurra.plans.channels import channel_rules
 from recurra.plans.lines import typed_lines
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
@@ -34,12 +36,15 @@ def test_each_feed_arrives_whole(spark, odd_root):
         n, amt = df.count(), df.agg(F.sum("amount_usd")).first()[0]
         assert got[source][0] == n, source
         assert abs(float(got[source][1] or 0) - float(amt or 0)) < 0.01, source
-    arr_rows = arr.arr_metrics_feed(spark, odd_root, AS_OF)
+    arr_rows = metrics_table.arr_by_channel(spark, odd_root, AS_OF)
     assert got["ARR"][0] == arr_rows.count()
+    assert {r[0] for r in u.where("source = 'ARR'").select("channel").distinct().collect()} == {"Direct", "Ecomm"}
     assert abs(float(got["ARR"][2]) - arr_rows.agg(F.sum("acv")).first()[0]) < 1e-3
     assert u.where(F.col("source_group").isNull() | F.col("record_id").isNull()).isEmpty()
     actuals = u.where("source = 'Actuals'")
-    assert {r[0] for r in actuals.select("channel").distinct().collect()} == {"Direct", "Ecomm"}
+    closed = feeds.closed_lines(with_channel(typed_lines(spark, odd_root), channel_rules(spark, odd_root, "billing")), AS_OF)
+    assert ({tuple(r) for r in actuals.groupBy("channel").agg(F.sum("row_count")).collect()}
+            == {tuple(r) for r in closed.groupBy("direct_ecomm_flag").count().collect()})
     assert actuals.where("acv is null or my is null or acv + my <> amount_usd").isEmpty()
 
 
