@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recurra.llm.text import row_key, table, without_rows
+from recurra.operators.enrich import sized_broadcast
 from recurra.sources.sinks import write_job_table
 
 # Share of the mixed tokens that each domain is to have.
@@ -28,6 +29,8 @@ ANCHOR = "clean"
 # Hashed words and word starts, and the letters of a start.
 FEATURES = 131072
 START = 4
+# Most labelled documents of a domain that the classifier learns from; rarer domains give all.
+LABELLED = 300_000
 # Standard deviations by which a count must differ from the expected one to tell anything.
 SURE = 4.0
 # Log ratio that a word must exceed: weaker ones are many in long texts and speak for their subject.
@@ -50,6 +53,13 @@ def labelled_domains(labels: DataFrame) -> DataFrame:
     return labels.where("doc_id is not null and quality is not null").select("doc_id", domain.alias("domain"))
 
 
+def sampled_labels(labelled: DataFrame, most: int = LABELLED) -> DataFrame:
+    """About ``most`` labelled documents of each domain, drawn by a hash of doc_id."""
+    sizes = labelled.groupBy("domain").agg(F.count("*").alias("_n"))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("label")), F.lit(1 << 30)) * F.col("_n") < F.lit(float(most << 30))
+    return labelled.join(F.broadcast(sizes), "domain").where(drawn).select("doc_id", "domain")
+
+
 def with_places(documents: DataFrame) -> DataFrame:
     """Replace text by n_tokens (words and runs of symbols) and places, its hashed words and their starts.
 
@@ -74,16 +84,17 @@ def _weight(n: float, expected: float) -> float:
     return math.copysign(max(0.0, min(abs(ratio) - LEAST_RATIO, abs(ratio) * (1 - SURE / surprise))), ratio)
 
 
-def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[list[float], list[list[float]]]:
-    """Log odds of each domain for a text without any telling word, and its weight for each place.
+def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str]) -> tuple[list[float], dict[int, list[float]]]:
+    """Log odds of each domain for a text without any telling word, and its weights by telling place.
 
-    ``documents`` has doc_id, lang and places.  All labelled documents count.  What a domain
+    ``documents`` has doc_id, lang and places.  The labelled ones are few enough to be
+    broadcast (see ``sampled_labels``), so the places of the others stay put.  What a domain
     is expected to hold is reckoned language by language, so that the words of a language
     with many toxic texts don't pass for toxic; what reaches the driver is two numbers per
     domain and place.  The marks of a domain count by their absence too.
     """
     # Place -1 stands for the document itself.
-    held = documents.join(labelled, "doc_id").select(
+    held = documents.join(sized_broadcast(labelled), "doc_id").select(
         F.coalesce("lang", F.lit("")).alias("lang"), "domain", F.explode(F.array_append("places", F.lit(-1))).alias("place"))
     counted = write_job_table(documents.sparkSession, held.groupBy("lang", "place").agg(
         *(F.count_if(F.col("domain") == d).alias(f"n{i}") for i, d in enumerate(domains))), "domain_counts")
@@ -91,15 +102,20 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str])
     shares = counted.where("place = -1").select("lang", *((F.try_divide(f"n{i}", every)).alias(f"s{i}") for i in range(len(domains))))
     rows = counted.join(F.broadcast(shares), "lang").groupBy("place").agg(
         *(F.sum(f"n{i}").alias(f"n{i}") for i in range(len(domains))),
-        *(F.coalesce(F.sum(every * F.col(f"s{i}")), F.lit(0.0)).alias(f"e{i}") for i in range(len(domains)))).collect()
+        *(F.coalesce(F.sum(every * F.col(f"s{i}")), F.lit(0.0)).alias(f"e{i}") for i in range(len(domains))))
+    # Only places whose count is surprising in some domain have a weight.
+    surprising = reduce(Column.__or__, (
+        F.coalesce(F.col(f"n{i}") * F.ln(F.try_divide(f"n{i}", f"e{i}")), F.lit(0.0)) - F.col(f"n{i}") + F.col(f"e{i}") >= SURE * SURE / 2
+        for i in range(len(domains))))
+    rows = rows.where((F.col("place") == -1) | surprising).collect()
     labelled_texts = next((row for row in rows if row.place == -1), None)
     sizes = [labelled_texts[f"n{i}"] if labelled_texts else 0 for i in range(len(domains))]
     whole = max(1, sum(sizes))
     # Only a domain without any labelled document has no odds.
     told = {i: n for i, n in enumerate(sizes) if n} or dict.fromkeys(range(len(domains)), 1)
-    starts, weights = [], []
+    starts, weights = [], {}
     for i in range(len(domains)):
-        start, found = math.log(told[i] / sum(told.values())) if i in told else -1e9, [0.0] * FEATURES
+        start = math.log(told[i] / sum(told.values())) if i in told else -1e9
         for row in rows:
             weight = _weight(row[f"n{i}"], row[f"e{i}"]) if row.place >= 0 else 0.0
             if weight > 0:
@@ -107,22 +123,23 @@ def learn_domains(documents: DataFrame, labelled: DataFrame, domains: list[str])
                 absent = math.log((1 - min(0.99, usual * math.exp(weight))) / (1 - usual))
                 start, weight = start + absent, weight - absent
             if weight:
-                found[row.place] = weight
+                weights.setdefault(row.place, [0.0] * len(domains))[i] = weight
         starts.append(start)
-        weights.append(found)
     return starts, weights
 
 
-def with_membership(documents: DataFrame, starts: list[float], weights: list[list[float]]) -> DataFrame:
+def with_membership(documents: DataFrame, starts: list[float], weights: dict[int, list[float]]) -> DataFrame:
     """Replace places by p0, p1, ..., the odds of each domain."""
     # Constant text that Spark turns into an array once, when it plans the query.
     constant = lambda values, kind: f"cast(split('{','.join(values)}', ',') as array<{kind}>)"
-    folded = [constant((f"{w:.3g}" for w in found), "double") for found in weights]
-    telling = constant(("1" if any(found) else "0" for found in zip(*weights)), "boolean")
+    # Slot 0 is that of all places that tell nothing.
+    slots = dict(zip(weights, range(1, len(weights) + 1)))
+    slot_of = constant((str(slots.get(place, 0)) for place in range(FEATURES)), "int")
+    folded = [constant(("0", *(f"{found[i]:.3g}" for found in weights.values())), "double") for i in range(len(starts))]
     start = ", ".join(f"'s{i}', cast({at} as double)" for i, at in enumerate(starts))
     step = ", ".join(f"'s{i}', a.s{i} + get({found}, w)" for i, found in enumerate(folded))
     scored = documents.withColumn("_s", F.expr(
-        f"aggregate(filter(places, w -> get({telling}, w)), named_struct({start}), (a, w) -> named_struct({step}))"))
+        f"aggregate(filter(transform(places, p -> get({slot_of}, p)), w -> w > 0), named_struct({start}), (a, w) -> named_struct({step}))"))
     scores = [F.col(f"_s.s{i}") for i in range(len(starts))]
     best = F.greatest(*scores)
     odds = [F.exp(s - best) for s in scores]
@@ -173,7 +190,8 @@ def _rated(documents: DataFrame, labels: DataFrame, targets: dict[str, float]) -
     lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
     placed = write_job_table(spark, with_places(
         documents.select("doc_id", row_key().alias("row"), lang.alias("lang"), "text")), "places")
-    starts, weights = learn_domains(placed, labelled_domains(labels), list(targets))
+    labelled = write_job_table(spark, sampled_labels(labelled_domains(labels)), "labelled")
+    starts, weights = learn_domains(placed, labelled, list(targets))
     members = write_job_table(spark, with_membership(placed.drop("lang"), starts, weights), "memberships")
     rated, told = fit_rates(members, targets)
     write_job_table(spark, spark.range(1).select(F.inline(F.array(*(
@@ -208,7 +226,7 @@ def repeat_by_rate(documents: DataFrame, labels: DataFrame) -> DataFrame:
     # Most documents are read once and need no row here.
     other = write_job_table(documents.sparkSession, _rated(documents, labels, TARGETS).select(
         "row", times.alias("times")).where("times <> 1").distinct(), "times")
-    more = other.where("times > 1")
+    more = sized_broadcast(other.where("times > 1"))
     again = documents.join(more, row_key() == more["row"]).withColumn(
         "_time", F.explode(F.sequence(F.lit(1), more["times"]))).select(*(documents[c] for c in documents.columns))
     return without_rows(documents, other.select("row")).union(again)

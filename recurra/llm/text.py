@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recurra.operators.enrich import sized_broadcast
+
 # Lower-cases A-Z, keeps digits, letters and every byte of a non-ASCII character, and
 # turns all other bytes into a blank, so that split() yields the words.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90
@@ -24,7 +26,11 @@ def row_key() -> Column:
 
 
 def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose row key isn't among the rejected ones (column row)."""
+    """The documents whose row key isn't among the rejected ones (column row).
+
+    The keys are broadcast while a check finds them few, so that texts stay where they are.
+    """
+    rejected = sized_broadcast(rejected)
     return documents.join(rejected, row_key() == rejected["row"], "left_anti")
 
 
