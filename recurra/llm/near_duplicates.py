@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from recurra.llm.graph import connected_groups
 from recurra.llm.text import blank_apart, row_key, table, utf8_values, without_rows
+from recurra.operators.enrich import sized_broadcast
 from recurra.sources.sinks import write_job_table
 
 SHINGLE = 5
@@ -29,9 +30,10 @@ RECALL = 0.999
 DEPTH = 3
 # Buckets of more documents are split while paths last.
 SPLIT_ABOVE = 8
-# Large buckets of alike documents are compared in blocks of this size, so that no task
-# holds more than two blocks.
-BLOCK = 500
+# Large buckets of alike documents are compared in blocks of about so many documents and
+# shingles, so that no task holds more than two blocks, some 20 MB of shingles.
+BLOCK = 2000
+BLOCK_SHINGLES = 2_500_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _SEGMENT = 1 << 20
@@ -170,16 +172,17 @@ def _buckets(distinct: DataFrame, similarity: float) -> DataFrame:
         shared = write_job_table(spark, members.groupBy("path").agg(
             F.count("*").alias("n"), F.min("size").alias("low"), F.max("size").alias("high"))
             .where((F.col("n") > 2) | (F.col("n") == 2) & (F.col("low") >= similarity * F.col("high")))
-            .select("path", "n"), "shared_paths")
+            .select("path", "n", "high"), "shared_paths")
         large = shared.where(F.col("n") > SPLIT_ABOVE).select(F.col("path").alias("up"))
         small = shared if level == DEPTH - 1 else shared.where(F.col("n") <= SPLIT_ABOVE)
-        parts.append(members.join(small, "path").select("path", "n", "key"))
+        parts.append(members.join(small, "path").select("path", "n", "high", "key"))
     found = write_job_table(spark, parts[0].union(parts[1]).union(parts[2]), "bucket_members")
+    blocks = F.greatest(F.ceil(F.col("n") / BLOCK), F.ceil(F.col("n") * F.col("high") / BLOCK_SHINGLES))
     kept = (found.groupBy("path", "n").agg(F.bit_xor(F.xxhash64("key")).alias("a"),
                                            F.bit_xor(F.xxhash64("key", F.lit(1))).alias("b"))
             .groupBy("n", "a", "b").agg(F.min("path").alias("path")))
     return write_job_table(spark, found.join(kept.select("path"), "path").select(
-        "path", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"), "key"), "buckets")
+        "path", F.when(F.col("n") > SPLIT_ABOVE, blocks).otherwise(1).cast("int").alias("blocks"), "key"), "buckets")
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -319,7 +322,7 @@ def keep_one_of_each(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """
     copies = write_job_table(spark, _classes(documents).where("row <> first_row or n_copies > 0").select(
         "row", (F.col("row") == F.col("first_row")).alias("stays")), "class_copies")
-    repeated = copies.where("stays").groupBy("row").count().where("count > 1").select("row")
+    repeated = sized_broadcast(copies.where("stays").groupBy("row").count().where("count > 1").select("row"))
     others = without_rows(documents, copies.where("not stays").select("row").union(repeated))
     return others.union(documents.join(repeated, row_key() == repeated["row"], "left_semi")
                         .dropDuplicates(["doc_id", "text"]))
