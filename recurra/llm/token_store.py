@@ -16,7 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.config import new_run_dir
@@ -29,6 +29,8 @@ CACHED_PIECES = 600_000
 ROWS_PER_BATCH = 512
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+# White space that is neither a blank nor a line feed.
+_OTHER_SPACE = re.compile(r"[^\S \n]")
 _WORD = re.compile(rf"([ ]?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
@@ -72,7 +74,7 @@ class PieceEncoder:
         # A single blank or line feed between other characters starts a new piece for the
         # tokenizer.  Texts with other white space or special tokens are encoded whole.
         if (len(text.split()) != text.count(" ") + text.count("\n") + 1
-                or "\x01" in text or "<|" in text):
+                or "\x01" in text or "<|" in text or _OTHER_SPACE.search(text)):
             return self._whole(text)
         pieces = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").split("\x01")
         known = self.known
@@ -145,11 +147,16 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
     return stored if doc_ids is None else stored.where(F.col("doc_id").isin(doc_ids))
 
 
+def file_number(name: Column) -> Column:
+    """The number of a part file; names alone sort part-100000 before part-99999."""
+    return F.regexp_extract(name, r"part-(\d+)", 1).try_cast("long")
+
+
 def token_ranges(spark: SparkSession, path: str) -> DataFrame:
     """Where each stored document lies in the stream of all ids, read back from the files.
 
     Columns doc_id, start (ids of all documents before it), n_tokens and ids_crc32 (of its
-    ids as little-endian 32-bit integers).  Files follow each other in name order.
+    ids as little-endian 32-bit integers).  Files follow each other by the number in their names.
     """
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +175,7 @@ def token_ranges(spark: SparkSession, path: str) -> DataFrame:
     measured = placed.mapInArrow(measure, "doc_id long, n_tokens long, ids_crc32 long, "
                                           "file string, block long, row long")
     sizes = stored.groupBy("file").agg(F.sum(F.size("tokens")).alias("in_file"))
-    before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(file_number(F.col("file")), "file").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("file", F.coalesce(F.sum("in_file").over(before), F.lit(0)).alias("base"))
     earlier = (Window.partitionBy("file").orderBy("block", "row")
                .rowsBetween(Window.unboundedPreceding, -1))
