@@ -27,10 +27,14 @@ TRAINING_PAGES = 200
 TRAINING_CHARS = 50_000
 PATH_SLOTS, WORD_SLOTS, HIDDEN = 192, 64, 16
 PAGES_PER_BATCH = 128
+# Blocks, padding included, that the network reads together; a longer page is read alone.
+BLOCKS_AT_ONCE = 8192
 
+# Quotes count only where a value starts.  No choice is ever taken back, and a tag ends where
+# the next one starts, so unclosed tags take no longer than others.
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|select)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.S | re.I)
+    r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|select)\b[^<>]*+>.*?(?:</\1\s*>|$)|<[!?][^<>]*+>"
+    r"|<(/?)([a-zA-Z][^\s/<>]*+)((?:[^=<>]|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>|([^<]+|<)", re.S | re.I)
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _INLINE = set("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u "
               "var wbr img ins del label tt big".split())
@@ -196,8 +200,10 @@ _OUTSIDE = {name.split()[-1] for name in AROUND} | {"head", "title", "button"}
 
 
 def marked_article(blocks: list[Block]) -> np.ndarray:
-    """Labels of the blocks of a page that marks its article."""
-    return np.array([bool({"article", "main"} & set(path)) and not _OUTSIDE & set(path) for path, _ in blocks], np.float32)
+    """Labels of a page's blocks: those in its marked article, or all if it marks none, but nothing around it."""
+    inside = [bool({"article", "main"} & set(path)) for path, _ in blocks]
+    return np.array([(held or not any(inside)) and not _OUTSIDE & set(path)
+                     for held, (path, _) in zip(inside, blocks)], np.float32)
 
 
 def rewritten(blocks: list[Block], labels: np.ndarray, rng: np.random.Generator) -> tuple[list[Block], np.ndarray]:
@@ -228,9 +234,14 @@ def rewritten(blocks: list[Block], labels: np.ndarray, rng: np.random.Generator)
 
 
 def learn_labeller(pages: DataFrame) -> BlockLabeller:
-    """A labeller trained on about TRAINING_PAGES pages that mark their article, drawn by a hash of page_id."""
-    marked = (pages.where(F.length("html") <= TRAINING_CHARS).where("html rlike '(?i)<(article|main)[ >]'")
-              .select("page_id", "html"))
+    """A labeller trained on about TRAINING_PAGES pages that mark their article, drawn by a hash of page_id.
+
+    Where no page does, it learns from pages that mark what is around theirs.
+    """
+    usable = pages.where(F.length("html") <= TRAINING_CHARS).select("page_id", "html")
+    marked = usable.where("html rlike '(?i)<(article|main)[ >]'")
+    if marked.isEmpty():
+        marked = usable
     share = int(1_000_000 * TRAINING_PAGES / max(1, marked.count())) + 1
     drawn = marked.where(F.pmod(F.xxhash64("page_id"), F.lit(1_000_000)) < share).orderBy("page_id").limit(2 * TRAINING_PAGES)
     rng, examples = np.random.default_rng(1), []
@@ -260,8 +271,11 @@ def main_texts(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
                 texts = [""] * len(cut)
                 # Pages of like length are read together, so padding stays short.
                 order = sorted((i for i, blocks in enumerate(cut) if blocks), key=lambda i: len(cut[i]))
-                for first in range(0, len(order), 32):
-                    group = order[first:first + 32]
+                while order:
+                    n = 1
+                    while n < min(32, len(order)) and (n + 1) * len(cut[order[n]]) <= BLOCKS_AT_ONCE:
+                        n += 1
+                    group, order = order[:n], order[n:]
                     scores = shared.value.scores(*padded([features(cut[i]) for i in group]))
                     for column, i in enumerate(group):
                         texts[i] = " ".join(t for (_, t), s in zip(cut[i], scores[:, column]) if s > 0.5)
