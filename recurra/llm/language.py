@@ -8,7 +8,6 @@ filter would report by chance, decide.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -28,7 +27,6 @@ TABLE_BITS = 17
 PROBES = 3
 UNKNOWN = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
 _letters: list[np.ndarray] = []
 
 
@@ -76,7 +74,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and the share of the text's n-grams that speak for it, from 0 to 1."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         slots = _slots(grams(text))
         hits = []

@@ -35,12 +35,14 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     counts: a response's own, a resolved revisit's earlier response), outcome and
     merged_headers, with names in lower case.  Outcomes: ``response``; ``resolved``;
     ``changed`` if an entity tag, digest or date that both records have differs;
-    ``missing`` without an earlier response, a URL or a time.
+    ``missing`` without an earlier complete and successful response, a URL or a time.
 
     One address may hold a large part of all captures.  Its captures are therefore searched
     day by day, and what each day ends with is carried to the next ones, one row a day.
     """
     order = ["captured_at", "record_id"]
+    # Errors, partial content and the like are no bodies that a revisit could stand for.
+    whole = F.col("status").between(200, 299) & (F.col("status") != 206)
     known = (F.col("canonical") != "") & F.col("captured_at").isNotNull()
     rows = (captures.select("record_id", "url", "captured_at", "kind", "status", "headers", "digest")
             .withColumn("canonical", F.coalesce(canonical_url(F.col("url")), F.lit("")))
@@ -48,7 +50,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
             .withColumn("_key", F.when(known, F.col("canonical")).otherwise(
                 F.concat(F.lit(" "), F.coalesce(F.col("record_id").cast("string"), F.lit("")))))
             .withColumn("_day", F.to_date("captured_at"))
-            .withColumn("_full", F.when((F.col("kind") == "response") & known,
+            .withColumn("_full", F.when((F.col("kind") == "response") & known & whole,
                                         F.struct("captured_at", "record_id", "status", "headers", "digest"))))
     before = Window.partitionBy("_key", "_day").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_today", F.last("_full", ignorenulls=True).over(before))
