@@ -143,7 +143,7 @@ def canonical_parents(spark: SparkSession, root: str) -> DataFrame:
     m = sized_broadcast(canonical_parent_map(load_table(spark, root, "parent_aliases")))
     j = raw.join(m, F.upper("raw_parent") == m["_parent_key"], "left")
     return j.select("raw_parent", F.coalesce("_parent_mapped", "raw_parent").alias("canonical"),
-                    F.col("_parent_key").isNotNull().alias("matched"), "lines")
+                    F.col("_parent_mapped").isNotNull().alias("matched"), "lines")
 
 
 def _conflicts(df: DataFrame, table: str, key, target: str) -> DataFrame:
@@ -371,7 +371,7 @@ with l as ({CURRENT_LEDGER_SQL}),
 pa as (select upper(globalultimateparent_orig) k, min(globalultimateparent_mapped) m
        from parent_aliases group by 1),
 r as (select globalultimateparent raw_parent, count(*) lines from l group by 1)
-select r.raw_parent, coalesce(pa.m, r.raw_parent) canonical, pa.k is not null matched, r.lines
+select r.raw_parent, coalesce(pa.m, r.raw_parent) canonical, pa.m is not null matched, r.lines
 from r left join pa on pa.k = upper(r.raw_parent)
 """
 
