@@ -29,8 +29,8 @@ CACHED_PIECES = 600_000
 ROWS_PER_BATCH = 512
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# White space that is neither a blank nor a line feed.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+# White space that is neither a blank nor a line feed; none lies beyond the ideographic space.
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 _WORD = re.compile(rf"([ ]?[{_LETTERS}]+)([!-&(-/:-@\[-`{{-~]*)")
 
 
@@ -74,7 +74,7 @@ class PieceEncoder:
         # A single blank or line feed between other characters starts a new piece for the
         # tokenizer.  Texts with other white space or special tokens are encoded whole.
         if (len(text.split()) != text.count(" ") + text.count("\n") + 1
-                or "\x01" in text or "<|" in text or _OTHER_SPACE.search(text)):
+                or "\x01" in text or "<|" in text or any(c in text for c in _OTHER_SPACES)):
             return self._whole(text)
         pieces = text.replace(" ", "\x01 ").replace("\n", "\x01\n\x01").split("\x01")
         known = self.known
