@@ -81,10 +81,21 @@ def compare_slice(a: DataFrame, b: DataFrame, predicate: Column,
 
 def row_set_diff(a: DataFrame, b: DataFrame, ignore: Sequence[str] = (),
                  labels: tuple[str, str] = ("a_only", "b_only")) -> DataFrame:
-    """Distinct rows in one side but not the other, ignoring the ``ignore`` columns."""
+    """Distinct rows in one side but not the other, ignoring the ``ignore`` columns.
+
+    Each side is read once, and equal rows meet in one aggregate.
+    """
     da, db = a.drop(*ignore), b.drop(*ignore)
-    return (da.subtract(db).select(F.lit(labels[0]).alias("side"), *da.columns)
-            .unionByName(db.subtract(da).select(F.lit(labels[1]).alias("side"), *da.columns)))
+    both = da.withColumn("_in_a", F.lit(True)).unionByName(db.withColumn("_in_a", F.lit(False)))
+    rows = both.groupBy(*da.columns).agg(F.bool_or("_in_a").alias("_a"), F.bool_and("_in_a").alias("_only_a"))
+    side = F.when(F.col("_only_a"), labels[0]).when(~F.col("_a"), labels[1])
+    return rows.select(side.alias("side"), *da.columns).where(F.col("side").isNotNull())
+
+
+def row_digest(columns: Sequence[str]) -> Column:
+    """SHA-256 of a row of plain values: rows that differ in any value or null differ in it."""
+    row = F.to_json(F.struct(*[F.col(c).cast("string").alias(c) for c in columns]))
+    return F.unhex(F.sha2(row, 256))
 
 
 def check_dependency(df: DataFrame, key: Sequence[str], attr: str) -> DataFrame:

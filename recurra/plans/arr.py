@@ -40,7 +40,7 @@ def proforma_recurring(spark: SparkSession, root: str, rules: list[Row] | None =
         F.lit("Proforma").alias("source"), "parent_clean", "product",
         F.col("contract_start_date").alias("contract_start"),
         F.col("contract_end_date").alias("contract_end"),
-        F.col("acv").cast("double").alias("acv"), *_channel(rules, ACQUIRED_ATTRIBUTES))
+        F.col("acv").cast("double").alias("acv"), "order_type", *_channel(rules, ACQUIRED_ATTRIBUTES))
 
 
 def _channel(rules: list[Row] | None, attributes: dict[str, str]) -> list[Column]:
@@ -49,15 +49,16 @@ def _channel(rules: list[Row] | None, attributes: dict[str, str]) -> list[Column
 
 def arr_lines(spark: SparkSession, root: str, rules: C.RecurringRules = C.RecurringRules(),
               channel_rules: list[Row] | None = None) -> DataFrame:
-    """ARR-eligible ledger lines and acquired-company rows with their ACV, and with their
-    channel if its rules are given."""
+    """ARR-eligible ledger lines and acquired-company rows with their ACV and order type, and
+    with their channel if its rules are given."""
     ledger = recurring_subset(typed_lines(spark, root), rules)
     n = C.contract_length("contract_start", "contract_end")
     ledger = ledger.select(
         F.concat_ws("|", "feed", F.col("transaction_id").cast("string"),
                     F.col("lineid").cast("string")).alias("line_key"),
         F.lit("As Reported").alias("source"), "parent_clean", "product", "contract_start",
-        "contract_end", annualize("amount_usd", n).alias("acv"), *_channel(channel_rules, LEDGER_ATTRIBUTES))
+        "contract_end", annualize("amount_usd", n).alias("acv"), F.col("ordertype1").alias("order_type"),
+        *_channel(channel_rules, LEDGER_ATTRIBUTES))
     return ledger.unionByName(proforma_recurring(spark, root, channel_rules))
 
 
@@ -174,8 +175,12 @@ def prior_acv_from(waterfall: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def arr_prior_acv(spark: SparkSession, root: str) -> DataFrame:
-    """Line-level prior-month ACV per customer and product, plus churn rows."""
-    return prior_acv_from(waterfall_frame(spark, root), ["parent_clean", "product"])
+    """Line-level prior-month ACV per customer and product, plus churn rows.
+
+    The waterfall is written once and read for the groups' totals and for the lines.
+    """
+    waterfall = arr_waterfall(spark, root).withColumn("units", to_units("acv"))
+    return prior_acv_from(waterfall, ["parent_clean", "product"])
 
 
 def parent_cohorts(spark: SparkSession, root: str) -> DataFrame:
@@ -329,12 +334,12 @@ al as (
     parent_clean, product, contract_start s, contract_end e,
     case when datediff('day', contract_start, contract_end) + 1 = 0 then 0.0
          else amount_usd::double / (datediff('day', contract_start, contract_end) + 1) * 365.0
-    end acv
+    end acv, ordertype1 order_type
   from lines where itemcategory1 is not null and item is not null
     and upper(itemcategory1) not in ('PROFESSIONAL SERVICES', 'PERPETUAL LICENSE', 'TRAINING')
   union all
   select 'P|' || row_id, 'Proforma', coalesce(pa.m, p.globalultimateparent), product,
-    contract_start_date, contract_end_date, acv::double
+    contract_start_date, contract_end_date, acv::double, order_type
   from proforma_lines p left join pa on pa.k = upper(p.globalultimateparent)
   where not coalesce(upper(stream) in ('PROFESSIONAL SERVICES', 'PERPETUAL LICENSE'), false)
 ),

@@ -16,12 +16,19 @@ from recurra.plans.arr import ARR_LINES_SQL, QUARTERLY_ARR_BY_PARENT_SQL, UNITS_
 from recurra.sources.tables import load_table
 
 
-def _ratio(part: Column, whole: Column) -> Column:
+def ratio(part: Column, whole: Column) -> Column:
+    """``part / whole``, or null when ``whole`` is 0."""
     return F.when(whole != 0, part.cast("double") / whole.cast("double"))
 
 
-def renewals_from(lines: DataFrame, as_of: dt.date) -> DataFrame:
-    """Value of contract lines by the quarter in which they fall due, and what became of it.
+def settled(units: Column) -> Column:
+    """Exact units of an amount, or 0 below half a cent."""
+    return F.when(F.abs(units) * 200 < UNITS_PER_DOLLAR, F.lit(0)).otherwise(units)
+
+
+def due_contracts(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Contract lines per customer, product and last day: their number, their value in exact
+    units and whether they were renewed, lost or are open.
 
     A line is renewed if any line of the same customer and product runs on the day after its
     end.  Each line adds one to its customer and product on its first day and takes it back
@@ -38,15 +45,19 @@ def renewals_from(lines: DataFrame, as_of: dt.date) -> DataFrame:
     running = F.sum("change").over(Window.partitionBy("parent_clean", "product").orderBy("day"))
     due = days.withColumn("running", running).where("due > 0").withColumn("end", F.date_sub("day", 1))
     outcome = F.when(F.col("running") > 0, "renewed").when(F.col("end") < F.lit(as_of), "lost").otherwise("open")
+    return due.withColumn("outcome", outcome)
 
+
+def renewals_from(lines: DataFrame, as_of: dt.date) -> DataFrame:
+    """Value of contract lines by the quarter in which they fall due, and what became of it."""
     def total(name: str) -> Column:
         return F.coalesce(F.sum(F.when(F.col("outcome") == name, F.col("units"))), F.lit(0)).alias(name)
 
-    sums = due.withColumn("outcome", outcome).groupBy(quarter_end("end").alias("quarter_end"), "product").agg(
+    sums = due_contracts(lines, as_of).groupBy(quarter_end("end").alias("quarter_end"), "product").agg(
         F.sum("due").alias("lines"), F.sum("units").alias("units"), *map(total, ("renewed", "lost", "open")))
     return sums.select("quarter_end", "product", "lines", from_units("units").alias("due_acv"),
                        *(from_units(name).alias(f"{name}_acv") for name in ("renewed", "lost", "open")),
-                       _ratio(F.col("renewed"), F.col("renewed") + F.col("lost")).alias("renewal_rate"))
+                       ratio(F.col("renewed"), F.col("renewed") + F.col("lost")).alias("renewal_rate"))
 
 
 def renewal_outcomes(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
@@ -63,9 +74,6 @@ def bridge_from(balances: DataFrame) -> DataFrame:
     ``balances`` has parent_clean, m (the month), cur and prior_y (the balance a year before),
     both in exact units.  Less than half a cent counts as nothing.
     """
-    def settled(amount: Column) -> Column:
-        return F.when(F.abs(amount) * 200 < UNITS_PER_DOLLAR, F.lit(0)).otherwise(amount)
-
     rows = balances.withColumns({"cur": settled(F.col("cur")), "prior": settled(F.col("prior_y"))})
     first = F.min(F.when(F.col("cur") != 0, F.col("m"))).over(Window.partitionBy("parent_clean"))
     rows = rows.withColumn("known", F.coalesce(first < F.col("m"), F.lit(False)))
@@ -77,8 +85,8 @@ def bridge_from(balances: DataFrame) -> DataFrame:
     sums = rows.groupBy("m").agg(*(F.coalesce(F.sum(parts[name]), F.lit(0)).alias(name) for name in MOVEMENTS))
     kept = F.col("opening") - F.col("contraction") - F.col("churn")
     return sums.select(month_end_from_index("m").alias("quarter_end"), *(from_units(name).alias(name) for name in MOVEMENTS),
-                       _ratio(kept + F.col("expansion"), F.col("opening")).alias("net_retention"),
-                       _ratio(kept, F.col("opening")).alias("gross_retention"))
+                       ratio(kept + F.col("expansion"), F.col("opening")).alias("net_retention"),
+                       ratio(kept, F.col("opening")).alias("gross_retention"))
 
 
 BRIDGE_COLUMNS = ["quarter_end", "opening", "new_arr", "returning_arr", "expansion", "contraction", "churn", "closing",

@@ -152,7 +152,7 @@ def assign_row_ids(df: DataFrame, order: list[str]) -> DataFrame:
 
 def billing_row_ids(spark: SparkSession, root: str) -> DataFrame:
     """Gap-free row ids from 1 over a total order of the billing lines."""
-    ids = assign_row_ids(typed_lines(spark, root), ROW_ID_ORDER)
+    ids = assign_row_ids(typed_lines(spark, root).select(*ROW_ID_ORDER), ROW_ID_ORDER)
     return ids.select("row_id", "transaction_id", "lineid", "date", "invoiceno")
 
 

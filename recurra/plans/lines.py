@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from recurra.functions.columns import blank_to_null, is_blank, lenient_date
 from recurra.operators.enrich import (canonical_parent_map, canonicalize_parent,
                                       enrich_dimension, sized_broadcast, spread_key)
+from recurra.operators.reconcile import row_digest
 from recurra.plans.industry import INDUSTRY_SECTORS_SQL, industry_sectors_from
 from recurra.sources.sinks import publish_view, write_job_table
 from recurra.sources.snapshots import current_feeds, latest_snapshot, newest_stamp, second_newest_stamp
@@ -232,11 +233,11 @@ def ledger_cast_rejects(spark: SparkSession, root: str) -> DataFrame:
 def ledger_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     """Line keys occurring more than once in the current loads."""
     lines = current_ledger(spark, root)
-    whole_row = F.struct(*[F.col(c) for c in lines.columns])
-    return (lines.groupBy("transaction_id", "lineid")
+    rows = lines.select("transaction_id", "lineid", "feed", row_digest(lines.columns).alias("row"))
+    return (rows.groupBy("transaction_id", "lineid")
             .agg(F.count(F.lit(1)).alias("occurrences"),
-                 F.count_distinct("feed").alias("feeds"),
-                 (F.count_distinct(whole_row) == 1).alias("identical"))
+                 F.size(F.collect_set("feed")).cast("long").alias("feeds"),
+                 (F.min("row") == F.max("row")).alias("identical"))
             .where(F.col("occurrences") > 1))
 
 
@@ -278,11 +279,13 @@ def ledger_load_totals_diff(spark: SparkSession, root: str) -> DataFrame:
 def ledger_load_row_diff(spark: SparkSession, root: str) -> DataFrame:
     """Distinct rows in one recent load but not the other, ignoring the load stamp."""
     recent, old_v, new_v = _recent_loads(spark, root)
-    old = recent.where(F.col("ver_date") == old_v).drop("ver_date")
-    new = recent.where(F.col("ver_date") == new_v).drop("ver_date")
     keep = ["transaction_id", "lineid", "amount_usd", "product"]
-    return (old.subtract(new).select(F.lit("old_only").alias("side"), *keep)
-            .unionByName(new.subtract(old).select(F.lit("new_only").alias("side"), *keep)))
+    is_old, is_new = F.col("ver_date") == old_v, F.col("ver_date") == new_v
+    rows = (recent.where(is_old | is_new)
+            .select(*keep, is_new.alias("new"), row_digest(recent.drop("ver_date").columns).alias("row"))
+            .groupBy("row", *keep).agg(F.bool_or("new").alias("in_new"), F.bool_and("new").alias("only_new")))
+    return (rows.where(F.col("only_new") | ~F.col("in_new"))
+            .select(F.when(F.col("in_new"), "new_only").otherwise("old_only").alias("side"), *keep))
 
 
 def lines_dimension_totals(spark: SparkSession, root: str) -> DataFrame:
