@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from recurra.operators.timeseries import month_series, sparse_lag
+from pyspark.sql import functions as F
+
+from recurra.operators.timeseries import (expand_active_months, lagged_levels, level_changes, month_series, sparse_lag,
+                                          with_active_span)
+from recurra.plans.arr import prior_acv_from, with_units
 
 
 def test_sums_beyond_a_long_stay_exact(spark):
@@ -19,3 +23,38 @@ def test_sums_beyond_a_long_stay_exact(spark):
     lagged = sparse_lag(series, ["k"], "m", "units", {"prior": 1}, m + 1)
     assert {(r.k, r.m): (int(r.cur), int(r.prior)) for r in lagged.collect()} == {
         ("a", m): (2 * largest + 1, 0), ("a", m + 1): (0, 2 * largest + 1)}
+
+
+DAY = dt.date
+LINES = [("1", "a", "x", DAY(2020, 1, 1), DAY(2021, 12, 31), 10.0), ("2", "a", "x", DAY(2020, 6, 15), DAY(2020, 9, 30), -10.0),
+         ("3", "a", "y", DAY(2021, 3, 1), DAY(2022, 2, 28), 6.0), ("4", None, "x", DAY(2020, 2, 10), DAY(2020, 3, 31), 3.0),
+         ("5", None, "x", DAY(2020, 8, 1), DAY(2020, 8, 31), None), ("6", "a", "x", DAY(2020, 5, 2), DAY(2020, 5, 9), 8.0),
+         ("7", "b", "y", None, DAY(2021, 1, 1), 5.0), ("4", None, "x", DAY(2020, 2, 10), DAY(2020, 3, 31), 3.0)]
+
+
+def _lines(spark):
+    return with_units(spark.createDataFrame(
+        LINES, "line_key string, parent_clean string, product string, contract_start date, contract_end date, acv double"))
+
+
+def test_changes_give_the_same_series_as_the_months(spark):
+    lines, keys, lags = _lines(spark), ["parent_clean", "product"], {"prior": 1, "year": 12}
+    months = month_series(expand_active_months(lines, "contract_start", "contract_end"), keys)
+    want = sparse_lag(months, keys, "m", "units", lags, months.select(F.max("m")).scalar())
+    got = lagged_levels(lines, keys, lags).select(*want.columns)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_long_contract_has_two_changes(spark):
+    lines = spark.createDataFrame([("a", DAY(1900, 1, 1), DAY(2899, 12, 31), 5)], "k string, s date, e date, units long")
+    changes = level_changes(with_active_span(lines, "s", "e"), ["k"])
+    assert [(r.m, int(r.change)) for r in changes.orderBy("m").collect()] == [(1900 * 12 + 1, 5), (2900 * 12 + 1, -5)]
+
+
+def test_prior_acv_of_lines_adds_up_to_the_month_before(spark):
+    rows = prior_acv_from(_lines(spark), ["parent_clean", "product"]).collect()
+    shares = {(r.line_key, r.month_end): r.prior_acv for r in rows if r.parent_clean == "a" and r.product == "x"}
+    # Line 2 cancels line 1 from June to September: May's ARR is lost in June and back in October.
+    assert shares["1", DAY(2020, 5, 31)] == 10 and shares["1", DAY(2020, 6, 30)] == 0
+    assert shares[None, DAY(2020, 6, 30)] == 10 and shares["1", DAY(2020, 10, 31)] == 0
+    assert sum(r.line_key == "4" for r in rows) == 4 and not any(r.line_key in ("6", "7") for r in rows)
