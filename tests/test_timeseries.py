@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators.timeseries import (expand_active_months, lagged_levels, level_changes, month_series, sparse_lag,
                                           with_active_span)
-from recurra.plans.arr import prior_acv_from, with_units
+from recurra.plans.arr import prior_acv_from, retention_from, with_units
 
 
 def test_sums_beyond_a_long_stay_exact(spark):
@@ -58,3 +58,15 @@ def test_prior_acv_of_lines_adds_up_to_the_month_before(spark):
     assert shares["1", DAY(2020, 5, 31)] == 10 and shares["1", DAY(2020, 6, 30)] == 0
     assert shares[None, DAY(2020, 6, 30)] == 10 and shares["1", DAY(2020, 10, 31)] == 0
     assert sum(r.line_key == "4" for r in rows) == 4 and not any(r.line_key in ("6", "7") for r in rows)
+
+
+def test_retention_of_lines_has_every_section(spark):
+    retention = retention_from(_lines(spark), ["parent_clean", "product"])
+    rows = {(r.section, r.product, r.period_end): (r.cur_arr, r.prior_arr, r.first_sale, r.age_quarters)
+            for r in retention.where("parent_clean = 'a'").collect()}
+    first = DAY(2020, 3, 31)
+    assert rows["Month", "x", DAY(2020, 1, 31)] == (10, 0, first, None)
+    assert rows["Month YoY", "y", DAY(2022, 2, 28)] == (6, 0, first, 9)
+    assert rows["Quarter", "x", DAY(2020, 6, 30)] == (0, 10, first, 2)
+    assert rows["Quarter YoY", "x", DAY(2021, 3, 31)] == (10, 10, first, 5)
+    assert ("Month", "y", DAY(2022, 3, 31)) not in rows
