@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recurra.operators.timeseries import (expand_active_months, lagged_levels, level_changes, month_series, sparse_lag,
                                           with_active_span)
-from recurra.plans.arr import prior_acv_from, retention_from, with_units
+from recurra.plans.arr import prior_acv_from, retention_conservation, retention_from, with_units
 
 
 def test_sums_beyond_a_long_stay_exact(spark):
@@ -70,3 +70,9 @@ def test_retention_of_lines_has_every_section(spark):
     assert rows["Quarter", "x", DAY(2020, 6, 30)] == (0, 10, first, 2)
     assert rows["Quarter YoY", "x", DAY(2021, 3, 31)] == (10, 10, first, 5)
     assert ("Month", "y", DAY(2022, 3, 31)) not in rows
+
+
+def test_retention_of_lines_loses_no_prior_amount(spark):
+    checks = retention_conservation(retention_from(_lines(spark), ["parent_clean", "product"])).collect()
+    assert {r.section for r in checks} == {"Month", "Month YoY", "Quarter", "Quarter YoY"}
+    assert all(r.holds for r in checks)
