@@ -76,3 +76,10 @@ def test_retention_of_lines_loses_no_prior_amount(spark):
     checks = retention_conservation(retention_from(_lines(spark), ["parent_clean", "product"])).collect()
     assert {r.section for r in checks} == {"Month", "Month YoY", "Quarter", "Quarter YoY"}
     assert all(r.holds for r in checks)
+
+
+def test_prior_acv_is_split_by_further_dimensions(spark):
+    lines = _lines(spark).withColumn("kind", F.when(F.col("line_key") == "1", "first"))
+    rows = prior_acv_from(lines, ["parent_clean", "product", "kind"]).where("parent_clean = 'a' and product = 'x'").collect()
+    june = {(r.line_key, r.kind): r.prior_acv for r in rows if r.month_end == DAY(2020, 7, 31)}
+    assert june == {("1", "first"): 10, ("2", None): -10}
