@@ -83,3 +83,11 @@ def test_prior_acv_is_split_by_further_dimensions(spark):
     rows = prior_acv_from(lines, ["parent_clean", "product", "kind"]).where("parent_clean = 'a' and product = 'x'").collect()
     june = {(r.line_key, r.kind): r.prior_acv for r in rows if r.month_end == DAY(2020, 7, 31)}
     assert june == {("1", "first"): 10, ("2", None): -10}
+
+
+def test_finer_cohorts_have_their_own_first_sale(spark):
+    out = retention_from(_lines(spark), ["parent_clean", "product"], cohorts={"product": ["parent_clean", "product"]},
+                         sections=("Month",)).where("parent_clean = 'a'")
+    assert {(r.product, r.first_sale, r.first_sale_product) for r in out.collect()} == {
+        ("x", DAY(2020, 3, 31), DAY(2020, 3, 31)), ("y", DAY(2020, 3, 31), DAY(2021, 3, 31))}
+    assert out.where("product = 'y' and period_end = '2021-04-30'").first().age_quarters_product == 2
