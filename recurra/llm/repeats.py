@@ -16,6 +16,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,12 +25,14 @@ from recurra.sources.sinks import write_job_table
 
 LENGTH = 50
 BLOCK = 24
-# Bytes of text hashed at once, and bytes of corpus for each bucket of ranks.
+# Bytes of text hashed at once, and bytes of corpus for each bucket of ranks: a task holds
+# the ranks of a bucket, about a fourteenth of its bytes, several times while it sorts them.
 PIECE = 1 << 20
-BYTES_PER_BUCKET = 64 << 20
+BYTES_PER_BUCKET = 8 << 20
 LEAST_BUCKETS = 256
-# Documents whose ranks are held at once.
+# Documents whose ranks are held at once, and bytes of their texts unless one alone has more.
 ROWS_AT_ONCE = 4096
+BYTES_AT_ONCE = 16 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
@@ -186,9 +189,15 @@ def _settled(entries: DataFrame) -> DataFrame:
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches that are bounded in rows and in bytes of text."""
     for batch in batches:
-        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-            yield batch.slice(at, ROWS_AT_ONCE)
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        ends, at = np.cumsum(sizes, dtype=np.int64), 0
+        while at < batch.num_rows:
+            fits = np.searchsorted(ends, ends[at] - sizes[at] + BYTES_AT_ONCE, "right")
+            end = min(max(int(fits), at + 1), at + ROWS_AT_ONCE)
+            yield batch.slice(at, end - at)
+            at = end
 
 
 def _data(text: bytes | None) -> np.ndarray:
