@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from recurra.config import DEFAULT_AS_OF
 from recurra.functions.columns import UNITS_PER_DOLLAR, from_units, is_blank, month_end_from_index, month_index, to_units
-from recurra.operators.timeseries import UNIT_SUM, expand_active_months, month_series
-from recurra.plans.arr import ARR_LINES_SQL, UNITS_SQL, arr_lines, waterfall_frame
+from recurra.operators.timeseries import UNIT_SUM, expand_active_months, level_changes
+from recurra.plans.arr import ARR_LINES_SQL, UNITS_SQL, arr_lines, with_units
 from recurra.plans.arr_reports import due_contracts, ratio, settled
 from recurra.sources.sinks import write_job_table
 from recurra.sources.tables import load_table
@@ -67,15 +67,24 @@ def cohort_retention(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS
 
 
 def paths_from(waterfall: DataFrame) -> DataFrame:
+    """Paths (see ``paths_among``) of a waterfall with parent_clean, product, month_end and units."""
+    month = month_index("month_end")
+    return paths_among(waterfall.withColumns({"first_m": month, "last_m": month}))
+
+
+def paths_among(lines: DataFrame) -> DataFrame:
     """For each ordered pair of products, the customers who started the second in a later month.
 
-    ``waterfall`` has parent_clean, product, month_end and units.  A customer's starts, one for
-    each product it ever had, are gathered in one row; that list is as long as the catalogue at
-    most, and pairs are read off it without joining customers to themselves.
+    ``lines`` are those of ``with_units``.  A product starts in the first month in which its
+    lines add up to a cent; only months where a line starts or ends can be that month.  A
+    customer's starts, one for each product it ever had, are gathered in one row; that list is
+    as long as the catalogue at most, and pairs are read off it without joining customers to
+    themselves.
     """
-    named = waterfall.where(~is_blank("parent_clean") & ~is_blank("product"))
-    months = month_series(named, ["parent_clean", "product"]).where(F.col("units") >= UNITS_PER_DOLLAR // 100)
-    starts = months.groupBy("parent_clean", "product").agg(F.min(F.struct("m", "units")).alias("s"))
+    named = lines.where(~is_blank("parent_clean") & ~is_blank("product"))
+    level = F.sum("change").over(Window.partitionBy("parent_clean", "product").orderBy("m")).cast(UNIT_SUM)
+    months = level_changes(named, ["parent_clean", "product"]).withColumn("units", level)
+    starts = months.where(F.col("units") >= UNITS_PER_DOLLAR // 100).groupBy("parent_clean", "product").agg(F.min(F.struct("m", "units")).alias("s"))
     customers = starts.groupBy("parent_clean").agg(F.collect_list(F.struct("product", "s.m", "s.units")).alias("starts"))
     owned = customers.select(F.explode("starts").alias("a"), "starts")
     # Besides its later products, each start gives one entry without a product, which counts the owner.
@@ -92,7 +101,7 @@ def paths_from(waterfall: DataFrame) -> DataFrame:
 
 def cross_sell_paths(spark: SparkSession, root: str) -> DataFrame:
     """Which products customers add after which, how many do, how soon and for how much."""
-    return paths_from(waterfall_frame(spark, root))
+    return paths_among(with_units(arr_lines(spark, root)))
 
 
 def outlook_from(lines: DataFrame, plan: DataFrame, as_of: dt.date) -> DataFrame:

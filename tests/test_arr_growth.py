@@ -69,3 +69,11 @@ def test_versions_end_at_the_next_load_without_the_same_state(spark):
            for r in ledger_history.line_versions(df).collect()}
     assert got == {("recent", 1, 8, 10, "New", 1, 5.0), ("recent", 1, 10, None, "Changed", 1, 6.0), ("recent", 2, 8, 9, "New", 1, 1.0),
                    ("recent", 2, 10, None, "Returned", 1, 1.0), ("history", 1, 9, None, "New", 2, 7.0)}
+
+
+def test_product_paths_of_contract_lines(spark):
+    lines = spark.createDataFrame([("A", "P", _day("2025-01-01"), _day("2999-12-31"), 5.0), ("A", "Q", _day("2025-02-10"), _day("2025-12-31"), 0.004),
+                                   ("A", "Q", _day("2025-04-01"), _day("2025-12-31"), 2.0), ("B", "P", _day("2025-03-01"), _day("2025-03-31"), 1.0)],
+                                  "parent_clean string, product string, contract_start date, contract_end date, acv double")
+    got = [tuple(r) for r in arr_growth.paths_among(with_units(lines)).collect()]
+    assert got == [("P", "Q", 2, 1, 0.5, 3.0, 2.004)]
