@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from recurra.plans import arr_growth, ledger_history, revenue
+from recurra.plans.arr import with_units
 
 
 def _day(text: str | None) -> dt.date | None:
