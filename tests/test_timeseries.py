@@ -91,3 +91,10 @@ def test_finer_cohorts_have_their_own_first_sale(spark):
     assert {(r.product, r.first_sale, r.first_sale_product) for r in out.collect()} == {
         ("x", DAY(2020, 3, 31), DAY(2020, 3, 31)), ("y", DAY(2020, 3, 31), DAY(2021, 3, 31))}
     assert out.where("product = 'y' and period_end = '2021-04-30'").first().age_quarters_product == 2
+
+
+def test_retention_shuffles_lines_once(spark):
+    lines = _lines(spark).withColumn("kind", F.lit("first"))
+    out = retention_from(lines, ["parent_clean", "product", "kind"], cohorts={"product": ["parent_clean", "product"]})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "InMemoryTableScan" not in plan
