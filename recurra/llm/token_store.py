@@ -24,8 +24,8 @@ from recurra.llm.text import table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0
-# Distinct pieces of text whose ids a worker remembers before it starts afresh.
-CACHED_PIECES = 600_000
+# Distinct pieces of text whose ids a worker gathers before it forgets those not met since the last time.
+CACHED_PIECES = 250_000
 ROWS_PER_BATCH = 512
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
@@ -50,21 +50,24 @@ class PieceEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
-
-    def _model_ids(self, part: str) -> bytes:
-        """Ids of one word, or of the punctuation behind it, straight from the model."""
-        if part not in self.parts:
-            shown = part.encode().decode("latin-1").translate(self.letters)
-            ids = [token.id for token in self.tokenizer.model.tokenize(shown)]
-            self.parts[part] = array("i", ids).tobytes()
-        return self.parts[part]
+        self.older: dict[str, bytes] = {}
 
     def _piece(self, piece: str) -> bytes:
-        word = _WORD.fullmatch(piece)
-        if word is None:
-            return self._whole(piece)
-        return self._model_ids(word[1]) + self._model_ids(word[2]) if word[2] else self._model_ids(word[1])
+        """Ids of one piece; those of a word alone come straight from the model."""
+        ids = self.known.get(piece)
+        if ids is None:
+            ids = self.older.get(piece)
+        if ids is None:
+            word = _WORD.fullmatch(piece)
+            if word is None:
+                ids = self._whole(piece)
+            elif word[2]:
+                ids = self._piece(word[1]) + self._piece(word[2])
+            else:
+                shown = piece.encode().decode("latin-1").translate(self.letters)
+                ids = array("i", [token.id for token in self.tokenizer.model.tokenize(shown)]).tobytes()
+        self.known[piece] = ids
+        return ids
 
     def _whole(self, text: str) -> bytes:
         return array("i", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -82,12 +85,8 @@ class PieceEncoder:
             return b"".join(map(known.__getitem__, pieces))
         except KeyError:
             if len(known) > CACHED_PIECES:
-                known.clear()
-                self.parts.clear()
-            for piece in pieces:
-                if piece not in known:
-                    known[piece] = self._piece(piece)
-            return b"".join(map(known.__getitem__, pieces))
+                self.older, self.known = known, {}
+            return b"".join(map(self._piece, pieces))
 
 
 _encoders: dict[str, PieceEncoder] = {}
@@ -96,6 +95,8 @@ _encoders: dict[str, PieceEncoder] = {}
 def _encoder(tokenizer_file: str) -> PieceEncoder:
     """The worker's encoder, kept between tasks."""
     if tokenizer_file not in _encoders:
+        # The worker may still hold memory of an earlier job's batches.
+        pa.default_memory_pool().release_unused()
         _encoders[tokenizer_file] = PieceEncoder(tokenizer_file)
     return _encoders[tokenizer_file]
 
