@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from recurra.operators.timeseries import (expand_active_months, lagged_levels, level_changes, month_series, sparse_lag,
                                           with_active_span)
-from recurra.plans.arr import prior_acv_from, retention_conservation, retention_from, with_units
+from recurra.plans.arr import (cohort_grains, prior_acv_from, retention_conservation, retention_from, with_first_sales,
+                               with_units)
 
 
 def test_sums_beyond_a_long_stay_exact(spark):
@@ -98,3 +99,22 @@ def test_retention_shuffles_lines_once(spark):
     out = retention_from(lines, ["parent_clean", "product", "kind"], cohorts={"product": ["parent_clean", "product"]})
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1 and "InMemoryTableScan" not in plan
+
+
+def _partitions(spark, rows):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        return rows.select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_groups_of_a_large_customer_are_spread_over_tasks(spark):
+    rows = [(str(i), "a", "x", f"region {i}", DAY(2020, 1, 1), DAY(2020, 12, 31), 1.0) for i in range(100)]
+    lines = with_units(spark.createDataFrame(rows, "line_key string, parent_clean string, product string, region string, "
+                                                   "contract_start date, contract_end date, acv double"))
+    keys, cohorts = ["parent_clean", "product", "region"], {"product": ["parent_clean", "product"]}
+    out = retention_from(with_first_sales(lines, cohort_grains("parent_clean", cohorts)), keys, cohorts=cohorts)
+    assert _partitions(spark, out) > 1
+    assert sorted(map(str, out.collect())) == sorted(map(str, retention_from(lines, keys, cohorts=cohorts).collect()))
+    assert {(r.first_sale, r.first_sale_product) for r in out.collect()} == {(DAY(2020, 3, 31), DAY(2020, 3, 31))}
