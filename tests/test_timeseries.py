@@ -118,3 +118,12 @@ def test_groups_of_a_large_customer_are_spread_over_tasks(spark):
     assert _partitions(spark, out) > 1
     assert sorted(map(str, out.collect())) == sorted(map(str, retention_from(lines, keys, cohorts=cohorts).collect()))
     assert {(r.first_sale, r.first_sale_product) for r in out.collect()} == {(DAY(2020, 3, 31), DAY(2020, 3, 31))}
+
+
+def test_prior_acv_shuffles_each_grouping_column_with_the_lines_only(spark):
+    lines = _lines(spark).withColumn("region", F.concat("product", F.lit("!")))
+    plan = prior_acv_from(lines, ["parent_clean", "product", "region"])._jdf.queryExecution().executedPlan().toString()
+    exchanges = [x for x in plan.splitlines() if "Exchange hashpartitioning" in x]
+    assert exchanges and not any("region" in x for x in exchanges)
+    missing = prior_acv_from(_lines(spark), ["parent_clean", "product"]).where("parent_clean is null").collect()
+    assert {(r.month_end, r.is_churn, r.prior_acv) for r in missing if r.is_churn} == {(DAY(2020, 4, 30), True, 6.0)}
