@@ -127,3 +127,9 @@ def test_prior_acv_shuffles_each_grouping_column_with_the_lines_only(spark):
     assert exchanges and not any("region" in x for x in exchanges)
     missing = prior_acv_from(_lines(spark), ["parent_clean", "product"]).where("parent_clean is null").collect()
     assert {(r.month_end, r.is_churn, r.prior_acv) for r in missing if r.is_churn} == {(DAY(2020, 4, 30), True, 6.0)}
+
+
+def test_changes_are_not_merged_into_large_partitions(spark):
+    lines = spark.createDataFrame([(str(i), DAY(2020, 1, 1), DAY(2020, 12, 31), i) for i in range(100)], "k string, s date, e date, units long")
+    changes = level_changes(with_active_span(lines, "s", "e"), ["k"])
+    assert changes.select(F.spark_partition_id().alias("p")).distinct().count() > 1
