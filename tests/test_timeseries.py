@@ -6,8 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from recurra.operators.timeseries import (expand_active_months, lagged_levels, level_changes, month_series, sparse_lag,
-                                          with_active_span)
+from recurra.operators.timeseries import (expand_active_months, lagged_levels, level_changes, level_spans, month_series,
+                                          sparse_lag, with_active_span)
 from recurra.plans.arr import (cohort_grains, prior_acv_from, retention_conservation, retention_from, with_first_sales,
                                with_units)
 
@@ -133,3 +133,11 @@ def test_changes_are_not_merged_into_large_partitions(spark):
     lines = spark.createDataFrame([(str(i), DAY(2020, 1, 1), DAY(2020, 12, 31), i) for i in range(100)], "k string, s date, e date, units long")
     changes = level_changes(with_active_span(lines, "s", "e"), ["k"])
     assert changes.select(F.spark_partition_id().alias("p")).distinct().count() > 1
+
+
+def test_lagged_values_are_sorted_and_not_summed_in_a_table(spark):
+    changes = spark.createDataFrame([("a", 10, 5), ("a", 11, -5), ("a", 11, 3), ("a", 12, -3)], "k string, m int, change long")
+    spans = level_spans(changes, ["k"], {"prior": 1}, F.lit(99))
+    assert "Aggregate" not in spans._jdf.queryExecution().executedPlan().toString()
+    assert [(r.first_m, r.last_m, int(r.cur), int(r.prior)) for r in spans.orderBy("first_m").collect()] == [
+        (10, 10, 5, 0), (11, 11, 3, 5), (12, 12, 0, 3)]
