@@ -141,3 +141,11 @@ def test_lagged_values_are_sorted_and_not_summed_in_a_table(spark):
     assert "Aggregate" not in spans._jdf.queryExecution().executedPlan().toString()
     assert [(r.first_m, r.last_m, int(r.cur), int(r.prior)) for r in spans.orderBy("first_m").collect()] == [
         (10, 10, 5, 0), (11, 11, 3, 5), (12, 12, 0, 3)]
+
+
+def test_retention_without_cohorts_sorts_once(spark):
+    keys, sections = ["parent_clean", "product"], ("Quarter YoY",)
+    plain = retention_from(_lines(spark), keys, parent=None, sections=sections)
+    assert plain._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+    dated = retention_from(_lines(spark), keys).where("section = 'Quarter YoY'").select(*plain.columns)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, dated.collect()))
