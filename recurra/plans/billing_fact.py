@@ -4,10 +4,10 @@ The fact is built in one pass: typed ledger lines are labelled (channel, product
 taxonomy, revenue stream), measured (contract length, ACV and the year split),
 joined to the CRM invoice lookup and the invoice size bands, appended with the
 acquired-company rows conformed to the same shape, and collapsed to the billing
-grain with one partial/final hash aggregate.  Dimension joins are broadcast
-behind size checks; the CRM and invoice-total joins shuffle on the invoice
-number, with blank invoice numbers (a large share of the lines) routed around
-them so they never land in one partition.
+grain.  Dimension joins are broadcast behind size checks; the CRM join, the
+invoice totals and the billing grain share one shuffle on the invoice number,
+with blank invoice numbers (a large share of the lines) spread by other parts of
+the grain so they never land in one partition.
 
 The report adds what readers need on each read: synthetic invoice numbers for
 blank ones, a segment default, null-measure scaffold rows for the remaining
@@ -27,8 +27,7 @@ from recurra.functions.columns import (annualize, blank_to_null, ilike_any, is_b
 from recurra.operators import classify as K
 from recurra.operators import contracts as C
 from recurra.operators.enrich import canonicalize_parent
-from recurra.plans.billing import (append_months, assign_row_ids, attach_invoice_tiers,
-                                   future_months)
+from recurra.plans.billing import append_months, assign_row_ids, attach_invoice_tiers, future_months
 from recurra.plans.channels import channel_rules
 from recurra.plans.crm import crm_lookup, is_direct_line, join_crm
 from recurra.plans.lines import INVOICE_KEY, typed_lines, with_invoice_key
@@ -51,6 +50,14 @@ FACT_DIMENSIONS = [
     "contract_end", "contract_length", "term", "multi_year", "billing_period", "pull_status",
     "pull_band", "hosting", "entity", "currency",
 ]
+# Dimensions that lines have before any join.  Lines without an invoice number are spread by these,
+# so that those of one fact row stay together.
+SPREAD_BY = ("date", "product", "parent_clean", "contract_start", "contract_end", "currency")
+# Columns that the labels and measures of a ledger line are made from.
+LINE_COLUMNS = ["transaction_id", "date", "invoiceno", "product", "product_rollup_calc", "direct_ecomm_flag", "parent_clean",
+                "contract_start", "contract_end", "amount_usd", "amountforeigncurrency", "itemcategory1", "incomeaccountname",
+                "customercategory", "type", "ordertype1", "crm_type", "region", "naics_sector", "salesperson_location",
+                "entitynohierarchy", "currency"]
 # Reporting products (patterns) reported as the Ecomm channel.
 ECOMM_REPORTING_PATTERNS = ("%Ecomm%", "Vellum%", "Kelp%")
 DEFAULT_SEGMENT = "Core"
@@ -127,13 +134,15 @@ def salesperson_location(*known: Column) -> Column:
 
 
 def ledger_billing_lines(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
-    """Typed ledger lines with every billing label and measure, one row per line."""
-    lines = K.with_channel(typed_lines(spark, root), channel_rules(spark, root, "billing"))
+    """Typed ledger lines with every billing label and measure, one row per line.
+
+    The lines are shuffled once, by ``INVOICE_KEY`` and before they get their labels: CRM
+    attributes, invoice totals and the sums of the fact all find their rows in place.
+    """
+    lines = K.with_channel(typed_lines(spark, root), channel_rules(spark, root, "billing")).select(*LINE_COLUMNS)
+    lines = attach_invoice_tiers(join_crm(with_invoice_key(lines, SPREAD_BY), crm_lookup(spark, root)))
     lines = K.product_taxonomy(lines, load_table(spark, root, "product_lookup"))
-    lines = with_invoice_key(C.billing_measures(lines, as_of=as_of))
-    # Both per-invoice joins run on the same key: the lines are shuffled once.
-    with_crm = join_crm(lines, crm_lookup(spark, root))
-    lines = attach_invoice_tiers(with_crm, totals_of=lines).drop(INVOICE_KEY)
+    lines = C.billing_measures(lines, as_of=as_of)
     lines = lines.withColumns({
         "source": F.lit("As Reported"),
         "stream_revenue": K.revenue_stream("incomeaccountname"),
@@ -204,9 +213,9 @@ def collapse_lines(lines: DataFrame, dims: list[str] = FACT_DIMENSIONS,
 def billing_fact_frame(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF,
                        run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
     cols = FACT_DIMENSIONS + FACT_MEASURES + FACT_CARRIED
-    both = (ledger_billing_lines(spark, root, as_of).select(*cols)
-            .unionByName(proforma_billing_lines(spark, root, as_of).select(*cols)))
-    fact = collapse_lines(both)
+    # No row of the fact holds lines of both sources, so each is summed on its own.
+    ledger = collapse_lines(ledger_billing_lines(spark, root, as_of).select(INVOICE_KEY, *cols), [INVOICE_KEY, *FACT_DIMENSIONS])
+    fact = ledger.drop(INVOICE_KEY).unionByName(collapse_lines(proforma_billing_lines(spark, root, as_of).select(*cols)))
     # Labels that follow from the grain or from the summed measures.
     fact = fact.withColumns({
         "deal_count": C.deal_count("amount_usd"),

@@ -144,3 +144,19 @@ def test_deals_are_counted_on_the_collapsed_amount(spark, small_root):
     assert fact.where("deal_count <> sign(amount_usd)").isEmpty()
     raw = fact.where("source = 'Proforma' and order_type_final in ('New', 'Existing')")
     assert raw.isEmpty()
+
+
+def test_fact_shuffles_its_lines_once(spark, odd_root):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = B.billing_fact_frame(spark, odd_root).where("source = 'As Reported'")
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert not [x for x in plan.splitlines() if "Exchange hashpartitioning" in x and "billing_period" in x]
+
+
+def test_lines_without_invoice_number_share_a_fact_row(spark, odd_root):
+    fact = B.billing_fact_frame(spark, odd_root).where("source = 'As Reported' and trim(coalesce(invoiceno, '')) = ''")
+    assert fact.groupBy(*B.FACT_DIMENSIONS).count().where("count > 1").isEmpty()
+    assert fact.where("invoice_tier is not null").isEmpty()
