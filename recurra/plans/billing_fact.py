@@ -247,8 +247,10 @@ def report_rows(fact: DataFrame, as_of: dt.date) -> DataFrame:
         "segment": F.coalesce(blank_to_null("segment"), F.lit(DEFAULT_SEGMENT)),
         "is_scaffold": F.lit(False),
     })
-    tuples = fact.select(*SCAFFOLD_DIMENSIONS).dropna().distinct()
-    scaffold = append_months(tuples, future_months(as_of), "date").withColumns({
+    months = future_months(as_of)
+    # Without months to come there is nothing to look for in the fact.
+    tuples = fact.where(F.lit(bool(months))).select(*SCAFFOLD_DIMENSIONS).dropna().distinct()
+    scaffold = append_months(tuples, months, "date").withColumns({
         "is_scaffold": F.lit(True), "year": F.year("date").cast("string"),
         "quarter_end": quarter_end("date"), "quarter_label": quarter_label("date")})
     return real.unionByName(scaffold, allowMissingColumns=True)

@@ -160,3 +160,12 @@ def test_lines_without_invoice_number_share_a_fact_row(spark, odd_root):
     fact = B.billing_fact_frame(spark, odd_root).where("source = 'As Reported' and trim(coalesce(invoiceno, '')) = ''")
     assert fact.groupBy(*B.FACT_DIMENSIONS).count().where("count > 1").isEmpty()
     assert fact.where("invoice_tier is not null").isEmpty()
+
+
+def test_report_without_months_to_come_reads_the_fact_once(spark):
+    columns = ", ".join(f"'x' {c}" for c in B.SCAFFOLD_DIMENSIONS)
+    fact = spark.sql(f"select {columns}, date'2026-12-01' date, '2026' year, date'2026-12-31' quarter_end, 'q42026' quarter_label, "
+                     "'1' invoiceno, 1.0 amount_usd from range(2)")
+    december, november = (B.report_rows(fact, dt.date(2026, month, 30)) for month in (12, 11))
+    assert december._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 1
+    assert (december.count(), november.count()) == (2, 3)
