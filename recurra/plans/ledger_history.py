@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recurra.operators.enrich import sized_broadcast
+from recurra.operators.timeseries import shuffle_partitions
 from recurra.sources.tables import load_table
 
 LINE = ["feed", "transaction_id", "lineid"]
@@ -27,7 +28,7 @@ def line_versions(ledger: DataFrame, daily: tuple[str, ...] = ("history",)) -> D
     loads = rows.groupBy("feed", "load").agg(F.max("ver_date").alias("loaded_at"))
     loads = loads.select("feed", "load", "loaded_at", F.row_number().over(by_feed).alias("n"), F.lead("loaded_at").over(by_feed).alias("replaced_at"))
 
-    states = (rows.join(sized_broadcast(loads), ["feed", "load"]).repartition(*LINE).groupBy(*LINE, "n", "loaded_at", "replaced_at")
+    states = (rows.join(sized_broadcast(loads), ["feed", "load"]).repartition(shuffle_partitions(ledger), *LINE).groupBy(*LINE, "n", "loaded_at", "replaced_at")
               .agg(F.count(F.lit(1)).alias("copies"), F.sum("amount").cast("decimal(38,2)").alias("amount_usd")))
     by_line = Window.partitionBy(*LINE).orderBy("n")
     before = F.lag(F.struct("n", "copies", "amount_usd")).over(by_line)
